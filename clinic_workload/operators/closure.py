@@ -42,7 +42,7 @@ def weekly_metric_facts(metric_summaries: DataFrame, metric_weeks: DataFrame,
     """
     summaries = closure_summaries(metric_summaries, definition_id, level).select(
         "sum_facts_id", F.col("definition_id").alias("_definition"),
-        F.try_cast(F.col("tier1_target_trans"), "bigint").alias("_department"),
+        F.col("tier1_target_trans").try_cast("bigint").alias("_department"),
         F.col("tier2_target_trans").alias("_user"))
     weeks = metric_weeks.filter(F.col("week_dt") > F.lit(after))
     users = employees.select(F.col("user_id"), F.col("name").alias("user_name"))
@@ -82,16 +82,17 @@ def chart_closure_time(facts: DataFrame, label: str = CLOSURE_METRIC_LABEL) -> D
         "close_same_day", "close_three_day")
 
 
-def pooled_closure(facts: DataFrame, keys: list) -> DataFrame:
+def pooled_closure(facts: DataFrame, keys: list, *extra) -> DataFrame:
     """Pooled mean days per group: total seconds / total samples / 86400.
 
-    Only rows with a known total and a positive sample size take part.
+    Only rows with a known total and a positive sample size take part;
+    ``extra`` aggregate columns are computed in the same pass.
     """
     usable = facts.filter(F.col("sum_week").isNotNull() & (F.col("sample_size_week") > 0))
     return (usable.groupBy(*keys)
             .agg(F.sum("sum_week").alias("_seconds"),
                  F.sum("sample_size_week").cast(DecimalType(28, 2)).alias("samples"),
-                 F.count(F.lit(1)).alias("_rows"))
+                 F.count(F.lit(1)).alias("_rows"), *extra)
             .withColumn("mean_close_days",
                         F.try_divide(F.col("_seconds").cast("double"),
                                      F.col("samples").cast("double")) / SECONDS_PER_DAY))
