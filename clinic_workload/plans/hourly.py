@@ -38,7 +38,7 @@ REPORT_COLUMNS = ["activity_prov_id", "activity_date", "activity_hour", "activit
                   "activity_minutes", "activity_type"]
 
 
-def _typed(frame: DataFrame) -> DataFrame:
+def typed_report_rows(frame: DataFrame) -> DataFrame:
     """Cast one branch to the report's column types."""
     return frame.select(
         cast_varchar(F.col("activity_prov_id"), 18).alias("activity_prov_id"),
@@ -68,9 +68,9 @@ def measure_rows(work: Workload) -> DataFrame:
                       F.col("active_minutes").alias("activity_minutes"), "activity_type"))
     branches = [scheduled, measure(work.active, ACTIVE_ID),
                 measure(work.after_hours, AFTER_HOURS_ID), detail]
-    out = _typed(branches[0])
+    out = typed_report_rows(branches[0])
     for branch in branches[1:]:
-        out = out.unionByName(_typed(branch))
+        out = out.unionByName(typed_report_rows(branch))
     return out
 
 
@@ -81,7 +81,7 @@ def pad_rows(roster: DataFrame, window_ends: list[dt.date]) -> DataFrame:
         F.struct(F.lit(end.replace(day=1)).alias("window_start"), F.lit(day).alias("activity_date"))
         for end in window_ends for day in (end, add_months(end, -1))
     ])
-    return _typed(
+    return typed_report_rows(
         roster.select(F.col("prov_id").alias("activity_prov_id"), F.explode(pads).alias("_pad"))
         .select("activity_prov_id", "_pad.window_start", "_pad.activity_date",
                 F.lit(PAD_HOUR).alias("activity_hour"),

@@ -18,6 +18,7 @@ in the same call.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,13 @@ def read_kept(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("parquet").load(path)
 
 
+def with_keys_of(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``frame`` whose ``keys`` occur in ``wanted`` (NULL matches NULL)."""
+    distinct = wanted.select(*[F.col(k).alias(f"_want_{k}") for k in keys]).distinct()
+    match = [frame[k].eqNullSafe(distinct[f"_want_{k}"]) for k in keys]
+    return frame.join(distinct, reduce(lambda a, b: a & b, match), "left_semi")
+
+
 class MergeLog:
     """A keyed table built from numbered deliveries; newest version of a key wins.
 
@@ -76,8 +84,14 @@ class MergeLog:
     def merge(self, rows: DataFrame, delivery: int) -> None:
         replace_partitions(rows.withColumn(DELIVERY, F.lit(int(delivery))), self.path, [DELIVERY])
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Newest row per key; ``before`` ignores deliveries numbered ``before``
+        or later, ``only`` keeps the keys present in that frame."""
         stored = read_kept(self.spark, self.path)
+        if before is not None:
+            stored = stored.filter(F.col(DELIVERY) < before)
+        if only is not None:
+            stored = with_keys_of(stored, only, self.keys)
         newest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col(DELIVERY).desc())
         latest = (stored.withColumn("_rank", F.row_number().over(newest))
                   .filter(F.col("_rank") == 1).drop("_rank", DELIVERY))
