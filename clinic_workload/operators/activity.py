@@ -2,9 +2,9 @@
 
 Audit rows reach a provider through the employee record of their user
 account (``employees.prov_id``); several accounts of one provider add up.
-Seconds are summed as integers per provider, date, hour, activity and
-workspace class, once; the per-class totals are rolled up from those sums, so
-the activity log is scanned a single time for both measures.
+Seconds are summed as integers and converted to minutes once, at the end;
+per-class totals are rolled up from the per-activity integer sums, so both
+measures come from one scan of the log.
 """
 
 from __future__ import annotations
@@ -36,27 +36,38 @@ def provider_accounts(employees: DataFrame, roster: DataFrame) -> DataFrame:
             .join(roster.select("prov_id"), "prov_id", "left_semi"))
 
 
-def activity_seconds(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,
-                     start: dt.date | None, end: dt.date | None,
-                     prefixes=AMBULATORY_PREFIXES) -> DataFrame:
-    """Integer active seconds per roster provider, date, hour, activity and class.
+def linked_activity(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,
+                    start: dt.date | None, end: dt.date | None,
+                    prefixes=AMBULATORY_PREFIXES) -> DataFrame:
+    """Audit rows of roster providers with their provider, date, hour and class.
 
-    ``seconds`` is the plain sum (NULL when every value is NULL). The window
-    bound is a timestamp range pushed to the scan; pass ``None`` for both
-    ends to take every row. The account lookup is joined as an ordinary join
-    so Spark can broadcast it when its measured size allows, and fall back to
-    a shuffle join (with skew splitting) when it does not.
+    The window bound is a timestamp range pushed to the scan; pass ``None``
+    for both ends to take every row. The account lookup is joined as an
+    ordinary join so Spark can broadcast it when its measured size allows,
+    and fall back to a shuffle join (with skew splitting) when it does not.
     """
     log = activity_log
     if start is not None:
         log = log.filter(in_window(F.col("activity_hour_dttm"), start, end))
     ts = F.col("activity_hour_dttm")
     return (log.join(provider_accounts(employees, roster), "user_id", "inner")
-            .groupBy(F.col("prov_id").alias("activity_prov_id"),
-                     F.to_date(ts).alias("activity_date"),
-                     F.hour(ts).alias("activity_hour"),
-                     F.col("activity_id"),
-                     workspace_class(F.col("workspace_subkind"), prefixes).alias("activity_type"))
+            .select(F.col("prov_id").alias("activity_prov_id"),
+                    F.to_date(ts).alias("activity_date"),
+                    F.hour(ts).alias("activity_hour"),
+                    F.col("activity_id"),
+                    workspace_class(F.col("workspace_subkind"), prefixes).alias("activity_type"),
+                    "number_of_seconds_active"))
+
+
+def activity_seconds(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,
+                     start: dt.date | None, end: dt.date | None,
+                     prefixes=AMBULATORY_PREFIXES) -> DataFrame:
+    """Integer active seconds per roster provider, date, hour, activity and class.
+
+    ``seconds`` is the plain sum (NULL when every value is NULL).
+    """
+    return (linked_activity(activity_log, employees, roster, start, end, prefixes)
+            .groupBy(*GROUP, "activity_id", "activity_type")
             .agg(F.sum("number_of_seconds_active").alias("seconds")))
 
 

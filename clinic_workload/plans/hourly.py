@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from clinic_workload.functions.dates import add_months, month_start
-from clinic_workload.functions.numeric import MINUTES, cast_varchar
+from clinic_workload.functions.numeric import MINUTES, cast_varchar, minutes_from_seconds
+from clinic_workload.operators import activity
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID, SUMMARY_IDS
 from clinic_workload.plans.workload import Workload, month_starts
 
@@ -51,27 +52,44 @@ def typed_report_rows(frame: DataFrame) -> DataFrame:
     )
 
 
+def activity_rows(work: Workload) -> DataFrame:
+    """-998, -997 and per-activity rows from one pass over the activity log.
+
+    A single grouping-sets aggregate yields both the per-activity sums and
+    the per-hour totals (one scan of the log, one shuffle with map-side
+    partial sums). A left join marks hours holding scheduled minutes, and
+    each aggregate row then expands into the report rows it stands for: a
+    total becomes a -998 row, plus a -997 row when its hour is unscheduled;
+    a per-activity sum with a known activity id becomes a detail row.
+    """
+    keys = ["activity_prov_id", "activity_date", "activity_hour", "activity_type"]
+    sums = (activity.linked_activity(work.tables.activity_log, work.tables.employees, work.roster,
+                                     work.start, work.end)
+            .groupingSets([[*keys, "activity_id"], keys], *keys, "activity_id")
+            .agg(F.sum("number_of_seconds_active").alias("seconds"), F.grouping_id().alias("_level")))
+    scheduled = activity.scheduled_hours(work.scheduled).withColumn("_scheduled", F.lit(True))
+    flagged = sums.join(scheduled, keys[:3], "left")
+    minutes = minutes_from_seconds(F.coalesce(F.col("seconds"), F.lit(0)))
+    total = F.col("_level") == 1
+
+    def row(condition, measure_id):
+        return F.when(condition, F.struct(measure_id.cast("bigint").alias("activity_id"),
+                                          minutes.alias("activity_minutes")))
+    kinds = F.array(row(total, F.lit(ACTIVE_ID)),
+                    row(total & F.col("_scheduled").isNull(), F.lit(AFTER_HOURS_ID)),
+                    row(~total & F.col("activity_id").isNotNull(), F.col("activity_id")))
+    return (flagged.select(*keys, F.explode(kinds).alias("_row"))
+            .filter(F.col("_row").isNotNull())
+            .select(*keys[:3], "_row.activity_id", "_row.activity_minutes", "activity_type"))
+
+
 def measure_rows(work: Workload) -> DataFrame:
     """The four measured row kinds (everything but padding)."""
     scheduled = work.scheduled.select(
         F.col("prov_id").alias("activity_prov_id"), F.col("scheduled_date").alias("activity_date"),
         F.col("scheduled_hour").alias("activity_hour"), F.lit(SCHEDULED_ID).alias("activity_id"),
         F.col("scheduled_minutes").alias("activity_minutes"), F.lit("AMB").alias("activity_type"))
-
-    def measure(frame: DataFrame, measure_id: int) -> DataFrame:
-        return frame.select("activity_prov_id", "activity_date", "activity_hour",
-                            F.lit(measure_id).alias("activity_id"),
-                            F.col("active_minutes").alias("activity_minutes"), "activity_type")
-
-    detail = (work.detail.filter(F.col("activity_id").isNotNull())
-              .select("activity_prov_id", "activity_date", "activity_hour", "activity_id",
-                      F.col("active_minutes").alias("activity_minutes"), "activity_type"))
-    branches = [scheduled, measure(work.active, ACTIVE_ID),
-                measure(work.after_hours, AFTER_HOURS_ID), detail]
-    out = typed_report_rows(branches[0])
-    for branch in branches[1:]:
-        out = out.unionByName(typed_report_rows(branch))
-    return out
+    return typed_report_rows(scheduled).unionByName(typed_report_rows(activity_rows(work)))
 
 
 def pad_rows(roster: DataFrame, window_ends: list[dt.date]) -> DataFrame:
