@@ -125,6 +125,8 @@ def run_stream_hourly_activity_report(spark: SparkSession, source_dir: str, as_o
                             start, end, DETAIL_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         detail.merge(batch, batch_id)
         current = with_keys_of(detail.read(), batch, KEYS)
         per_activity = current.filter(F.col("activity_id").isNotNull()).select(
