@@ -7,9 +7,10 @@ inputs. The tests run each against its job and compare.
 
 from __future__ import annotations
 
-from clinic_workload.plans.hourly_sql import END, REPORT_CTES, SLOT_CTES, START
+from clinic_workload.plans.hourly_sql import ACTIVITY_CTES, END, REPORT_CTES, SLOT_CTES, START
 
 TOTAL = "DECIMAL(27,6)"
+ACTIVITY_CTES_FOR_PERIOD = ACTIVITY_CTES
 
 
 def measure(measure_id: int, extra: str = "activity_type <> 'PAD'") -> str:
@@ -111,3 +112,165 @@ split AS (SELECT prov_id, sum(scheduled_minutes) AS split_minutes FROM scheduled
 SELECT b.prov_id, b.booked_minutes, CAST(coalesce(s.split_minutes, 0) AS BIGINT) AS split_minutes,
        CAST(b.booked_minutes - coalesce(s.split_minutes, 0) AS BIGINT) AS lost_minutes, b.lost_slots
 FROM booked b LEFT JOIN split s ON s.prov_id = b.prov_id"""
+
+WEEKLY_REPORT = f"""{REPORT_CTES},
+weekly AS (
+  SELECT *, CAST(activity_date - CAST(dayofweek(activity_date) AS INTEGER) AS DATE) AS week_start
+  FROM report WHERE activity_type <> 'PAD')"""
+
+EHR_MINUTES_PER_SCHEDULED_HOUR = f"""WITH {WEEKLY_REPORT},
+sums AS (
+  SELECT activity_prov_id, week_start,
+         CAST(coalesce(sum(activity_minutes) FILTER (WHERE activity_id = -999), 0) AS DOUBLE) / 60 AS scheduled_hours,
+         CAST(coalesce(sum(activity_minutes) FILTER (WHERE activity_id = -998 AND activity_type = 'AMB'), 0)
+              AS DOUBLE) AS amb_active_minutes
+  FROM weekly GROUP BY 1, 2)
+SELECT *, CASE WHEN scheduled_hours <> 0 THEN amb_active_minutes / scheduled_hours END AS minutes_per_hour
+FROM sums"""
+
+AFTER_HOURS_SHARE_WEEKLY = f"""WITH {WEEKLY_REPORT},
+sums AS (
+  SELECT activity_prov_id, week_start,
+         CAST(sum(activity_minutes) FILTER (WHERE activity_id = -998) AS DOUBLE) AS active_minutes,
+         CAST(coalesce(sum(activity_minutes) FILTER (WHERE activity_id = -997), 0) AS DOUBLE) AS after_hours_minutes
+  FROM weekly GROUP BY 1, 2
+  HAVING count(*) FILTER (WHERE activity_id = -998) > 0)
+SELECT *, CASE WHEN active_minutes <> 0 THEN after_hours_minutes / active_minutes END AS share FROM sums"""
+
+HOURLY_ACTIVITY_WIDE = f"""WITH {REPORT_CTES}
+SELECT activity_prov_id, activity_date, activity_hour, activity_type,
+       max(activity_minutes) FILTER (WHERE activity_id = -999) AS scheduled_minutes,
+       max(activity_minutes) FILTER (WHERE activity_id = -998) AS active_minutes,
+       max(activity_minutes) FILTER (WHERE activity_id = -997) AS after_hours_minutes
+FROM report WHERE activity_id IN (-999, -998, -997) AND activity_type <> 'PAD'
+GROUP BY 1, 2, 3, 4"""
+
+WORKLOAD_ROLLUP = f"""WITH {MONTH_TOTALS}
+SELECT 2 AS level, specialty, prov_type, CAST(count(*) AS BIGINT) AS providers,
+       CAST(sum(active_minutes) AS DECIMAL(37,6)) AS active_minutes,
+       CAST(sum(after_hours_minutes) AS DECIMAL(37,6)) AS after_hours_minutes
+FROM joined GROUP BY specialty, prov_type
+UNION ALL
+SELECT 1, specialty, NULL, CAST(count(*) AS BIGINT), CAST(sum(active_minutes) AS DECIMAL(37,6)),
+       CAST(sum(after_hours_minutes) AS DECIMAL(37,6))
+FROM joined GROUP BY specialty
+UNION ALL
+SELECT 0, NULL, NULL, CAST(count(*) AS BIGINT), CAST(sum(active_minutes) AS DECIMAL(37,6)),
+       CAST(sum(after_hours_minutes) AS DECIMAL(37,6))
+FROM joined"""
+
+PROVIDER_PEER_RANK = f"""WITH {MONTH_TOTALS}
+SELECT a.activity_prov_id AS prov_id, a.specialty, a.after_hours_minutes,
+       CAST((SELECT count(*) FROM joined b WHERE b.specialty IS NOT DISTINCT FROM a.specialty) AS BIGINT) AS peers,
+       CAST(1 + (SELECT count(*) FROM joined b WHERE b.specialty IS NOT DISTINCT FROM a.specialty
+                 AND b.after_hours_minutes > a.after_hours_minutes) AS INTEGER) AS rank,
+       CASE WHEN (SELECT count(*) FROM joined b WHERE b.specialty IS NOT DISTINCT FROM a.specialty) = 1 THEN 0.0
+            ELSE (SELECT count(*) FROM joined b WHERE b.specialty IS NOT DISTINCT FROM a.specialty
+                  AND b.after_hours_minutes > a.after_hours_minutes)::DOUBLE
+                 / ((SELECT count(*) FROM joined b WHERE b.specialty IS NOT DISTINCT FROM a.specialty) - 1)
+       END AS percent_rank
+FROM joined a"""
+
+AFTER_HOURS_BLOCKS = f"""WITH {REPORT_CTES},
+hours AS (
+  SELECT activity_prov_id, activity_date, activity_hour, sum(activity_minutes) AS minutes
+  FROM report WHERE activity_id = -997 AND activity_type <> 'PAD' GROUP BY 1, 2, 3),
+starts AS (
+  SELECT h.* FROM hours h
+  WHERE NOT EXISTS (SELECT 1 FROM hours p WHERE p.activity_prov_id = h.activity_prov_id
+                    AND p.activity_date = h.activity_date AND p.activity_hour = h.activity_hour - 1)),
+ends AS (
+  SELECT h.* FROM hours h
+  WHERE NOT EXISTS (SELECT 1 FROM hours n WHERE n.activity_prov_id = h.activity_prov_id
+                    AND n.activity_date = h.activity_date AND n.activity_hour = h.activity_hour + 1)),
+blocks AS (
+  SELECT s.activity_prov_id, s.activity_date, s.activity_hour AS start_hour,
+         (SELECT min(e.activity_hour) FROM ends e WHERE e.activity_prov_id = s.activity_prov_id
+            AND e.activity_date = s.activity_date AND e.activity_hour >= s.activity_hour) AS end_hour
+  FROM starts s)
+SELECT b.activity_prov_id, b.activity_date, b.start_hour, b.end_hour,
+       CAST(b.end_hour - b.start_hour + 1 AS INTEGER) AS hours,
+       CAST((SELECT sum(h.minutes) FROM hours h WHERE h.activity_prov_id = b.activity_prov_id
+               AND h.activity_date = b.activity_date
+               AND h.activity_hour BETWEEN b.start_hour AND b.end_hour) AS {TOTAL}) AS minutes
+FROM blocks b"""
+
+CLINIC_PERIOD_ACTIVITY = f"""WITH {SLOT_CTES},
+weekexclude AS (
+  SELECT c.base_prov_id, c.base_week FROM calendar c LEFT JOIN bookable b
+    ON c.base_prov_id = b.prov_id AND c.base_date = b.template_date AND c.base_hour = b.template_hour
+  GROUP BY 1, 2 HAVING sum(b.slot_length) IS NULL),
+monthexclude AS (
+  SELECT c.base_prov_id, c.month_start FROM calendar c LEFT JOIN bookable b
+    ON c.base_prov_id = b.prov_id AND c.base_date = b.template_date AND c.base_hour = b.template_hour
+  GROUP BY 1, 2 HAVING sum(b.slot_length) IS NOT NULL AND sum(b.slot_length) < 960),
+flags AS (
+  SELECT c.*, CASE WHEN w.base_prov_id IS NULL THEN 'Y' ELSE 'N' END AS clinic_week,
+         CASE WHEN m.base_prov_id IS NULL THEN 'Y' ELSE 'N' END AS clinic_month,
+         CASE WHEN s.scheduled_minutes > 0 THEN 'Y' ELSE 'N' END AS clinic_hour
+  FROM calendar c
+  LEFT JOIN weekexclude w ON w.base_prov_id = c.base_prov_id AND w.base_week = c.base_week
+  LEFT JOIN monthexclude m ON m.base_prov_id = c.base_prov_id AND m.month_start = c.month_start
+  LEFT JOIN scheduled s ON s.prov_id = c.base_prov_id AND s.scheduled_date = c.base_date
+                        AND s.scheduled_hour = c.base_hour){ACTIVITY_CTES_FOR_PERIOD}
+SELECT r.prov_id,
+       CAST(coalesce(sum(a.active_minutes), 0) AS {TOTAL}) AS total_minutes,
+       CAST(coalesce(sum(a.active_minutes) FILTER (WHERE f.clinic_week = 'Y' AND f.clinic_month = 'Y'), 0)
+            AS {TOTAL}) AS clinic_period_minutes,
+       CAST(coalesce(sum(a.active_minutes) FILTER (WHERE f.clinic_hour = 'Y'), 0) AS {TOTAL})
+         AS clinic_hour_minutes
+FROM roster r
+LEFT JOIN active a ON a.activity_prov_id = r.prov_id
+LEFT JOIN flags f ON f.base_prov_id = a.activity_prov_id AND f.base_date = a.activity_date
+                  AND f.base_hour = a.activity_hour
+GROUP BY r.prov_id"""
+
+WEEKDAY_HOUR_PROFILE = f"""WITH {SLOT_CTES}{ACTIVITY_CTES_FOR_PERIOD},
+grid AS (
+  SELECT CAST(dayofweek(CAST(d.range AS DATE)) + 1 AS INTEGER) AS weekday, c.h AS hour, count(*) AS days
+  FROM range(DATE '{START}', DATE '{END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) d, clock c GROUP BY 1, 2),
+sums AS (
+  SELECT CAST(dayofweek(activity_date) + 1 AS INTEGER) AS weekday, activity_hour AS hour,
+         CAST(sum(active_minutes) AS DOUBLE) AS minutes
+  FROM active GROUP BY 1, 2)
+SELECT g.weekday, g.hour, coalesce(s.minutes, 0.0) AS minutes,
+       coalesce(s.minutes, 0.0) / (g.days * (SELECT count(*) FROM roster)) AS mean_minutes
+FROM grid g LEFT JOIN sums s ON s.weekday = g.weekday AND s.hour = g.hour"""
+
+
+def _quality_part(table: str, rule: str, bad: str, source: str | None = None) -> str:
+    return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST({bad} AS BIGINT) AS bad_rows, "
+            f"CAST((SELECT count(*) FROM {table}) AS BIGINT) AS rows_total FROM {source or table}")
+
+
+QUALITY_TABLES = {"providers": "prov_id", "provider_specialties": "prov_id", "specialties": "specialty_c",
+                  "employees": "user_id", "departments": "department_id", "slots": "prov_id",
+                  "activity_log": "user_id", "encounters": "pat_enc_csn_id",
+                  "ambient_sessions": "pat_enc_csn_id", "metric_summaries": "sum_facts_id",
+                  "metric_weeks": "sum_facts_id", "metric_definitions": "definition_id"}
+FLAG_OK = " AND ".join(f"coalesce(upper(rtrim({c})) IN ('Y', 'N'), false)"
+                       for c in ("day_held_yn", "time_held_yn", "day_unavail_yn", "time_unavail_yn"))
+
+INPUT_QUALITY_REPORT = "\nUNION ALL\n".join(
+    [_quality_part(t, "null_key", f"count(*) FILTER (WHERE {k} IS NULL)") for t, k in QUALITY_TABLES.items()]
+    + [_quality_part(t, "repeated_row", f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))",
+                     "(SELECT 1)") for t in QUALITY_TABLES]
+    + [_quality_part("slots", "bad_flag", f"count(*) FILTER (WHERE NOT ({FLAG_OK}))"),
+       _quality_part("activity_log", "bad_seconds",
+                     "count(*) FILTER (WHERE number_of_seconds_active IS NULL OR number_of_seconds_active < 0 "
+                     "OR number_of_seconds_active > 3600)"),
+       _quality_part("provider_specialties", "unmatched_provider",
+                     "count(*) FILTER (WHERE prov_id NOT IN (SELECT prov_id FROM providers))"),
+       _quality_part("employees", "unmatched_provider",
+                     "count(*) FILTER (WHERE prov_id IS NOT NULL AND prov_id NOT IN (SELECT prov_id FROM providers))"),
+       _quality_part("slots", "unmatched_provider",
+                     "count(*) FILTER (WHERE prov_id NOT IN (SELECT prov_id FROM providers))"),
+       _quality_part("encounters", "unmatched_provider",
+                     "count(*) FILTER (WHERE visit_prov_id IS NOT NULL "
+                     "AND visit_prov_id NOT IN (SELECT prov_id FROM providers))"),
+       _quality_part("activity_log", "unmatched_user",
+                     "count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM employees))"),
+       _quality_part("ambient_sessions", "unmatched_encounter",
+                     "count(*) FILTER (WHERE pat_enc_csn_id NOT IN (SELECT pat_enc_csn_id FROM encounters))"),
+       _quality_part("metric_weeks", "unmatched_summary",
+                     "count(*) FILTER (WHERE sum_facts_id NOT IN (SELECT sum_facts_id FROM metric_summaries))")])
