@@ -10,7 +10,7 @@ from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import adoption, closure, roster
 from clinic_workload.plans.closure_jobs import deduplicated_closure_weeks
 from clinic_workload.plans.deliveries import delivery_number, with_position
-from clinic_workload.sources.sinks import MergeLog, shared_folder
+from clinic_workload.sources.sinks import MergeLog, kept_folder
 from clinic_workload.sources.tables import InputTables
 
 REPORT_COLUMNS = ["visit_prov_id", "prov_name", "week_start", "total_amb_encounters",
@@ -177,7 +177,7 @@ def run_ambient_utilization_incremental(spark: SparkSession, source_dir: str, de
     session seen so far. Rerunning a delivery rewrites the same rows.
     """
     tables = InputTables(spark, source_dir)
-    base = output_dir or f"{shared_folder(spark)}/clinic_workload/ambient_utilization"
+    base = output_dir or kept_folder(spark, "ambient_utilization", source_dir, str(deliveries))
     kept = MergeLog(spark, base, ["visit_prov_id", "week_start"], deleted="_deleted")
     enc_total, ses_total = tables.encounters.count(), tables.ambient_sessions.count()
     encounters = with_position(tables.encounters)

@@ -9,7 +9,7 @@ from clinic_workload.functions.dates import month_start, reporting_window
 from clinic_workload.operators import closure
 from clinic_workload.plans.deliveries import in_deliveries
 from clinic_workload.plans.workload import REPORT_AS_OF
-from clinic_workload.sources.sinks import MergeLog, shared_folder
+from clinic_workload.sources.sinks import MergeLog, kept_folder
 from clinic_workload.sources.tables import InputTables
 
 CLOSURE_COLUMNS = ["week_dt", "department_id", "department_name", "user_id", "user_name",
@@ -138,7 +138,7 @@ def run_closure_time_weekly_upsert(spark: SparkSession, source_dir: str, deliver
     (sum_facts_id, week_dt). Merging delivery ``n`` again replaces only what
     delivery ``n`` wrote, so a rerun after a stop changes nothing."""
     tables = InputTables(spark, source_dir)
-    kept = MergeLog(spark, output_dir or f"{shared_folder(spark)}/clinic_workload/closure_time_weekly",
+    kept = MergeLog(spark, output_dir or kept_folder(spark, "closure_time_weekly", source_dir, str(deliveries)),
                     ["sum_facts_id", "week_dt"])
     for number, batch in in_deliveries(tables.metric_weeks, deliveries):
         kept.merge(closure_rows(tables, batch, as_of), number)

@@ -17,7 +17,7 @@ from clinic_workload.functions.dates import reporting_window
 from clinic_workload.operators import activity, schedule
 from clinic_workload.plans.hourly import REPORT_COLUMNS, hourly_activity_by_month, hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
-from clinic_workload.sources.sinks import read_kept, replace_partitions, replace_table, shared_folder
+from clinic_workload.sources.sinks import kept_folder, read_kept, replace_partitions, replace_table
 from clinic_workload.sources.tables import InputTables
 
 
@@ -25,8 +25,8 @@ def month(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> Workload:
     return Workload.for_month(InputTables(spark, source_dir), as_of)
 
 
-def kept_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    return output_dir or f"{shared_folder(spark)}/clinic_workload/{name}"
+def kept_path(spark: SparkSession, name: str, source_dir: str, output_dir: str | None = None) -> str:
+    return output_dir or kept_folder(spark, name, source_dir)
 
 
 def run_specialty_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def run_after_hours_minutes(spark: SparkSession, source_dir: str, as_of=REPORT_A
 def run_hourly_activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                                output_dir: str | None = None) -> DataFrame:
     """Compute the month's hourly report, replace the kept table, read it back."""
-    path = kept_path(spark, "hourly_activity", output_dir)
+    path = kept_path(spark, "hourly_activity", source_dir, output_dir)
     replace_table(hourly_activity_report(month(spark, source_dir, as_of)), path)
     return read_kept(spark, path)
 
@@ -113,7 +113,7 @@ def run_hourly_activity_month_replace(spark: SparkSession, source_dir: str,
     the partition removes exactly the rows of earlier runs for the same
     ``as_of``. A run stopped midway is repaired by running it again.
     """
-    path = kept_path(spark, "hourly_activity_by_month", output_dir)
+    path = kept_path(spark, "hourly_activity_by_month", source_dir, output_dir)
     tables = InputTables(spark, source_dir)
     for as_of in runs:
         work = Workload.for_month(tables, as_of)
@@ -125,7 +125,7 @@ def run_hourly_activity_month_replace(spark: SparkSession, source_dir: str,
 def run_hourly_activity_year_backfill(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                                       output_dir: str | None = None) -> DataFrame:
     """Hourly reports of every month of ``year``, one partition per month."""
-    path = kept_path(spark, f"hourly_activity_{year}", output_dir)
+    path = kept_path(spark, f"hourly_activity_{year}", source_dir, output_dir)
     report = hourly_activity_by_month(Workload.for_year(InputTables(spark, source_dir), year))
     replace_partitions(report, path, ["window_start"])
     return read_kept(spark, path).select("window_start", *REPORT_COLUMNS)

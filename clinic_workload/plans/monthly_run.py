@@ -15,7 +15,7 @@ from clinic_workload.operators import adoption, closure
 from clinic_workload.plans.closure_jobs import facts_for
 from clinic_workload.plans.hourly import hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, Workload
-from clinic_workload.sources.sinks import read_kept, replace_partitions, shared_folder
+from clinic_workload.sources.sinks import kept_folder, read_kept, replace_partitions
 from clinic_workload.sources.tables import InputTables
 
 
@@ -31,7 +31,7 @@ def monthly_reports(tables, as_of=REPORT_AS_OF) -> dict[str, DataFrame]:
 def run_monthly_reports(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                         output_dir: str | None = None) -> DataFrame:
     """Write the three reports for ``as_of`` and return their row counts."""
-    base = output_dir or f"{shared_folder(spark)}/clinic_workload/reports"
+    base = output_dir or kept_folder(spark, "reports", source_dir)
     day = as_date(as_of)
     counts = []
     for name, report in monthly_reports(InputTables(spark, source_dir), day).items():

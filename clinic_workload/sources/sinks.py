@@ -17,6 +17,7 @@ in the same call.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -37,6 +38,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Bumped whenever the layout of a kept table changes, so a new layout never
+# reads or merges into files written by an older one.
+LAYOUT_VERSION = 1
+
+
+def kept_folder(spark: SparkSession, name: str, *identity: str) -> str:
+    """Default folder of a kept table inside the shared checkpoint folder.
+
+    ``identity`` (usually the input folder) is hashed into the name, so
+    tables kept for different inputs never share files.
+    """
+    digest = hashlib.sha1("|".join((str(LAYOUT_VERSION),) + identity).encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/clinic_workload/{name}-{digest}"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the table at ``path``, replacing what was there."""
     writer = df.write.mode("overwrite").format("parquet")

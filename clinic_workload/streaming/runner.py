@@ -11,14 +11,13 @@ a restart after a stop neither loses nor double counts rows.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_workload.sources.schemas import SCHEMAS
-from clinic_workload.sources.sinks import shared_folder
+from clinic_workload.sources.sinks import kept_folder
 
 
 def landing_glob(source_dir: str, table: str) -> str:
@@ -34,8 +33,7 @@ def stream_home(spark: SparkSession, name: str, landing: str, output_dir: str |
     """
     if output_dir:
         return output_dir.rstrip("/")
-    digest = hashlib.sha1(landing.encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/clinic_workload/streams/{name}-{digest}"
+    return kept_folder(spark, f"streams/{name}", landing)
 
 
 def read_stream(spark: SparkSession, table: str, landing: str, files_per_batch: int | None = None,
