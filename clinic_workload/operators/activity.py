@@ -39,24 +39,28 @@ def provider_accounts(employees: DataFrame, roster: DataFrame) -> DataFrame:
 def linked_activity(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,
                     start: dt.date | None, end: dt.date | None,
                     prefixes=AMBULATORY_PREFIXES) -> DataFrame:
-    """Audit rows of roster providers with their provider, date, hour and class.
+    """Active seconds of roster providers per account, date, hour, activity and class.
 
     The window bound is a timestamp range pushed to the scan; pass ``None``
-    for both ends to take every row. The account lookup is joined as an
-    ordinary join so Spark can broadcast it when its measured size allows,
-    and fall back to a shuffle join (with skew splitting) when it does not.
+    for both ends to take every row. Rows are first summed per user account
+    and output key, with map-side partial sums, so a shared account holding
+    a large share of the log is collapsed before any join; only then is the
+    account lookup joined (broadcast when its measured size allows, a shuffle
+    join with skew splitting otherwise). ``number_of_seconds_active`` is the
+    account's sum (NULL when every value was NULL); downstream sums add the
+    accounts of one provider.
     """
     log = activity_log
     if start is not None:
         log = log.filter(in_window(F.col("activity_hour_dttm"), start, end))
     ts = F.col("activity_hour_dttm")
-    return (log.join(provider_accounts(employees, roster), "user_id", "inner")
-            .select(F.col("prov_id").alias("activity_prov_id"),
-                    F.to_date(ts).alias("activity_date"),
-                    F.hour(ts).alias("activity_hour"),
-                    F.col("activity_id"),
-                    workspace_class(F.col("workspace_subkind"), prefixes).alias("activity_type"),
-                    "number_of_seconds_active"))
+    per_account = (log.groupBy("user_id", F.to_date(ts).alias("activity_date"),
+                               F.hour(ts).alias("activity_hour"), "activity_id",
+                               workspace_class(F.col("workspace_subkind"), prefixes).alias("activity_type"))
+                   .agg(F.sum("number_of_seconds_active").alias("number_of_seconds_active")))
+    return (per_account.join(provider_accounts(employees, roster), "user_id", "inner")
+            .select(F.col("prov_id").alias("activity_prov_id"), "activity_date", "activity_hour",
+                    "activity_id", "activity_type", "number_of_seconds_active"))
 
 
 def activity_seconds(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,

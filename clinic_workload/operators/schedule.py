@@ -145,24 +145,29 @@ def clinic_day_flags(scheduled: DataFrame) -> DataFrame:
                     F.when(F.col("_most") > 0, "Y").otherwise("N").alias("clinic_day")))
 
 
-def hourly_calendar(roster: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Every roster provider × date of the window × hour 0-23.
-
-    Built by exploding generated sequences on each roster row: the grid
-    grows linearly with the roster and inherits its partitioning, with no
-    Cartesian join.
-    """
+def daily_calendar(roster: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Every roster provider × date of the window, with week key, week start
+    and month start. Built by exploding a generated date sequence on each
+    roster row: it grows linearly with the roster, with no Cartesian join."""
     day = F.col("base_date")
     return (roster.select(F.col("prov_id").alias("base_prov_id"),
                           F.explode(F.sequence(F.lit(start), F.lit(end))).alias("base_date"))
             .select("base_prov_id", "base_date",
-                    F.explode(F.sequence(F.lit(0), F.lit(23))).alias("base_hour"))
-            .select("base_prov_id", "base_date", "base_hour",
                     week_key(day).alias("base_week"),
                     week_start_sunday(day).alias("week_start"),
                     month_start(day).alias("month_start")))
 
 
+def clock_hours() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(23))).alias("base_hour")
+
+
+def hourly_calendar(roster: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Every roster provider × date of the window × hour 0-23."""
+    return daily_calendar(roster, start, end).select(
+        "base_prov_id", "base_date", clock_hours(), "base_week", "week_start", "month_start")
+
+
 def roster_weeks(roster: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Distinct (provider, week key) pairs of the window's calendar.
 
@@ -206,30 +211,36 @@ def yes_no(condition: Column) -> Column:
     return F.when(condition, F.lit("Y")).otherwise(F.lit("N"))
 
 
-def clinic_flags(calendar: DataFrame, scheduled: DataFrame, weeks: DataFrame,
-                 months: DataFrame) -> DataFrame:
-    """Month, week, day and hour clinic flags for every calendar hour."""
-    day_flags = clinic_day_flags(scheduled).select(
-        F.col("prov_id").alias("base_prov_id"), F.col("scheduled_date").alias("base_date"), "clinic_day")
-    hour_minutes = scheduled.select(F.col("prov_id").alias("base_prov_id"),
-                                    F.col("scheduled_date").alias("base_date"),
-                                    F.col("scheduled_hour").alias("base_hour"), "scheduled_minutes")
-    flagged = (calendar
-               .join(months.select("base_prov_id", F.col("month_excluded").alias("month_start"),
-                                   F.lit(True).alias("_low_month")),
-                     ["base_prov_id", "month_start"], "left")
-               .join(weeks.select("base_prov_id", F.col("week_excluded").alias("base_week"),
-                                  F.lit(True).alias("_no_week")),
-                     ["base_prov_id", "base_week"], "left")
-               .join(day_flags, ["base_prov_id", "base_date"], "left")
-               .join(hour_minutes, ["base_prov_id", "base_date", "base_hour"], "left"))
-    return flagged.select(
+def clinic_flags(roster: DataFrame, start: dt.date, end: dt.date, scheduled: DataFrame,
+                 weeks: DataFrame, months: DataFrame) -> DataFrame:
+    """Month, week, day and hour clinic flags for every calendar hour.
+
+    All lookups join at day grain (provider × date): a day's scheduled
+    minutes travel as one small map of at most 24 hours. The 24 hourly rows
+    of each day are generated after the joins, so the dense grid is never
+    shuffled.
+    """
+    per_day = (scheduled.groupBy(F.col("prov_id").alias("base_prov_id"),
+                                 F.col("scheduled_date").alias("base_date"))
+               .agg(F.max("scheduled_minutes").alias("_most"),
+                    F.map_from_entries(F.collect_list(F.struct("scheduled_hour", "scheduled_minutes")))
+                    .alias("_hours")))
+    days = (daily_calendar(roster, start, end)
+            .join(months.select("base_prov_id", F.col("month_excluded").alias("month_start"),
+                                F.lit(True).alias("_low_month")),
+                  ["base_prov_id", "month_start"], "left")
+            .join(weeks.select("base_prov_id", F.col("week_excluded").alias("base_week"),
+                               F.lit(True).alias("_no_week")),
+                  ["base_prov_id", "base_week"], "left")
+            .join(per_day, ["base_prov_id", "base_date"], "left"))
+    minutes = F.try_element_at(F.col("_hours"), F.col("base_hour"))
+    return days.select("*", clock_hours()).select(
         "base_prov_id", "month_start",
         yes_no(F.col("_low_month").isNull()).alias("clinic_month"),
         "base_week", "week_start",
         yes_no(F.col("_no_week").isNull()).alias("clinic_week"),
         "base_date",
-        F.coalesce(F.col("clinic_day"), F.lit("N")).alias("clinic_day"),
+        F.when(F.col("_most").isNull(), F.lit("N")).otherwise(yes_no(F.col("_most") > 0)).alias("clinic_day"),
         "base_hour",
-        yes_no(F.coalesce(F.col("scheduled_minutes") > 0, F.lit(False))).alias("clinic_hour"),
+        yes_no(F.coalesce(minutes > 0, F.lit(False))).alias("clinic_hour"),
     )

@@ -22,73 +22,83 @@ from clinic_workload.sources.tables import InputTables
 MAX_SECONDS_PER_HOUR = 3600
 
 
-def rule_row(table: str, rule: str, bad: Column, total: Column) -> list[Column]:
-    return [F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-            bad.cast("bigint").alias("bad_rows"), total.cast("bigint").alias("rows_total")]
-
-
 def count_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, 1).otherwise(0)), F.lit(0))
 
 
-def unmatched(frame: DataFrame, column: str, lookup: DataFrame, key: str, table: str, rule: str,
-              skip_null: bool) -> DataFrame:
-    """Rows of ``frame`` whose ``column`` has no match in ``lookup.key``."""
-    keys = lookup.select(F.col(key).alias("_k"), F.lit(True).alias("_found")).distinct()
-    joined = frame.select(F.col(column).alias("_k")).join(keys, "_k", "left")
-    bad = F.col("_found").isNull()
-    if skip_null:
-        bad = bad & F.col("_k").isNotNull()
-    return (joined.agg(F.count(F.lit(1)).alias("_total"), count_where(bad).alias("_bad"))
-            .select(*rule_row(table, rule, F.col("_bad"), F.col("_total"))))
+LOOKUPS = {
+    # table: [(column, lookup table, lookup key, rule, NULL values exempt)]
+    "provider_specialties": [("prov_id", "providers", "prov_id", "unmatched_provider", False)],
+    "employees": [("prov_id", "providers", "prov_id", "unmatched_provider", True)],
+    "slots": [("prov_id", "providers", "prov_id", "unmatched_provider", False)],
+    "encounters": [("visit_prov_id", "providers", "prov_id", "unmatched_provider", True)],
+    "activity_log": [("user_id", "employees", "user_id", "unmatched_user", False)],
+    "ambient_sessions": [("pat_enc_csn_id", "encounters", "pat_enc_csn_id", "unmatched_encounter", False)],
+    "metric_weeks": [("sum_facts_id", "metric_summaries", "sum_facts_id", "unmatched_summary", False)],
+}
+
+
+def row_rules(name: str, frame: DataFrame) -> list[tuple[str, Column]]:
+    """Rules judged on a row alone, as (rule, condition) pairs."""
+    rules = [("null_key", F.col(frame.columns[0]).isNull())]
+    if name == "slots":
+        flags = [F.coalesce(normalized(F.col(c)).isin("Y", "N"), F.lit(False)) for c in schedule.HOLD_FLAGS]
+        rules.append(("bad_flag", ~reduce(lambda a, b: a & b, flags)))
+    if name == "activity_log":
+        secs = F.col("number_of_seconds_active")
+        rules.append(("bad_seconds", secs.isNull() | (secs < 0) | (secs > MAX_SECONDS_PER_HOUR)))
+    return rules
+
+
+def table_quality(tables, name: str) -> DataFrame:
+    """All rules of one table in a single pass.
+
+    Identical rows are grouped first (``_copies`` per distinct row, counted
+    with map-side partial sums); every rule is then a weighted count over the
+    distinct rows, and lookups join the distinct rows, not the raw ones.
+    """
+    frame = tables[name]
+    distinct = frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rules = row_rules(name, frame)
+    for i, (column, lookup, key, rule, exempt_null) in enumerate(LOOKUPS.get(name, [])):
+        found = f"_found{i}"
+        keys = tables[lookup].select(F.col(key).alias(f"_key{i}"), F.lit(True).alias(found)).distinct()
+        distinct = distinct.join(keys, F.col(column) == F.col(f"_key{i}"), "left")
+        missing = F.col(found).isNull()
+        rules.append((rule, missing & F.col(column).isNotNull() if exempt_null else missing))
+    copies = F.col("_copies")
+    sums = distinct.agg(F.sum(copies).alias("_total"), F.sum(copies - 1).alias("_repeated_row"),
+                        *[F.sum(F.when(c, copies).otherwise(0)).alias(f"_{r}") for r, c in rules])
+    names = ["repeated_row"] + [r for r, _ in rules]
+    stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"_{r}").alias("bad"))
+                                  for r in names]))
+    return (sums.select("_total", stacked.alias("_rule"))
+            .select(F.lit(name).alias("table_name"), F.col("_rule.rule").alias("rule"),
+                    F.coalesce(F.col("_rule.bad"), F.lit(0)).cast("bigint").alias("bad_rows"),
+                    F.coalesce(F.col("_total"), F.lit(0)).cast("bigint").alias("rows_total")))
 
 
 def run_input_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking each promise or lookup, per input table and rule."""
-    t = InputTables(spark, source_dir)
-    parts = []
-    for name in SCHEMAS:
-        frame = t[name]
-        first = frame.columns[0]
-        rows_rules = [("null_key", F.col(first).isNull())]
-        if name == "slots":
-            flags = [F.coalesce(normalized(F.col(c)).isin("Y", "N"), F.lit(False)) for c in schedule.HOLD_FLAGS]
-            rows_rules.append(("bad_flag", ~reduce(lambda a, b: a & b, flags)))
-        if name == "activity_log":
-            secs = F.col("number_of_seconds_active")
-            rows_rules.append(("bad_seconds", secs.isNull() | (secs < 0) | (secs > MAX_SECONDS_PER_HOUR)))
-        sums = frame.agg(F.count(F.lit(1)).alias("_total"),
-                         *[count_where(c).alias(f"_{r}") for r, c in rows_rules])
-        for rule, _ in rows_rules:
-            parts.append(sums.select(*rule_row(name, rule, F.col(f"_{rule}"), F.col("_total"))))
-        copies = (frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("_n"))
-                  .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_bad"),
-                       F.coalesce(F.sum("_n"), F.lit(0)).alias("_total")))
-        parts.append(copies.select(*rule_row(name, "repeated_row", F.col("_bad"), F.col("_total"))))
-    lookups = [
-        ("provider_specialties", "prov_id", t.providers, "prov_id", "unmatched_provider", False),
-        ("employees", "prov_id", t.providers, "prov_id", "unmatched_provider", True),
-        ("slots", "prov_id", t.providers, "prov_id", "unmatched_provider", False),
-        ("encounters", "visit_prov_id", t.providers, "prov_id", "unmatched_provider", True),
-        ("activity_log", "user_id", t.employees, "user_id", "unmatched_user", False),
-        ("ambient_sessions", "pat_enc_csn_id", t.encounters, "pat_enc_csn_id", "unmatched_encounter", False),
-        ("metric_weeks", "sum_facts_id", t.metric_summaries, "sum_facts_id", "unmatched_summary", False),
-    ]
-    for table, column, lookup, key, rule, skip_null in lookups:
-        parts.append(unmatched(t[table], column, lookup, key, table, rule, skip_null))
-    return reduce(DataFrame.unionByName, parts)
+    tables = InputTables(spark, source_dir)
+    return reduce(DataFrame.unionByName, [table_quality(tables, name) for name in SCHEMAS])
 
 
-def run_orphan_activity_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = InputTables(spark, source_dir)
-    orphans = t.activity_log.join(t.employees.select("user_id"), "user_id", "left_anti")
-    return orphans.groupBy("user_id").agg(
+def per_user_activity(log: DataFrame) -> DataFrame:
+    """Rows, seconds and first/last hour per user account, summed map-side
+    first so a shared account with many rows costs one row per task."""
+    return log.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("number_of_seconds_active").cast("bigint").alias("seconds"),
         F.min("activity_hour_dttm").alias("first_hour"),
         F.max("activity_hour_dttm").alias("last_hour"))
 
 
+def run_orphan_activity_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = InputTables(spark, source_dir)
+    return per_user_activity(t.activity_log).join(t.employees.select("user_id"), "user_id", "left_anti")
+
+
 def run_duplicate_activity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     log = InputTables(spark, source_dir).activity_log
     return (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -96,7 +106,11 @@ def run_duplicate_activity_rows(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_activity_attribution(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """Where the reporting month's activity seconds go."""
+    """Where the reporting month's activity seconds go.
+
+    The log is summed per user account before the lookups, so the joins see
+    one row per account and a hot account cannot skew them.
+    """
     work = Workload.for_month(InputTables(spark, source_dir), as_of)
     log = work.tables.activity_log.filter(in_window(F.col("activity_hour_dttm"), work.start, work.end))
     accounts = work.tables.employees.select("user_id", F.col("prov_id").alias("_prov"),
@@ -106,11 +120,10 @@ def run_activity_attribution(spark: SparkSession, source_dir: str, as_of=REPORT_
               .when(F.col("_prov").isNull(), "no_provider")
               .when(F.col("_on_roster").isNull(), "not_on_roster")
               .otherwise("on_roster"))
-    return (log.join(accounts, "user_id", "left")
+    return (per_user_activity(log).join(accounts, "user_id", "left")
             .join(on_roster, F.col("_prov") == F.col("_roster_prov"), "left")
             .groupBy(status.alias("status"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum("number_of_seconds_active").cast("bigint").alias("seconds")))
+            .agg(F.sum("rows").alias("rows"), F.sum("seconds").cast("bigint").alias("seconds")))
 
 
 def run_slot_exclusion_breakdown(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:

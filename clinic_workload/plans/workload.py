@@ -87,8 +87,8 @@ class Workload:
 
     @cached_property
     def clinic_flags(self) -> DataFrame:
-        return schedule.clinic_flags(self.calendar, self.scheduled, self.unscheduled_weeks,
-                                     self.low_volume_months)
+        return schedule.clinic_flags(self.roster, self.start, self.end, self.scheduled,
+                                     self.unscheduled_weeks, self.low_volume_months)
 
     @cached_property
     def padding(self) -> DataFrame:
