@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from clinic_workload.functions.dates import dates_between, sunday_weeks, week_key, week_start_sunday
 from clinic_workload.functions.numeric import ratio
-from clinic_workload.operators import schedule
+from clinic_workload.operators import activity, schedule
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID
 from clinic_workload.plans.hourly import hourly_activity_by_month, hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
@@ -300,3 +300,22 @@ def run_approx_distinct_active_users(spark: SparkSession, source_dir: str, rsd:
 
 def sunday_weeks_of_year(year: int) -> list[dt.date]:
     return sunday_weeks(dt.date(year, 1, 1), dt.date(year, 12, 31))
+
+
+def run_after_hours_by_activity(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Which EHR activities fill the hours without scheduled patient time.
+
+    Per roster provider and activity id of the reporting month: all active
+    minutes of the activity, the part in hours without scheduled minutes,
+    and that part's share. Sums of the report's per-hour minutes.
+    """
+    work = month(spark, source_dir, as_of)
+    hours = activity.scheduled_hours(work.scheduled).withColumn("_scheduled", F.lit(True))
+    detail = (work.detail.filter(F.col("activity_id").isNotNull())
+              .join(hours, [PROVIDER, "activity_date", "activity_hour"], "left"))
+    minutes = F.col("active_minutes")
+    sums = detail.groupBy(PROVIDER, "activity_id").agg(
+        F.sum(minutes).cast(TOTAL).alias("minutes"),
+        F.coalesce(F.sum(F.when(F.col("_scheduled").isNull(), minutes)), F.lit(0)).cast(TOTAL)
+        .alias("after_hours_minutes"))
+    return sums.withColumn("after_hours_share", ratio(F.col("after_hours_minutes"), F.col("minutes")))

@@ -274,3 +274,17 @@ INPUT_QUALITY_REPORT = "\nUNION ALL\n".join(
                      "count(*) FILTER (WHERE pat_enc_csn_id NOT IN (SELECT pat_enc_csn_id FROM encounters))"),
        _quality_part("metric_weeks", "unmatched_summary",
                      "count(*) FILTER (WHERE sum_facts_id NOT IN (SELECT sum_facts_id FROM metric_summaries))")])
+
+AFTER_HOURS_BY_ACTIVITY = f"""WITH {SLOT_CTES}{ACTIVITY_CTES},
+flagged AS (
+  SELECT d.*, ch.clinic_hour FROM detail d JOIN clinic_hours ch
+    ON d.activity_prov_id = ch.base_prov_id AND d.activity_date = ch.base_date
+   AND d.activity_hour = ch.base_hour
+  WHERE d.activity_id IS NOT NULL),
+sums AS (
+  SELECT activity_prov_id, activity_id, CAST(sum(active_minutes) AS {TOTAL}) AS minutes,
+         CAST(coalesce(sum(active_minutes) FILTER (WHERE clinic_hour = 'N'), 0) AS {TOTAL}) AS after_hours_minutes
+  FROM flagged GROUP BY 1, 2)
+SELECT *, CASE WHEN minutes <> 0 THEN CAST(after_hours_minutes AS DOUBLE) / CAST(minutes AS DOUBLE) END
+  AS after_hours_share
+FROM sums"""

@@ -24,6 +24,7 @@ SQL_CASES = [
     ("clinic_period_activity", workload_jobs.run_clinic_period_activity, workload_sql.CLINIC_PERIOD_ACTIVITY),
     ("weekday_hour_profile", workload_jobs.run_weekday_hour_profile, workload_sql.WEEKDAY_HOUR_PROFILE),
     ("input_quality_report", quality_jobs.run_input_quality_report, workload_sql.INPUT_QUALITY_REPORT),
+    ("after_hours_by_activity", workload_jobs.run_after_hours_by_activity, workload_sql.AFTER_HOURS_BY_ACTIVITY),
 ]
 
 
