@@ -57,21 +57,21 @@ def weekly_metric_facts(metric_summaries: DataFrame, metric_weeks: DataFrame,
 
 
 def mean_close_seconds(sum_week, sample_size):
-    """Exact decimal mean; NULL for NULL input or a zero sample size."""
-    return F.try_divide(sum_week, sample_size)
+    """Mean seconds as a double; NULL for NULL input or a zero sample size."""
+    return F.try_divide(sum_week.cast("double"), sample_size.cast("double"))
 
 
 def closure_thresholds(facts: DataFrame, days=THRESHOLD_DAYS) -> DataFrame:
     """Adds mean seconds, mean days and one 0/1 flag per day threshold.
 
-    The flags compare the exact decimal mean in days; a NULL mean gives 0.
+    Means are double divisions (seconds per sample, then per 86400); the
+    flags test the mean in days and are 0 when it is NULL.
     """
     seconds = mean_close_seconds(F.col("sum_week"), F.col("sample_size_week"))
-    in_days = F.try_divide(seconds, F.lit(SECONDS_PER_DAY).cast(DecimalType(10, 0)))
-    flags = [F.when(in_days <= F.lit(limit), F.lit(1)).otherwise(F.lit(0)).alias(name)
+    in_days = seconds / F.lit(float(SECONDS_PER_DAY))
+    flags = [F.when(in_days <= F.lit(float(limit)), F.lit(1)).otherwise(F.lit(0)).alias(name)
              for limit, name in zip(days, ("close_same_day", "close_three_day"))]
-    return facts.select("*", seconds.cast("double").alias("avg_close_time_sec"),
-                        in_days.cast("double").alias("avg_close_time_day"), *flags)
+    return facts.select("*", seconds.alias("avg_close_time_sec"), in_days.alias("avg_close_time_day"), *flags)
 
 
 def chart_closure_time(facts: DataFrame, label: str = CLOSURE_METRIC_LABEL) -> DataFrame:
