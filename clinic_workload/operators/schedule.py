@@ -104,7 +104,9 @@ def scheduled_minutes(bookable: DataFrame) -> DataFrame:
     Repeated and overlapping slots add up (an hour may exceed 60), and
     zero-minute hours are kept.
     """
-    return (hour_split(bookable)
+    keys_present = (F.col("prov_id").isNotNull() & F.col("template_date").isNotNull()
+                    & F.col("h").isNotNull())
+    return (hour_split(bookable).filter(keys_present)
             .groupBy(F.col("prov_id"), F.col("template_date").alias("scheduled_date"),
                      F.col("h").alias("scheduled_hour"))
             .agg(F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("scheduled_minutes")))

@@ -204,3 +204,40 @@ def test_forecast_shape(spark, sf):
     users = {r.user_id for r in rows}
     assert len(rows) == 3 * len(users)
     assert all(r.forecast_close_days >= 0 for r in rows)
+
+
+def test_forecast_matches_polyfit(spark, sf):
+    history = 12
+    rows = closure_jobs.run_closure_time_forecast(spark, sf, horizon=2, history_weeks=history).collect()
+    series = duck(sf).execute("""
+        WITH s AS (SELECT sum_facts_id, tier2_target_trans AS user_id FROM metric_summaries
+                   WHERE definition_id = 50019 AND rtrim(compld_sum_level) = '3^5')
+        SELECT s.user_id, w.week_dt, sum(w.sum_week)::DOUBLE / sum(w.sample_size_week)::DOUBLE / 86400
+        FROM (SELECT DISTINCT * FROM metric_weeks) w JOIN s ON w.sum_facts_id = s.sum_facts_id
+        WHERE s.user_id IS NOT NULL AND w.sum_week IS NOT NULL AND w.sample_size_week > 0
+        GROUP BY 1, 2 ORDER BY 1, 2""").fetchall()
+    by_user = defaultdict(list)
+    for user, week, days in series:
+        by_user[user].append((week, days))
+    origin = dt.date(2024, 1, 7)
+    for r in rows:
+        points = by_user[r.user_id][-history:]
+        x = np.array([(w - origin).days / 7 for w, _ in points])
+        y = np.array([d for _, d in points])
+        target = (points[-1][0] - origin).days / 7 + r.weeks_ahead
+        if len(points) > 1:
+            slope, intercept = np.polyfit(x, y, 1)
+            expected = max(intercept + slope * target, 0.0)
+        else:
+            expected = max(y.mean(), 0.0)
+        assert r.forecast_close_days == pytest.approx(expected, rel=1e-6, abs=1e-9)
+        assert r.week_dt == points[-1][0] + dt.timedelta(days=7 * r.weeks_ahead)
+
+
+def test_clusters_one_row_per_provider(spark, tiny):
+    rows = pilot_jobs.run_provider_workload_clusters(spark, tiny, k=2).collect()
+    assert len({r.prov_id for r in rows}) == len(rows)
+    by_cluster = defaultdict(list)
+    for r in rows:
+        by_cluster[r.cluster].append(r.distance)
+    assert all(d >= 0 for ds in by_cluster.values() for d in ds)
