@@ -53,6 +53,18 @@ class PilotYear:
                              week_start_sunday(F.col("activity_date")).alias("week_start"))
                 .agg(F.sum("activity_minutes").cast("double").alias("minutes")))
 
+    def weekly_measures(self) -> DataFrame:
+        """Scheduled, active and after-hours minutes per provider and Sunday
+        week, all three from one pass over the year's report."""
+        rows = self.report().filter(F.col("activity_type") != "PAD")
+
+        def total(measure_id: int):
+            return F.sum(F.when(F.col("activity_id") == measure_id, F.col("activity_minutes"))).cast("double")
+        return (rows.groupBy(F.col("activity_prov_id").alias("prov_id"),
+                             week_start_sunday(F.col("activity_date")).alias("week_start"))
+                .agg(total(SCHEDULED_ID).alias("scheduled"), total(ACTIVE_ID).alias("active"),
+                     total(AFTER_HOURS_ID).alias("after_hours")))
+
     def pilot_users(self) -> DataFrame:
         """Roster providers with a pilot flag (any week with ambient use)."""
         used = (adoption.ambient_utilization(self.tables.encounters, self.tables.ambient_sessions,
@@ -189,14 +201,11 @@ def run_ambient_adoption_propensity(spark: SparkSession, source_dir: str) -> Dat
     before = F.col("week_start") < F.lit(PILOT_FIRST_WEEK)
     pre_weeks = [w for w in pilot.weeks if w < PILOT_FIRST_WEEK]
     n_weeks = float(max(len(pre_weeks), 1))
-    per_measure = []
-    for measure_id, name in ((SCHEDULED_ID, "pre_scheduled"), (ACTIVE_ID, "pre_active"),
-                             (AFTER_HOURS_ID, "pre_after_hours")):
-        per_measure.append(pilot.weekly_measure(measure_id).filter(before)
-                           .groupBy("prov_id").agg((F.sum("minutes") / n_weeks).alias(name)))
-    data = pilot.pilot_users()
-    for frame in per_measure:
-        data = data.join(frame, "prov_id", "left")
+    pre = (pilot.weekly_measures().filter(before).groupBy("prov_id")
+           .agg(*[(F.coalesce(F.sum(measure), F.lit(0.0)) / n_weeks).alias(name)
+                  for measure, name in (("scheduled", "pre_scheduled"), ("active", "pre_active"),
+                                        ("after_hours", "pre_after_hours"))]))
+    data = pilot.pilot_users().join(pre, "prov_id", "left")
     numeric = ["pre_scheduled", "pre_active", "pre_after_hours"]
     data = (data.fillna(0.0, subset=numeric)
             .withColumn("label", F.col("pilot_user").cast("double"))
