@@ -23,11 +23,13 @@ def flagged_eligible(tables) -> DataFrame:
 
 
 def run_eligible_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters of the pilot's visit types on or after the pilot start, with their Sunday week."""
     return adoption.eligible_encounters(InputTables(spark, source_dir).encounters).select(
         "pat_enc_csn_id", "visit_prov_id", "effective_date_dt", "enc_type_c", "week_start")
 
 
 def run_week_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every encounter date with its US week number, year-and-week key and Sunday week start."""
     day = F.col("calendar_dt")
     dates = (InputTables(spark, source_dir).encounters
              .select(F.col("effective_date_dt").alias("calendar_dt"))
@@ -37,17 +39,20 @@ def run_week_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_ambient_utilization_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ambient share per visit provider and Sunday week since the pilot start, weeks with use only, highest share first."""
     tables = InputTables(spark, source_dir)
     return adoption.ambient_utilization(tables.encounters, tables.ambient_sessions, tables.providers)
 
 
 def run_ambient_utilization_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ambient share per encounter department and Sunday week; weeks without use are kept (share 0)."""
     flagged = flagged_eligible(InputTables(spark, source_dir))
     return adoption.utilization(flagged, ["department_id", "week_start"]).select(
         "department_id", "week_start", "total_amb_encounters", "total_encounters", "perc")
 
 
 def run_ambient_utilization_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ambient share per primary specialty of the visit provider and calendar month."""
     tables = InputTables(spark, source_dir)
     specialty = roster.specialty_pivot(tables.provider_specialties, tables.specialties).select(
         F.col("prov_id").alias("_prov"), "specialty")
@@ -59,6 +64,7 @@ def run_ambient_utilization_by_specialty(spark: SparkSession, source_dir: str) -
 
 
 def run_ambient_first_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per provider with ambient use: first week of use, weeks with use and encounters in those weeks."""
     report = run_ambient_utilization_report(spark, source_dir)
     return report.groupBy("visit_prov_id").agg(
         F.min("week_start").alias("first_week"),
@@ -91,6 +97,7 @@ def count_if(condition):
 
 
 def run_ambient_multi_session_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per Sunday week, eligible encounters with one, two, or three or more distinct session lines."""
     tables = InputTables(spark, source_dir)
     lines = (tables.ambient_sessions.groupBy("pat_enc_csn_id")
              .agg(F.countDistinct("line").alias("sessions")))
@@ -103,6 +110,7 @@ def run_ambient_multi_session_stats(spark: SparkSession, source_dir: str) -> Dat
 
 
 def run_encounter_type_mix_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per Sunday week and visit type code, all encounters and those with an ambient session."""
     tables = InputTables(spark, source_dir)
     dated = (tables.encounters.filter(F.col("effective_date_dt").isNotNull())
              .select("pat_enc_csn_id", week_start_sunday(F.col("effective_date_dt")).alias("week_start"),

@@ -27,10 +27,12 @@ def facts_for(tables, as_of=REPORT_AS_OF, weeks: DataFrame | None = None) -> Dat
 
 
 def run_weekly_metric_facts(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Weekly closure-metric rows at department × user level since the start of last month, with lookups."""
     return facts_for(InputTables(spark, source_dir), as_of)
 
 
 def run_closure_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean closure seconds and days and the one- and three-day flags for every weekly metric row."""
     weeks = InputTables(spark, source_dir).metric_weeks
     return closure.closure_thresholds(weeks).select(
         "sum_facts_id", "week_dt", "avg_close_time_sec", "avg_close_time_day",
@@ -38,6 +40,7 @@ def run_closure_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_chart_closure_time_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The chart closure time report for the month before ``as_of``."""
     return closure.chart_closure_time(facts_for(InputTables(spark, source_dir), as_of))
 
 

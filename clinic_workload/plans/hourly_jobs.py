@@ -30,68 +30,84 @@ def kept_path(spark: SparkSession, name: str, source_dir: str, output_dir: str |
 
 
 def run_specialty_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Specialty names of lines 1 and 2 per provider."""
     return month(spark, source_dir).pivot
 
 
 def run_provider_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active internal providers with a first or second specialty line."""
     return month(spark, source_dir).roster
 
 
 def run_zero_padding(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The six zero-pad keys per roster provider for ``as_of``'s window."""
     return month(spark, source_dir, as_of).padding
 
 
 def run_hourly_calendar(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Every roster provider × window date × clock hour, with week and month keys."""
     return month(spark, source_dir, as_of).calendar
 
 
 def run_bookable_slots(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Open availability slots of roster providers starting in the reporting window."""
     return month(spark, source_dir, as_of).bookable
 
 
 def run_slot_containment(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Whether each bookable slot stays within its starting clock hour."""
     return month(spark, source_dir, as_of).bookable.select(
         "prov_id", "slot_begin_time", "slot_length", "slot_contained_in_hour")
 
 
 def run_unscheduled_weeks(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Roster provider-weeks of the window in which no slot of known length starts."""
     return month(spark, source_dir, as_of).unscheduled_weeks
 
 
 def run_low_volume_months(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Roster provider-months with fewer than 16 hours of bookable slots."""
     return month(spark, source_dir, as_of).low_volume_months
 
 
 def run_scheduled_minutes(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Scheduled minutes per provider, date and clock hour (hours compared without dates)."""
     return month(spark, source_dir, as_of).scheduled
 
 
 def run_scheduled_minutes_split_midnight(spark: SparkSession, source_dir: str,
                                          as_of=REPORT_AS_OF) -> DataFrame:
+    """Scheduled minutes following each slot's real interval across midnight."""
     return schedule.scheduled_minutes_split_midnight(month(spark, source_dir, as_of).bookable)
 
 
 def run_clinic_day_flags(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per provider-day with scheduled-minute rows, whether any hour has minutes."""
     return schedule.clinic_day_flags(month(spark, source_dir, as_of).scheduled)
 
 
 def run_clinic_flags(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Month, week, day and hour clinic flags for every calendar hour of the roster."""
     return month(spark, source_dir, as_of).clinic_flags
 
 
 def run_workspace_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each workspace subkind of the activity log with its class and row count."""
     return activity.workspace_classes(InputTables(spark, source_dir).activity_log)
 
 
 def run_active_minutes(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Active EHR minutes per roster provider, date, hour and workspace class."""
     return month(spark, source_dir, as_of).active
 
 
 def run_activity_minutes(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Active EHR minutes per roster provider, date, hour, activity and workspace class."""
     return month(spark, source_dir, as_of).detail
 
 
 def run_after_hours_minutes(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Active EHR minutes in hours without scheduled patient minutes."""
     return month(spark, source_dir, as_of).after_hours
 
 

@@ -86,6 +86,7 @@ class PilotYear:
 
 
 def run_pilot_before_after_ehr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean weekly ambulatory EHR minutes before and after the pilot start, per roster provider."""
     pilot = PilotYear(spark, source_dir)
     weekly = pilot.weekly_measure(ACTIVE_ID, "AMB")
     before = F.col("week_start") < F.lit(PILOT_FIRST_WEEK)
@@ -111,6 +112,7 @@ def users_after_hours_weekly(pilot: PilotYear) -> DataFrame:
 
 
 def run_pilot_users_after_hours_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean weekly after-hours minutes of pilot users and of other roster providers, for every week of the year."""
     return users_after_hours_weekly(PilotYear(spark, source_dir))
 
 

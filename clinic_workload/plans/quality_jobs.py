@@ -95,11 +95,13 @@ def per_user_activity(log: DataFrame) -> DataFrame:
 
 
 def run_orphan_activity_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity-log user ids with no employee record, with rows, seconds and time range."""
     t = InputTables(spark, source_dir)
     return per_user_activity(t.activity_log).join(t.employees.select("user_id"), "user_id", "left_anti")
 
 
 def run_duplicate_activity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity-log rows that occur more than once, with their number of copies."""
     log = InputTables(spark, source_dir).activity_log
     return (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
@@ -179,6 +181,7 @@ def run_overlapping_slots(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
 
 
 def run_midnight_lost_minutes(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per provider, bookable minutes that the clock-hour split drops because slots reach midnight."""
     work = Workload.for_month(InputTables(spark, source_dir), as_of)
     begin, length = F.col("slot_begin_time"), F.col("slot_length")
     reaches_midnight = F.hour(schedule.slot_end(begin, length)) < F.hour(begin)

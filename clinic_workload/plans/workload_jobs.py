@@ -7,13 +7,12 @@ measure per column and never adds measures together.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from clinic_workload.functions.dates import dates_between, sunday_weeks, week_key, week_start_sunday
+from clinic_workload.functions.dates import dates_between, week_key, week_start_sunday
 from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import activity, schedule
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID
@@ -55,10 +54,12 @@ def provider_month_workload(report: DataFrame) -> DataFrame:
 
 
 def run_provider_month_workload(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Month totals of scheduled, active, after-hours and ambulatory active minutes per roster provider."""
     return provider_month_workload(hourly_activity_report(month(spark, source_dir, as_of)))
 
 
 def run_provider_day_workload(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Scheduled, active and after-hours minutes and the clinic-day flag per provider-day of the month."""
     work = month(spark, source_dir, as_of)
     days = schedule.clinic_day_flags(work.scheduled).select(
         F.col("prov_id").alias(PROVIDER), F.col("scheduled_date").alias("activity_date"), "clinic_day")
@@ -76,6 +77,7 @@ def weekly(report: DataFrame) -> DataFrame:
 
 def run_ehr_minutes_per_scheduled_hour(spark: SparkSession, source_dir: str,
                                        as_of=REPORT_AS_OF) -> DataFrame:
+    """Ambulatory EHR minutes per scheduled patient hour, per provider and Sunday week of the month."""
     sums = weekly(hourly_activity_report(month(spark, source_dir, as_of))).groupBy(PROVIDER, "week_start").agg(
         (measure_sum(SCHEDULED_ID).cast("double") / 60).alias("scheduled_hours"),
         measure_sum(ACTIVE_ID, F.col("activity_type") == "AMB").cast("double").alias("amb_active_minutes"))
@@ -83,6 +85,7 @@ def run_ehr_minutes_per_scheduled_hour(spark: SparkSession, source_dir: str,
 
 
 def run_after_hours_share_weekly(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Share of active EHR minutes outside scheduled hours, per provider and Sunday week of the month."""
     sums = (weekly(hourly_activity_report(month(spark, source_dir, as_of)))
             .groupBy(PROVIDER, "week_start")
             .agg(F.max((F.col("activity_id") == ACTIVE_ID).cast("int")).alias("_has_active"),
@@ -159,10 +162,12 @@ def group_totals(frame: DataFrame, key: str) -> DataFrame:
 
 
 def run_specialty_month_workload(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Provider count and month totals per roster specialty."""
     return group_totals(workload_with_roster(spark, source_dir, as_of), "specialty")
 
 
 def run_provider_type_month_workload(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Provider count and month totals per grouped provider type."""
     return group_totals(workload_with_roster(spark, source_dir, as_of), "prov_type")
 
 
@@ -183,6 +188,7 @@ def run_workload_rollup(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF
 
 
 def run_hourly_activity_wide(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The three summary measures of the hourly report side by side per provider-hour and class."""
     report = measured(hourly_activity_report(month(spark, source_dir, as_of)))
     summary = report.filter(F.col("activity_id").isin(SCHEDULED_ID, ACTIVE_ID, AFTER_HOURS_ID))
 
@@ -212,6 +218,7 @@ def run_provider_peer_rank(spark: SparkSession, source_dir: str, as_of=REPORT_AS
 
 
 def run_workday_span(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """First and last active hour, active hours and minutes per provider-day of the month."""
     active = month(spark, source_dir, as_of).active
     return (active.groupBy(PROVIDER, "activity_date")
             .agg(F.min("activity_hour").alias("first_hour"),
@@ -283,6 +290,7 @@ def run_weekday_hour_profile(spark: SparkSession, source_dir: str, as_of=REPORT_
 
 def run_approx_daily_ehr_quantiles(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                                    accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of daily active minutes per roster specialty."""
     work = month(spark, source_dir, as_of)
     daily = (work.active.groupBy(PROVIDER, "activity_date")
              .agg(F.sum("active_minutes").cast("double").alias("minutes"))
@@ -293,15 +301,12 @@ def run_approx_daily_ehr_quantiles(spark: SparkSession, source_dir: str, as_of=R
 
 
 def run_approx_distinct_active_users(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct users with EHR activity per day (HyperLogLog++)."""
     log = InputTables(spark, source_dir).activity_log
     return (log.groupBy(F.to_date("activity_hour_dttm").alias("activity_date"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
 
-def sunday_weeks_of_year(year: int) -> list[dt.date]:
-    return sunday_weeks(dt.date(year, 1, 1), dt.date(year, 12, 31))
-
-
 def run_after_hours_by_activity(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Which EHR activities fill the hours without scheduled patient time.
 

@@ -75,6 +75,7 @@ def _maintain(spark: SparkSession, source_dir: str, name: str, keys: list[str],
 
 def run_stream_active_minutes(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                               output_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Active minutes per provider-hour and class for the year, kept current from the streamed log."""
     start, end = year_bounds(year)
     return _maintain(spark, source_dir, "active_minutes", KEYS, start, end, False, output_dir,
                      files_per_batch)
@@ -82,6 +83,7 @@ def run_stream_active_minutes(spark: SparkSession, source_dir: str, year: int =
 
 def run_stream_activity_minutes(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                                 output_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Active minutes per provider-hour, activity and class for the year, kept current from the streamed log."""
     start, end = year_bounds(year)
     return _maintain(spark, source_dir, "activity_minutes", DETAIL_KEYS, start, end, False, output_dir,
                      files_per_batch)

@@ -41,6 +41,7 @@ def tagged(encounters: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def run_stream_ambient_utilization(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                                    files_per_batch: int | None = None) -> DataFrame:
+    """The ambient utilization report kept current from streamed encounters and sessions."""
     tables = InputTables(spark, source_dir)
     enc_landing = landing_glob(source_dir, "encounters")
     ses_landing = landing_glob(source_dir, "ambient_sessions")

@@ -17,6 +17,7 @@ from clinic_workload.streaming.runner import landing_glob, read_stream, run_unti
 
 def run_stream_closure_time(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                             output_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Closure-time rows by summary and week, upserted as weekly metric rows stream in."""
     tables = InputTables(spark, source_dir)
     landing = landing_glob(source_dir, "metric_weeks")
     home = stream_home(spark, "closure_time", landing, output_dir)
