@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_workload.sources.schemas import SCHEMAS
+from clinic_workload.sources.tables import check_schema
 from clinic_workload.sources.sinks import kept_folder
 
 
@@ -38,7 +40,17 @@ def stream_home(spark: SparkSession, name: str, landing: str, output_dir: str |
 
 def read_stream(spark: SparkSession, table: str, landing: str, files_per_batch: int | None = None,
                 with_position: bool = False) -> DataFrame:
-    """Streaming read of an extract's deliveries with its declared schema."""
+    """Streaming read of an extract's deliveries with its declared schema.
+
+    Deliveries already landed are checked like batch inputs: a missing
+    column or a column of another type stops the job before it starts.
+    """
+    try:
+        landed = spark.read.parquet(landing).schema
+    except AnalysisException:
+        landed = None
+    if landed is not None:
+        check_schema(table, landed, SCHEMAS[table])
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -226,3 +226,14 @@ def test_activity_lookup_paths_agree(spark, sf):
     broadcast = activity.activity_seconds(*args)
     shuffled = activity.activity_seconds(*args, max_broadcast_accounts=0)
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+
+
+def test_schema_check_rejects_missing_and_retyped(spark, scratch):
+    from clinic_workload.sources.tables import SchemaMismatch, read_table
+    # Made-up extracts for this test: one lacks a column, one stores it as text.
+    spark.createDataFrame([(1,)], "specialty_c int").write.parquet(f"{scratch}/a/specialties.parquet")
+    spark.createDataFrame([("1", "x")], "specialty_c string, name string").write.parquet(
+        f"{scratch}/b/specialties.parquet")
+    for folder in ("a", "b"):
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, f"{scratch}/{folder}", "specialties")
