@@ -55,10 +55,16 @@ def window_timestamps(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.dat
     return lo, hi
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A zoneless timestamp literal; built from text, so no time zone of the
+    session or of the Python process can shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_window(ts: Column, start: dt.date, end: dt.date) -> Column:
     """``ts`` falls on a date between ``start`` and ``end`` inclusive."""
     lo, hi = window_timestamps(start, end)
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    return (ts >= wall_clock(lo)) & (ts < wall_clock(hi))
 
 
 def week_start_sunday(day: Column) -> Column:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinic_workload.functions.dates import in_window, reporting_window
+from clinic_workload.functions.dates import in_window, reporting_window, wall_clock
 from clinic_workload.functions.numeric import minutes_from_seconds
 from clinic_workload.functions.text import workspace_class
 from clinic_workload.operators import activity
@@ -172,7 +172,7 @@ def run_stream_late_activity_audit(spark: SparkSession, source_dir: str, late_ho
         before_file = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
         seeds = per_file.select("_file", F.max("_file_max").over(before_file).alias("_seed"))
         in_file = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-        seed = F.col("_seed") if earlier is None else F.greatest(F.col("_seed"), F.lit(earlier))
+        seed = F.col("_seed") if earlier is None else F.greatest(F.col("_seed"), wall_clock(earlier))
         newest_before = F.greatest(F.max(ts).over(in_file), seed)
         delay = F.timestamp_diff("HOUR", ts, newest_before)
         rows = (batch.join(F.broadcast(seeds), "_file")

@@ -237,3 +237,17 @@ def test_schema_check_rejects_missing_and_retyped(spark, scratch):
     for folder in ("a", "b"):
         with pytest.raises(SchemaMismatch):
             read_table(spark, f"{scratch}/{folder}", "specialties")
+
+
+def test_window_ignores_session_time_zone(spark):
+    from clinic_workload.functions.dates import in_window
+    rows = [(T(2024, 9, 30, 23, 0),), (T(2024, 10, 1, 0, 0),), (T(2024, 10, 31, 23, 0),), (T(2024, 11, 1, 0, 0),)]
+    frame = spark.createDataFrame(rows, "ts timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            kept = [r.ts for r in frame.filter(in_window(F.col("ts"), D(2024, 10, 1), D(2024, 10, 31))).collect()]
+            assert sorted(kept) == [T(2024, 10, 1, 0, 0), T(2024, 10, 31, 23, 0)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
