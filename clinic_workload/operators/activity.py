@@ -54,8 +54,9 @@ def linked_activity(activity_log: DataFrame, employees: DataFrame, roster: DataF
     activity and class (one row per audit row or per account aggregate).
 
     The window bound is a timestamp range pushed to the scan; pass ``None``
-    for both ends to take every row. The account lookup is counted first:
-    when it fits ``max_broadcast_accounts`` it is broadcast and the log is
+    for both ends to take every row. The account lookup is bounded first
+    (accounts linked to any provider are counted): when that fits
+    ``max_broadcast_accounts`` the lookup is broadcast and the log is
     never shuffled before aggregation. Otherwise the log is first summed per
     account, hour, activity and workspace with map-side partial sums, so a
     shared account holding a large share of the log is spread over its
@@ -65,7 +66,9 @@ def linked_activity(activity_log: DataFrame, employees: DataFrame, roster: DataF
     if start is not None:
         log = log.filter(in_window(F.col("activity_hour_dttm"), start, end))
     accounts = provider_accounts(employees, roster)
-    if fits_broadcast(accounts, max_broadcast_accounts):
+    # Accounts linked to any provider bound the roster's accounts from above
+    # and are counted with one scan of the employee extract.
+    if fits_broadcast(employees.filter(F.col("prov_id").isNotNull()), max_broadcast_accounts):
         joined = log.join(F.broadcast(accounts), "user_id", "inner")
     else:
         joined = (log.groupBy("user_id", "activity_hour_dttm", "activity_id", "workspace_subkind")
