@@ -100,14 +100,17 @@ class MergeLog:
     def merge(self, rows: DataFrame, delivery: int) -> None:
         replace_partitions(rows.withColumn(DELIVERY, F.lit(int(delivery))), self.path, [DELIVERY])
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: DataFrame | None = None,
+             on: Sequence[str] | None = None) -> DataFrame:
         """Newest row per key; ``before`` ignores deliveries numbered ``before``
-        or later, ``only`` keeps the keys present in that frame."""
+        or later; ``only`` keeps the keys present in that frame, matched on
+        ``on`` (the table's keys or a subset of them). The restriction is
+        applied before picking the newest rows, so only those keys are sorted."""
         stored = read_kept(self.spark, self.path)
         if before is not None:
             stored = stored.filter(F.col(DELIVERY) < before)
         if only is not None:
-            stored = with_keys_of(stored, only, self.keys)
+            stored = with_keys_of(stored, only, list(on or self.keys))
         newest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col(DELIVERY).desc())
         latest = (stored.withColumn("_rank", F.row_number().over(newest))
                   .filter(F.col("_rank") == 1).drop("_rank", DELIVERY))

@@ -21,7 +21,7 @@ from clinic_workload.operators import activity
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID
 from clinic_workload.plans.hourly import REPORT_COLUMNS, typed_report_rows, pad_rows
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
-from clinic_workload.sources.sinks import MergeLog, read_kept, replace_partitions, with_keys_of
+from clinic_workload.sources.sinks import MergeLog, read_kept, replace_partitions
 from clinic_workload.sources.tables import InputTables
 from clinic_workload.streaming.runner import landing_glob, read_stream, run_until_caught_up, stream_home
 
@@ -130,7 +130,7 @@ def run_stream_hourly_activity_report(spark: SparkSession, source_dir: str, as_o
         if batch.isEmpty():
             return
         detail.merge(batch, batch_id)
-        current = with_keys_of(detail.read(), batch, KEYS)
+        current = detail.read(only=batch, on=KEYS)
         per_activity = current.filter(F.col("activity_id").isNotNull()).select(
             *KEYS[:3], "activity_id", minutes_from_seconds(F.coalesce(F.col("seconds"), F.lit(0)))
             .alias("activity_minutes"), "activity_type")
