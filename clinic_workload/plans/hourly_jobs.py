@@ -119,6 +119,20 @@ def run_hourly_activity_report(spark: SparkSession, source_dir: str, as_of=REPOR
     return read_kept(spark, path)
 
 
+def run_hourly_activity_report_corrected(spark: SparkSession, source_dir: str,
+                                         as_of=REPORT_AS_OF) -> DataFrame:
+    """The hourly report on the midnight-corrected split of scheduled minutes.
+
+    Slots that reach or cross midnight count their real minutes, on the
+    dates and hours they cover (possibly the day after the window); only
+    hours with positive scheduled minutes get a -999 row, and after-hours
+    time is measured against those hours. Compare with the standard report
+    to see what the clock-hour split loses.
+    """
+    work = Workload.for_month(InputTables(spark, source_dir), as_of, split_midnight=True)
+    return hourly_activity_report(work)
+
+
 def run_hourly_activity_month_replace(spark: SparkSession, source_dir: str,
                                       runs=(REPORT_AS_OF, dt.date(2024, 12, 15), REPORT_AS_OF),
                                       output_dir: str | None = None) -> DataFrame:

@@ -24,17 +24,22 @@ REPORT_YEAR = 2024
 
 
 class Workload:
-    """Schedule and activity measures of roster providers over ``start..end``."""
+    """Schedule and activity measures of roster providers over ``start..end``.
 
-    def __init__(self, tables, start: dt.date, end: dt.date):
+    With ``split_midnight`` the scheduled minutes (and so the after-hours
+    measure) follow each slot's real interval across midnight.
+    """
+
+    def __init__(self, tables, start: dt.date, end: dt.date, split_midnight: bool = False):
         self.tables = tables
         self.start = start
         self.end = end
+        self.split_midnight = split_midnight
 
     @classmethod
-    def for_month(cls, tables, as_of=REPORT_AS_OF) -> Workload:
+    def for_month(cls, tables, as_of=REPORT_AS_OF, split_midnight: bool = False) -> Workload:
         start, end = reporting_window(as_of)
-        return cls(tables, start, end)
+        return cls(tables, start, end, split_midnight)
 
     @classmethod
     def for_year(cls, tables, year: int = REPORT_YEAR) -> Workload:
@@ -54,6 +59,11 @@ class Workload:
 
     @cached_property
     def scheduled(self) -> DataFrame:
+        """Scheduled minutes per provider, date and hour: the clock-hour split
+        of each slot's start date, or with ``split_midnight`` the split that
+        follows each slot's real interval across midnight."""
+        if self.split_midnight:
+            return schedule.scheduled_minutes_split_midnight(self.bookable)
         return schedule.scheduled_minutes(self.bookable)
 
     @cached_property
