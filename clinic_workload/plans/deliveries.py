@@ -26,8 +26,8 @@ def with_position(frame: DataFrame) -> DataFrame:
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
                .select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
-    # One row per input file: bounded by the file listing, so it is broadcast.
-    return (located.join(F.broadcast(offsets), "_file")
+    # One row per input file; Spark broadcasts it when its measured size allows.
+    return (located.join(offsets, "_file")
             .withColumn("_position", F.col("_offset") + F.col("_row"))
             .drop("_file", "_row", "_offset"))
 

@@ -175,7 +175,7 @@ def run_stream_late_activity_audit(spark: SparkSession, source_dir: str, late_ho
         seed = F.col("_seed") if earlier is None else F.greatest(F.col("_seed"), wall_clock(earlier))
         newest_before = F.greatest(F.max(ts).over(in_file), seed)
         delay = F.timestamp_diff("HOUR", ts, newest_before)
-        rows = (batch.join(F.broadcast(seeds), "_file")
+        rows = (batch.join(seeds, "_file")
                 .withColumn("_newest", newest_before)
                 .withColumn("_late", F.col("_newest").isNotNull()
                             & (F.col("_newest") > ts + F.expr(f"INTERVAL {int(late_hours)} HOURS")))
