@@ -2,43 +2,87 @@
 
 Encounters and ambient sessions arrive as two streams, in any relative
 order: a session may land long before or after its encounter. Both streams
-are tagged and unioned into one, every micro-batch's rows are appended to
-kept "seen" tables (one partition per batch), and the provider-weeks the
-batch touches are recomputed over everything seen so far and merged by key.
-A session that arrived early is picked up when its encounter's week is
-recomputed.
+are tagged and unioned, then grouped by encounter id into Spark's state
+store (``applyInPandasWithState``): each encounter keeps whether it has been
+seen, its provider, Sunday week and eligibility, and whether a session has
+been seen. Each arrival turns into at most one count change for one
+provider-week (+1 encounter, +1 encounter with a session), so a batch costs
+work in proportion to its own rows, never to the history.
+
+Each micro-batch then adds its changes to the kept counts of the
+provider-weeks it touches. Counts are stored as absolute values per batch
+(the counts before the batch plus the batch's changes), so replaying a batch
+after a stop rewrites the same values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clinic_workload.plans.adoption_jobs import (
-    REPORT_COLUMNS,
-    recompute_provider_weeks,
-    touched_provider_weeks,
-)
-from clinic_workload.sources.schemas import SCHEMAS
-from clinic_workload.sources.sinks import DELIVERY, MergeLog, read_kept, replace_partitions
+from clinic_workload.functions.dates import week_start_sunday
+from clinic_workload.functions.numeric import ratio
+from clinic_workload.operators import adoption
+from clinic_workload.plans.adoption_jobs import REPORT_COLUMNS
+from clinic_workload.sources.sinks import MergeLog
 from clinic_workload.sources.tables import InputTables
 from clinic_workload.streaming.runner import landing_glob, read_stream, run_until_caught_up, stream_home
 
-ENCOUNTER_COLUMNS = [f.name for f in SCHEMAS["encounters"].fields]
-SESSION_COLUMNS = [f.name for f in SCHEMAS["ambient_sessions"].fields]
+KEYS = ["visit_prov_id", "week_start"]
+CHANGE_SCHEMA = "visit_prov_id string, week_start date, encounters long, amb_encounters long"
+STATE_SCHEMA = ("known boolean, visit_prov_id string, week_start date, eligible boolean, "
+                "has_session boolean")
 
 
-def tagged(encounters: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One stream of both extracts: ``kind`` plus each extract's columns."""
-    enc = encounters.select(F.lit("encounter").alias("kind"),
-                            F.struct(*ENCOUNTER_COLUMNS).alias("encounter"),
-                            F.lit(None).cast(SCHEMAS["ambient_sessions"]).alias("session"))
-    ses = sessions.select(F.lit("session").alias("kind"),
-                          F.lit(None).cast(SCHEMAS["encounters"]).alias("encounter"),
-                          F.struct(*SESSION_COLUMNS).alias("session"))
+def arrivals(encounters: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One stream of arrivals: encounters with their week and eligibility
+    (computed by Spark), sessions as bare encounter ids."""
+    eligible = (F.coalesce(F.col("effective_date_dt") >= F.lit(adoption.PILOT_START), F.lit(False))
+                & F.coalesce(F.rtrim(F.col("enc_type_c")).isin(list(adoption.PILOT_VISIT_TYPES)), F.lit(False)))
+    enc = encounters.select("pat_enc_csn_id", F.lit(True).alias("is_encounter"), "visit_prov_id",
+                            week_start_sunday(F.col("effective_date_dt")).alias("week_start"),
+                            eligible.alias("eligible"))
+    ses = sessions.select("pat_enc_csn_id", F.lit(False).alias("is_encounter"),
+                          F.lit(None).cast("string").alias("visit_prov_id"),
+                          F.lit(None).cast("date").alias("week_start"), F.lit(None).cast("boolean").alias("eligible"))
     return enc.unionByName(ses)
 
 
+def encounter_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count changes caused by one encounter id's new arrivals.
+
+    The encounter counts once when it first arrives and is eligible; it
+    counts as used once, when both it and a first session have arrived.
+    """
+    if state.exists:
+        known, prov, week, eligible, has_session = state.get
+    else:
+        known, prov, week, eligible, has_session = False, None, None, False, False
+    encounters = amb = 0
+    for batch in batches:
+        sessions_now = bool((~batch["is_encounter"]).any())
+        encounter_rows = batch[batch["is_encounter"]]
+        if not known and len(encounter_rows):
+            first = encounter_rows.iloc[0]
+            known, prov, week, eligible = True, first["visit_prov_id"], first["week_start"], bool(first["eligible"])
+            if eligible:
+                encounters += 1
+                amb += int(has_session or sessions_now)
+        elif known and eligible and sessions_now and not has_session:
+            amb += 1
+        has_session = has_session or sessions_now
+    state.update((known, prov, week, eligible, has_session))
+    if encounters or amb:
+        yield pd.DataFrame({"visit_prov_id": [prov], "week_start": [week],
+                            "encounters": [encounters], "amb_encounters": [amb]})
+
+
 def run_stream_ambient_utilization(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                                    files_per_batch: int | None = None) -> DataFrame:
     """The ambient utilization report kept current from streamed encounters and sessions."""
@@ -46,21 +90,43 @@ def run_stream_ambient_utilization(spark: SparkSession, source_dir: str, output_
     enc_landing = landing_glob(source_dir, "encounters")
     ses_landing = landing_glob(source_dir, "ambient_sessions")
     home = stream_home(spark, "ambient_utilization", enc_landing + "|" + ses_landing, output_dir)
-    seen_path = f"{home}/seen"
-    kept = MergeLog(spark, f"{home}/table", ["visit_prov_id", "week_start"], deleted="_deleted")
+    kept = MergeLog(spark, f"{home}/counts", KEYS)
+
+    def counts_before(changes: DataFrame, batch_id: int) -> DataFrame | None:
+        try:
+            return kept.read(before=batch_id, only=changes)
+        except AnalysisException:
+            return None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn(DELIVERY, F.lit(batch_id)), seen_path, [DELIVERY])
-        seen = read_kept(spark, seen_path).filter(F.col(DELIVERY) <= batch_id)
-        new = seen.filter(F.col(DELIVERY) == batch_id)
-
-        def part(rows: DataFrame, kind: str) -> DataFrame:
-            return rows.filter(F.col("kind") == kind).select(f"{kind}.*")
-        seen_enc, seen_ses = part(seen, "encounter"), part(seen, "session")
-        touched = touched_provider_weeks(seen_enc, part(new, "encounter"), part(new, "session"))
-        kept.merge(recompute_provider_weeks(seen_enc, seen_ses, tables.providers, touched), batch_id)
-
-    stream = tagged(read_stream(spark, "encounters", enc_landing, files_per_batch),
-                    read_stream(spark, "ambient_sessions", ses_landing, files_per_batch))
-    run_until_caught_up(stream, handle, f"{home}/checkpoint")
-    return kept.read().select(*REPORT_COLUMNS)
+        changes = (batch.groupBy(*KEYS)
+                   .agg(F.sum("encounters").alias("_enc"), F.sum("amb_encounters").alias("_amb")))
+        if changes.isEmpty():
+            return
+        before = counts_before(changes, batch_id)
+        if before is None:
+            updated = changes.select(*KEYS, F.col("_enc").alias("total_encounters"),
+                                     F.col("_amb").alias("total_amb_encounters"))
+        else:
+            same_key = reduce(lambda a, b: a & b, [changes[k].eqNullSafe(before[k]) for k in KEYS])
+            updated = changes.join(before, same_key, "left").select(
+                *[changes[k] for k in KEYS],
+                (F.coalesce(before["total_encounters"], F.lit(0)) + F.col("_enc")).alias("total_encounters"),
+                (F.coalesce(before["total_amb_encounters"], F.lit(0)) + F.col("_amb"))
+                .alias("total_amb_encounters"))
+        kept.merge(updated, batch_id)
+
+    events = arrivals(read_stream(spark, "encounters", enc_landing, files_per_batch),
+                      read_stream(spark, "ambient_sessions", ses_landing, files_per_batch))
+    changes = (events.groupBy("pat_enc_csn_id")
+               .applyInPandasWithState(encounter_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
+                                       GroupStateTimeout.NoTimeout))
+    run_until_caught_up(changes, handle, f"{home}/checkpoint")
+    names = tables.providers.select(F.col("prov_id").alias("_prov"), "prov_name")
+    counts = kept.read().filter(F.col("total_amb_encounters") > 0)
+    return (counts.join(names, F.col("visit_prov_id") == F.col("_prov"), "left")
+            .select("visit_prov_id", "prov_name", "week_start",
+                    F.col("total_amb_encounters").cast("bigint").alias("total_amb_encounters"),
+                    F.col("total_encounters").cast("bigint").alias("total_encounters"),
+                    ratio(F.col("total_amb_encounters"), F.col("total_encounters")).alias("perc"))
+            .select(*REPORT_COLUMNS))
