@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinic_workload.functions.dates import month_start, reporting_window
 from clinic_workload.operators import closure
 from clinic_workload.plans.deliveries import in_deliveries
-from clinic_workload.plans.workload import REPORT_AS_OF
+from clinic_workload.plans.workload import REPORT_AS_OF, Workload
 from clinic_workload.sources.sinks import MergeLog, kept_folder
 from clinic_workload.sources.tables import InputTables
 
@@ -146,3 +146,22 @@ def run_closure_time_weekly_upsert(spark: SparkSession, source_dir: str, deliver
     for number, batch in in_deliveries(tables.metric_weeks, deliveries):
         kept.merge(closure_rows(tables, batch, as_of), number)
     return kept.read()
+
+
+def run_closure_time_by_specialty(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Weekly closure days pooled by the roster specialty of each user's provider.
+
+    Closure rows of the metric at department × user level (all weeks,
+    repeats once) reach a specialty through the user's employee record and
+    the provider roster for ``as_of``; users without a roster provider form
+    the NULL specialty group. Per (specialty, week): users, samples and
+    pooled mean days.
+    """
+    tables = InputTables(spark, source_dir)
+    roster = Workload.for_month(tables, as_of).roster.select(F.col("prov_id").alias("_prov"), "specialty")
+    accounts = tables.employees.select(F.col("user_id").alias("_user"), "prov_id")
+    weeks = (deduplicated_closure_weeks(tables)
+             .join(accounts, F.col("user_id") == F.col("_user"), "left")
+             .join(roster, F.col("prov_id") == F.col("_prov"), "left"))
+    pooled = closure.pooled_closure(weeks, ["specialty", "week_dt"], F.countDistinct("user_id").alias("users"))
+    return pooled.select("specialty", "week_dt", "users", "samples", "mean_close_days")

@@ -8,6 +8,7 @@ date (weeks after 2024-10-01); the tests run both and compare.
 from __future__ import annotations
 
 from clinic_workload.functions.dates import reporting_window
+from clinic_workload.plans.hourly_sql import ROSTER_CTES
 from clinic_workload.plans.workload import REPORT_AS_OF
 
 AFTER = reporting_window(REPORT_AS_OF)[0].isoformat()
@@ -69,3 +70,9 @@ weeks AS (
 CLOSURE_TIME_MONTHLY_TREND = f"""WITH {DEDUPLICATED_WEEKS}
 SELECT user_id, CAST(date_trunc('month', week_dt) AS DATE) AS month, CAST(count(*) AS BIGINT) AS weeks, {POOLED}
 FROM weeks GROUP BY 1, 2"""
+
+CLOSURE_TIME_BY_SPECIALTY = f"""WITH {ROSTER_CTES}, {DEDUPLICATED_WEEKS.strip()}
+SELECT r.specialty, w.week_dt, CAST(count(DISTINCT w.user_id) AS BIGINT) AS users, {POOLED}
+FROM weeks w LEFT JOIN employees e ON e.user_id = w.user_id
+LEFT JOIN roster r ON r.prov_id = e.prov_id
+GROUP BY r.specialty, w.week_dt"""

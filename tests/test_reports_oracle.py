@@ -16,6 +16,8 @@ CASES = [
      closure_sql.DEPARTMENT_CLOSURE_WEEKLY),
     ("closure_time_monthly_trend", closure_jobs.run_closure_time_monthly_trend,
      closure_sql.CLOSURE_TIME_MONTHLY_TREND),
+    ("closure_time_by_specialty", closure_jobs.run_closure_time_by_specialty,
+     closure_sql.CLOSURE_TIME_BY_SPECIALTY),
     ("eligible_encounters", adoption_jobs.run_eligible_encounters, adoption_sql.ELIGIBLE_ENCOUNTERS),
     ("week_keys", adoption_jobs.run_week_keys, adoption_sql.WEEK_KEYS),
     ("ambient_utilization_by_department", adoption_jobs.run_ambient_utilization_by_department,
