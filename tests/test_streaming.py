@@ -109,7 +109,9 @@ def test_late_activity_audit_matches_sequential_pass(spark, sf, scratch):
     assert got == brute_force_late_audit(sf)
 
 
-def test_ambient_stream_sessions_before_encounters(spark, sf, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ambient_stream_sessions_before_encounters(spark, data_root, folder, scratch):
+    sf = f"{data_root}/{folder}"
     landing = f"{scratch}/landing"
     land(sf, landing, {"ambient_sessions": 2, "encounters": 3}, first={"encounters": 1})
     out = f"{scratch}/amb"
@@ -119,7 +121,9 @@ def test_ambient_stream_sessions_before_encounters(spark, sf, scratch):
     same_rows(result, run_ambient_utilization_report(spark, sf))
 
 
-def test_closure_stream(spark, sf, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_closure_stream(spark, data_root, folder, scratch):
+    sf = f"{data_root}/{folder}"
     landing = f"{scratch}/landing"
     land(sf, landing, {"metric_weeks": 3})
     result = closure.run_stream_closure_time(spark, landing, output_dir=f"{scratch}/c", files_per_batch=1)
