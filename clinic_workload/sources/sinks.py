@@ -28,13 +28,18 @@ DELIVERY = "_delivery"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors share, taken from ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder all executors share for kept tables and stream progress.
+
+    Taken from the session: ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder) when set, otherwise the SQL warehouse folder, which a
+    cluster also keeps on shared storage.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = spark.conf.get("spark.sql.warehouse.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every "
-                           "executor can reach before writing kept tables")
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach "
+                           "before writing kept tables")
     return folder.rstrip("/")
 
 
