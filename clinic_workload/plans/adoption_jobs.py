@@ -200,3 +200,27 @@ def run_ambient_utilization_incremental(spark: SparkSession, source_dir: str, de
         touched = touched_provider_weeks(seen_enc, new_enc, new_ses)
         kept.merge(recompute_provider_weeks(seen_enc, seen_ses, tables.providers, touched), number)
     return kept.read()
+
+
+def run_ambient_session_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ambient sessions by outcome per visit provider and Sunday week.
+
+    Sessions of eligible encounters (repeated rows of one session id count
+    once) are counted as completed, cancelled, failed (error) or unknown
+    status, next to the share completed; failed documentation attempts show
+    up beside the adoption figures.
+    """
+    tables = InputTables(spark, source_dir)
+    sessions = (tables.ambient_sessions.select("pat_enc_csn_id", "session_id", "session_status")
+                .dropDuplicates(["session_id"]))
+    eligible = adoption.eligible_encounters(tables.encounters).select("pat_enc_csn_id", "visit_prov_id",
+                                                                      "week_start")
+    status = F.upper(F.rtrim(F.col("session_status")))
+    counted = sessions.join(eligible, "pat_enc_csn_id", "inner")
+    return (counted.groupBy("visit_prov_id", "week_start")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 count_if(status == "COMPLETED").alias("completed"),
+                 count_if(status == "CANCELLED").alias("cancelled"),
+                 count_if(status == "ERROR").alias("failed"),
+                 count_if(F.col("session_status").isNull()).alias("unknown_status"))
+            .withColumn("completed_share", ratio(F.col("completed"), F.col("sessions"))))

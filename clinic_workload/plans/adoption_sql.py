@@ -104,3 +104,15 @@ SELECT p.user_id, p.week_dt, emp.prov_id, p.mean_close_days, w.week_total AS tot
        CAST(w.week_amb AS DOUBLE) / CAST(w.week_total AS DOUBLE) AS perc
 FROM pooled p LEFT JOIN employees emp ON emp.user_id = p.user_id
 LEFT JOIN weekly w ON w.visit_prov_id = emp.prov_id AND w.week_start = p.week_dt"""
+
+AMBIENT_SESSION_STATUS_MIX = f"""WITH {ELIGIBLE},
+sessions AS (SELECT DISTINCT ON (session_id) pat_enc_csn_id, session_id, session_status FROM ambient_sessions)
+SELECT e.visit_prov_id, e.week_start, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE upper(rtrim(s.session_status)) = 'COMPLETED') AS BIGINT) AS completed,
+       CAST(count(*) FILTER (WHERE upper(rtrim(s.session_status)) = 'CANCELLED') AS BIGINT) AS cancelled,
+       CAST(count(*) FILTER (WHERE upper(rtrim(s.session_status)) = 'ERROR') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE s.session_status IS NULL) AS BIGINT) AS unknown_status,
+       CAST(count(*) FILTER (WHERE upper(rtrim(s.session_status)) = 'COMPLETED') AS DOUBLE) / count(*)
+         AS completed_share
+FROM sessions s JOIN eligible e ON e.pat_enc_csn_id = s.pat_enc_csn_id
+GROUP BY 1, 2"""

@@ -32,6 +32,8 @@ CASES = [
     ("encounter_type_mix_weekly", adoption_jobs.run_encounter_type_mix_weekly,
      adoption_sql.ENCOUNTER_TYPE_MIX_WEEKLY),
     ("closure_vs_ambient_use", adoption_jobs.run_closure_vs_ambient_use, adoption_sql.CLOSURE_VS_AMBIENT_USE),
+    ("ambient_session_status_mix", adoption_jobs.run_ambient_session_status_mix,
+     adoption_sql.AMBIENT_SESSION_STATUS_MIX),
     ("provider_month_workload", workload_jobs.run_provider_month_workload,
      workload_sql.PROVIDER_MONTH_WORKLOAD),
     ("provider_day_workload", workload_jobs.run_provider_day_workload, workload_sql.PROVIDER_DAY_WORKLOAD),
