@@ -55,11 +55,13 @@ def open_slot(flags=HOLD_FLAGS) -> Column:
     return test
 
 
-def bookable_slots(slots: DataFrame, roster: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def bookable_slots(slots: DataFrame, roster: DataFrame, start: dt.date, end: dt.date,
+                   extra_columns=()) -> DataFrame:
     """Open availability slots of roster providers starting in ``start..end``.
 
     The date bound is a plain timestamp range so it reaches the Parquet scan;
     the roster is applied as a semi join, which keeps repeated slot rows.
+    ``extra_columns`` of the slots are carried along at the end.
     """
     begin = F.col("slot_begin_time")
     candidates = slots.filter(in_window(begin, start, end) & open_slot())
@@ -69,7 +71,19 @@ def bookable_slots(slots: DataFrame, roster: DataFrame, start: dt.date, end: dt.
                     F.hour(begin).alias("template_hour"),
                     week_key(F.to_date(begin)).alias("template_week"),
                     "slot_begin_time", "slot_length",
-                    slot_containment(begin, F.col("slot_length")).alias("slot_contained_in_hour")))
+                    slot_containment(begin, F.col("slot_length")).alias("slot_contained_in_hour"),
+                    *extra_columns))
+
+
+def split_total(begin: Column, length: Column) -> Column:
+    """A slot's minutes summed over its clock-hour split (see :func:`hour_split`):
+    0 without an hour range, the length within one clock hour, otherwise the
+    rest of the first hour, whole hours between and minutes into the last."""
+    end = slot_end(begin, length)
+    h0, h1 = F.hour(begin), F.hour(end)
+    return (F.when(length.isNull() | (h1 < h0), F.lit(0))
+            .when(h1 == h0, length)
+            .otherwise((60 - F.minute(begin)) + 60 * (h1 - h0 - 1) + F.minute(end)))
 
 
 def hour_split(bookable: DataFrame) -> DataFrame:

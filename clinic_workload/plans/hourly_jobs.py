@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_workload.functions.dates import reporting_window
+from clinic_workload.functions.dates import reporting_window, week_start_sunday
 from clinic_workload.operators import activity, schedule
 from clinic_workload.plans.hourly import REPORT_COLUMNS, hourly_activity_by_month, hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
@@ -159,3 +159,20 @@ def run_hourly_activity_year_backfill(spark: SparkSession, source_dir: str, year
     report = hourly_activity_by_month(Workload.for_year(InputTables(spark, source_dir), year))
     replace_partitions(report, path, ["window_start"])
     return read_kept(spark, path).select("window_start", *REPORT_COLUMNS)
+
+
+def run_scheduled_minutes_by_department(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Scheduled patient minutes per slot department and Sunday week of the month.
+
+    Bookable slots of roster providers, split over clock hours as in the
+    hourly report, summed per department of the slot (NULL is one group)
+    with the number of slots and of providers: clinic capacity by location.
+    """
+    work = month(spark, source_dir, as_of)
+    slots = schedule.bookable_slots(work.tables.slots, work.roster, work.start, work.end,
+                                    extra_columns=("department_id",))
+    minutes = schedule.split_total(F.col("slot_begin_time"), F.col("slot_length"))
+    return (slots.groupBy("department_id", week_start_sunday(F.col("template_date")).alias("week_start"))
+            .agg(F.sum(minutes).cast("bigint").alias("scheduled_minutes"),
+                 F.count(F.lit(1)).alias("slots"),
+                 F.countDistinct("prov_id").alias("providers")))
