@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinic_workload.llm.tables import stored
+from clinic_workload.llm.url_filter import Filter, member_of
 from clinic_workload.llm.words import blocks, mix, words_of
 
 SHINGLE_WORDS = 5
@@ -41,6 +42,8 @@ MAX_LEVELS = 8
 LOOSE = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SIGNATURE)
 #: Shingles compared in one task; larger clusters are compared block by block.
 TASK_SHINGLES = 3_000_000
+#: Documents that the filter before the comparison is sized for; beyond it passes more than it needs to.
+FILTER_KEYS = 1 << 22
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -318,7 +321,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
                         lambda other: F.xxhash64("component", F.least("part", other), F.greatest("part", other)))
     placed = placed.select("id", F.explode(pairs).alias("group"))
-    links = _exact_links(documents.withColumnRenamed("doc_id", "id").join(placed, "id"))
+    # Most texts have no possible copy: a filter of bounded size keeps them out of the shuffle.
+    wanted = Filter(clusters, "id", 0, min(clusters.count(), FILTER_KEYS), 0.02)
+    texts = documents.withColumnRenamed("doc_id", "id").filter(member_of(wanted, "id"))
+    links = _exact_links(texts.hint("merge").join(placed, "id"))
     groups = stored(components(links) if wide else links.toDF("id", "component"), "near-copies")
     sets = (distinct.join(groups, "id", "left")
             .select("low", "high", F.coalesce("component", "id").alias("component_id")))

@@ -64,16 +64,18 @@ def cascade(keys: DataFrame, key: str = "key", listed: str = "listed") -> list[F
         level = len(filters)
         rate = min(0.5, max(1e-6, n / max(others, 1) * math.sqrt(0.5))) if not level else 0.5
         filters.append(Filter(inside, key, level, n, rate))
-        passed = stored(outside.filter(_member_of(filters[-1], level)(*_hashes(key, level))), "filter-level")
+        passed = stored(outside.filter(member_of(filters[-1], key, level)), "filter-level")
         inside, outside, n = passed, inside, passed.count()
     return filters
 
 
-def _member_of(level_filter: Filter, level: int):
+def member_of(level_filter: Filter, key: str, level: int = 0) -> Column:
+    """Whether a filter holds a key."""
     @F.pandas_udf("boolean")
     def member(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series(level_filter.holds(first.to_numpy(), second.to_numpy()))
-    return member
+
+    return member(*_hashes(key, level))
 
 
 def listed_in(filters: Sequence[Filter], key: str) -> Column:
