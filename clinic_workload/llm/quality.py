@@ -90,18 +90,19 @@ class QualityModel:
         """Isotonic regression by pooling neighbours out of order; ``raw`` ascends."""
         pools: list[list[float]] = []
         for x, g, n in zip(raw, good, total):
-            pools.append([x, g, n])
-            while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
-                _, g, n = pools.pop()
-                pools[-1][1] += g
-                pools[-1][2] += n
+            pools.append([x, x, g, n])
+            while len(pools) > 1 and pools[-2][2] * pools[-1][3] >= pools[-1][2] * pools[-2][3]:
+                _, last, g, n = pools.pop()
+                pools[-1][1] = last
+                pools[-1][2] += g
+                pools[-1][3] += n
         if pools:
-            self.raw = np.array([p[0] for p in pools])
-            self.level = np.array([p[1] / p[2] for p in pools])
+            self.raw = np.array([x for p in pools for x in p[:2]])
+            self.level = np.repeat([p[2] / p[3] for p in pools], 2)
 
     def score(self, stats: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.raw, self.features(stats) @ self.weights, side="right") - 1
-        return self.level[np.maximum(at, 0)]
+        """Calibrated scores; between two pools they rise evenly."""
+        return np.interp(self.features(stats) @ self.weights, self.raw, self.level)
 
 
 def _rows(batch: pd.DataFrame) -> np.ndarray:
