@@ -36,44 +36,21 @@ def provider_accounts(employees: DataFrame, roster: DataFrame) -> DataFrame:
             .join(roster.select("prov_id"), "prov_id", "left_semi"))
 
 
-# Largest account lookup (user id → provider id) that is broadcast; about
-# 100 bytes a row, so the default stays well under executor memory.
-MAX_BROADCAST_ACCOUNTS = 2_000_000
-
-
-def fits_broadcast(frame: DataFrame, max_rows: int) -> bool:
-    """Counts ``frame`` (a small job) and says whether it may be broadcast."""
-    return frame.limit(max_rows + 1).count() <= max_rows
-
-
 def linked_activity(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,
                     start: dt.date | None, end: dt.date | None,
-                    prefixes=AMBULATORY_PREFIXES,
-                    max_broadcast_accounts: int = MAX_BROADCAST_ACCOUNTS) -> DataFrame:
+                    prefixes=AMBULATORY_PREFIXES) -> DataFrame:
     """Active seconds of roster providers, keyed by provider, date, hour,
-    activity and class (one row per audit row or per account aggregate).
+    activity and class (one row per audit row).
 
     The window bound is a timestamp range pushed to the scan; pass ``None``
-    for both ends to take every row. The account lookup is bounded first
-    (accounts linked to any provider are counted): when that fits
-    ``max_broadcast_accounts`` the lookup is broadcast and the log is
-    never shuffled before aggregation. Otherwise the log is first summed per
-    account, hour, activity and workspace with map-side partial sums, so a
-    shared account holding a large share of the log is spread over its
-    hours and collapsed before the shuffle join on user id.
+    for both ends to take every row. Spark chooses how to join the account
+    lookup from its measured size, and splits an account that holds a large
+    share of the log.
     """
     log = activity_log
     if start is not None:
         log = log.filter(in_window(F.col("activity_hour_dttm"), start, end))
-    accounts = provider_accounts(employees, roster)
-    # Accounts linked to any provider bound the roster's accounts from above
-    # and are counted with one scan of the employee extract.
-    if fits_broadcast(employees.filter(F.col("prov_id").isNotNull()), max_broadcast_accounts):
-        joined = log.join(F.broadcast(accounts), "user_id", "inner")
-    else:
-        joined = (log.groupBy("user_id", "activity_hour_dttm", "activity_id", "workspace_subkind")
-                  .agg(F.sum("number_of_seconds_active").alias("number_of_seconds_active"))
-                  .join(accounts, "user_id", "inner"))
+    joined = log.join(provider_accounts(employees, roster), "user_id", "inner")
     ts = F.col("activity_hour_dttm")
     return joined.select(F.col("prov_id").alias("activity_prov_id"),
                          F.to_date(ts).alias("activity_date"),
@@ -85,13 +62,12 @@ def linked_activity(activity_log: DataFrame, employees: DataFrame, roster: DataF
 
 def activity_seconds(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,
                      start: dt.date | None, end: dt.date | None,
-                     prefixes=AMBULATORY_PREFIXES,
-                     max_broadcast_accounts: int = MAX_BROADCAST_ACCOUNTS) -> DataFrame:
+                     prefixes=AMBULATORY_PREFIXES) -> DataFrame:
     """Integer active seconds per roster provider, date, hour, activity and class.
 
     ``seconds`` is the plain sum (NULL when every value is NULL).
     """
-    return (linked_activity(activity_log, employees, roster, start, end, prefixes, max_broadcast_accounts)
+    return (linked_activity(activity_log, employees, roster, start, end, prefixes)
             .groupBy(*GROUP, "activity_id", "activity_type")
             .agg(F.sum("number_of_seconds_active").alias("seconds")))
 

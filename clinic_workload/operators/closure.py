@@ -47,10 +47,10 @@ def weekly_metric_facts(metric_summaries: DataFrame, metric_weeks: DataFrame,
     weeks = metric_weeks.filter(F.col("week_dt") > F.lit(after))
     users = employees.select(F.col("user_id"), F.col("name").alias("user_name"))
     return (weeks.join(summaries, "sum_facts_id", "inner")
-            .join(F.broadcast(metric_definitions.select("definition_id")),
+            .join(metric_definitions.select("definition_id"),
                   F.col("_definition") == F.col("definition_id"), "left")
             .join(users, F.col("_user") == F.col("user_id"), "left")
-            .join(F.broadcast(departments.select("department_id", "department_name")),
+            .join(departments.select("department_id", "department_name"),
                   F.col("_department") == F.col("department_id"), "left")
             .select("sum_facts_id", "week_dt", "definition_id", "department_id", "department_name",
                     "user_id", "user_name", "sum_week", "sample_size_week"))

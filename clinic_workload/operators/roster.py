@@ -37,7 +37,7 @@ def specialty_pivot(provider_specialties: DataFrame, specialties: DataFrame) ->
     """
     named = (provider_specialties
              .filter(F.col("line").isin(1, 2))
-             .join(F.broadcast(specialties), "specialty_c", "left")
+             .join(specialties, "specialty_c", "left")
              .select("prov_id", "line", "name"))
     pivoted = named.groupBy("prov_id").pivot("line", [1, 2]).agg(F.max("name"))
     return pivoted.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import month_start, reporting_window
@@ -79,7 +79,7 @@ def run_approx_closure_quantiles(spark: SparkSession, source_dir: str,
     tables = InputTables(spark, source_dir)
     summaries = closure.closure_summaries(tables.metric_summaries).select(
         "sum_facts_id", F.col("tier1_target_trans").try_cast("bigint").alias("_department"))
-    known = F.broadcast(tables.departments.select(F.col("department_id").alias("_known")))
+    known = tables.departments.select(F.col("department_id").alias("_known"))
     values = (closure.closure_thresholds(tables.metric_weeks)
               .join(summaries, "sum_facts_id", "inner")
               .join(known, F.col("_department") == F.col("_known"), "left")
@@ -91,24 +91,20 @@ def run_approx_closure_quantiles(spark: SparkSession, source_dir: str,
             .select("department_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def run_closure_time_forecast(spark: SparkSession, source_dir: str, horizon: int = 4,
-                              history_weeks: int = 12) -> DataFrame:
+def run_closure_time_forecast(spark: SparkSession, source_dir: str, horizon: int = 4) -> DataFrame:
     """Forecast each user's weekly mean closure days for the next weeks.
 
     The weekly series is the pooled closure mean per user and week. The
-    forecast is a least-squares linear trend over the user's last
-    ``history_weeks`` weeks (``regr_slope`` / ``regr_intercept`` on the week
+    forecast is a least-squares linear trend over all of the
+    user's weeks (``regr_slope`` / ``regr_intercept`` on the week
     index), projected ``horizon`` weeks past the user's last week and floored
     at 0; a user with one week gets a flat forecast. Everything is grouped by
     user, so the work spreads over users.
     """
     weeks = deduplicated_closure_weeks(InputTables(spark, source_dir)).filter(F.col("user_id").isNotNull())
     series = closure.pooled_closure(weeks, ["user_id", "week_dt"]).filter(F.col("mean_close_days").isNotNull())
-    latest = Window.partitionBy("user_id").orderBy(F.col("week_dt").desc())
     x = (F.datediff(F.col("week_dt"), F.lit("2024-01-07")) / 7).cast("double")
-    recent = (series.withColumn("_age", F.row_number().over(latest))
-              .filter(F.col("_age") <= history_weeks).withColumn("x", x))
-    fit = recent.groupBy("user_id").agg(
+    fit = series.withColumn("x", x).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("history_weeks"),
         F.max("week_dt").alias("last_week"),
         F.max("x").alias("last_x"),

@@ -195,36 +195,6 @@ SELECT b.activity_prov_id, b.activity_date, b.start_hour, b.end_hour,
                AND h.activity_hour BETWEEN b.start_hour AND b.end_hour) AS {TOTAL}) AS minutes
 FROM blocks b"""
 
-CLINIC_PERIOD_ACTIVITY = f"""WITH {SLOT_CTES},
-weekexclude AS (
-  SELECT c.base_prov_id, c.base_week FROM calendar c LEFT JOIN bookable b
-    ON c.base_prov_id = b.prov_id AND c.base_date = b.template_date AND c.base_hour = b.template_hour
-  GROUP BY 1, 2 HAVING sum(b.slot_length) IS NULL),
-monthexclude AS (
-  SELECT c.base_prov_id, c.month_start FROM calendar c LEFT JOIN bookable b
-    ON c.base_prov_id = b.prov_id AND c.base_date = b.template_date AND c.base_hour = b.template_hour
-  GROUP BY 1, 2 HAVING sum(b.slot_length) IS NOT NULL AND sum(b.slot_length) < 960),
-flags AS (
-  SELECT c.*, CASE WHEN w.base_prov_id IS NULL THEN 'Y' ELSE 'N' END AS clinic_week,
-         CASE WHEN m.base_prov_id IS NULL THEN 'Y' ELSE 'N' END AS clinic_month,
-         CASE WHEN s.scheduled_minutes > 0 THEN 'Y' ELSE 'N' END AS clinic_hour
-  FROM calendar c
-  LEFT JOIN weekexclude w ON w.base_prov_id = c.base_prov_id AND w.base_week = c.base_week
-  LEFT JOIN monthexclude m ON m.base_prov_id = c.base_prov_id AND m.month_start = c.month_start
-  LEFT JOIN scheduled s ON s.prov_id = c.base_prov_id AND s.scheduled_date = c.base_date
-                        AND s.scheduled_hour = c.base_hour){ACTIVITY_CTES_FOR_PERIOD}
-SELECT r.prov_id,
-       CAST(coalesce(sum(a.active_minutes), 0) AS {TOTAL}) AS total_minutes,
-       CAST(coalesce(sum(a.active_minutes) FILTER (WHERE f.clinic_week = 'Y' AND f.clinic_month = 'Y'), 0)
-            AS {TOTAL}) AS clinic_period_minutes,
-       CAST(coalesce(sum(a.active_minutes) FILTER (WHERE f.clinic_hour = 'Y'), 0) AS {TOTAL})
-         AS clinic_hour_minutes
-FROM roster r
-LEFT JOIN active a ON a.activity_prov_id = r.prov_id
-LEFT JOIN flags f ON f.base_prov_id = a.activity_prov_id AND f.base_date = a.activity_date
-                  AND f.base_hour = a.activity_hour
-GROUP BY r.prov_id"""
-
 WEEKDAY_HOUR_PROFILE = f"""WITH {SLOT_CTES}{ACTIVITY_CTES_FOR_PERIOD},
 grid AS (
   SELECT CAST(dayofweek(CAST(d.range AS DATE)) + 1 AS INTEGER) AS weekday, c.h AS hour, count(*) AS days

@@ -18,6 +18,7 @@ in the same call.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from collections.abc import Sequence
 from functools import reduce
 
@@ -30,16 +31,17 @@ DELIVERY = "_delivery"
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors share for kept tables and stream progress.
 
-    Taken from the session: ``spark.checkpoint.dir`` (or the context's
-    checkpoint folder) when set, otherwise the SQL warehouse folder, which a
-    cluster also keeps on shared storage.
+    Taken from the session: ``spark.checkpoint.dir`` or the context's checkpoint
+    folder. A local session without one gets a temporary folder; a cluster must name
+    one that all its machines reach.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach "
-                           "before writing kept tables")
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach "
+                               "before writing kept tables")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clinic-workload-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

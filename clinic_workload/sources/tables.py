@@ -32,22 +32,16 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one extract as Parquet with its declared schema.
 
     The file's own schema comes from the Parquet footer (no data is read) and
     must carry every declared column with the declared type; then the data is
-    read with the declared schema, so extra columns are never scanned. A
-    path that passed the check once in this process is not checked again.
+    read with the declared schema, so extra columns are never scanned.
     """
     declared = SCHEMAS[name]
     path = table_path(source_dir, name)
-    if (name, path) not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        _CHECKED.add((name, path))
+    check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -21,7 +21,6 @@ SQL_CASES = [
     ("workload_rollup", workload_jobs.run_workload_rollup, workload_sql.WORKLOAD_ROLLUP),
     ("provider_peer_rank", workload_jobs.run_provider_peer_rank, workload_sql.PROVIDER_PEER_RANK),
     ("after_hours_blocks", workload_jobs.run_after_hours_blocks, workload_sql.AFTER_HOURS_BLOCKS),
-    ("clinic_period_activity", workload_jobs.run_clinic_period_activity, workload_sql.CLINIC_PERIOD_ACTIVITY),
     ("weekday_hour_profile", workload_jobs.run_weekday_hour_profile, workload_sql.WEEKDAY_HOUR_PROFILE),
     ("input_quality_report", quality_jobs.run_input_quality_report, workload_sql.INPUT_QUALITY_REPORT),
     ("after_hours_by_activity", workload_jobs.run_after_hours_by_activity, workload_sql.AFTER_HOURS_BY_ACTIVITY),
@@ -206,9 +205,9 @@ def test_forecast_shape(spark, sf):
     assert all(r.forecast_close_days >= 0 for r in rows)
 
 
-def test_forecast_matches_polyfit(spark, sf):
-    history = 12
-    rows = closure_jobs.run_closure_time_forecast(spark, sf, horizon=2, history_weeks=history).collect()
+def test_forecast_fits_all_weeks(spark, sf):
+    """Also the oldest weeks count: the trend equals one fitted on every week of the user."""
+    rows = closure_jobs.run_closure_time_forecast(spark, sf, horizon=2).collect()
     series = duck(sf).execute("""
         WITH s AS (SELECT sum_facts_id, tier2_target_trans AS user_id FROM metric_summaries
                    WHERE definition_id = 50019 AND rtrim(compld_sum_level) = '3^5')
@@ -221,7 +220,7 @@ def test_forecast_matches_polyfit(spark, sf):
         by_user[user].append((week, days))
     origin = dt.date(2024, 1, 7)
     for r in rows:
-        points = by_user[r.user_id][-history:]
+        points = by_user[r.user_id]
         x = np.array([(w - origin).days / 7 for w, _ in points])
         y = np.array([d for _, d in points])
         target = (points[-1][0] - origin).days / 7 + r.weeks_ahead

@@ -216,18 +216,6 @@ def test_ambient_share_and_zero_weeks(spark):
         (D(2024, 3, 31), 1, 4, 0.25)]
 
 
-def test_activity_lookup_paths_agree(spark, sf):
-    """The broadcast lookup and the pre-aggregated shuffle join give the same sums."""
-    from clinic_workload.operators import activity
-    from clinic_workload.plans.workload import Workload
-    from clinic_workload.sources.tables import InputTables
-    work = Workload.for_month(InputTables(spark, sf))
-    args = (work.tables.activity_log, work.tables.employees, work.roster, work.start, work.end)
-    broadcast = activity.activity_seconds(*args)
-    shuffled = activity.activity_seconds(*args, max_broadcast_accounts=0)
-    assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
-
-
 def test_schema_check_rejects_missing_and_retyped(spark, scratch):
     from clinic_workload.sources.tables import SchemaMismatch, read_table
     # Made-up extracts for this test: one lacks a column, one stores it as text.
