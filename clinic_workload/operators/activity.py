@@ -57,7 +57,7 @@ def linked_activity(activity_log: DataFrame, employees: DataFrame, roster: DataF
                          F.hour(ts).alias("activity_hour"),
                          F.col("activity_id"),
                          workspace_class(F.col("workspace_subkind"), prefixes).alias("activity_type"),
-                         "number_of_seconds_active")
+                         F.col("number_of_seconds_active").alias("seconds"))
 
 
 def activity_seconds(activity_log: DataFrame, employees: DataFrame, roster: DataFrame,
@@ -69,7 +69,7 @@ def activity_seconds(activity_log: DataFrame, employees: DataFrame, roster: Data
     """
     return (linked_activity(activity_log, employees, roster, start, end, prefixes)
             .groupBy(*GROUP, "activity_id", "activity_type")
-            .agg(F.sum("number_of_seconds_active").alias("seconds")))
+            .agg(F.sum("seconds").alias("seconds")))
 
 
 def activity_minutes(seconds: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def activity_minutes(seconds: DataFrame) -> DataFrame:
 
 
 def active_seconds(seconds: DataFrame) -> DataFrame:
-    """Roll the per-activity seconds up to provider, date, hour and class."""
+    """Sum seconds (of log rows or of activities) per provider, date, hour and class."""
     return (seconds.groupBy(*GROUP, "activity_type")
             .agg(F.coalesce(F.sum("seconds"), F.lit(0)).alias("seconds")))
 

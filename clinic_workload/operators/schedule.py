@@ -55,16 +55,26 @@ def open_slot(flags=HOLD_FLAGS) -> Column:
     return test
 
 
+def _touches_window(begin: Column, length: Column, start: dt.date, end: dt.date) -> Column:
+    """The slot has a minute between ``start`` and ``end``. The scan skips what began over
+    a day earlier, except in row groups holding slots longer than a day."""
+    near = in_window(begin, start - dt.timedelta(days=1), end)
+    long = (length > 24 * 60) & in_window(begin, dt.date.min, end)
+    return (near | long) & (slot_end(begin, length) > F.lit(start).cast("timestamp_ntz"))
+
+
 def bookable_slots(slots: DataFrame, roster: DataFrame, start: dt.date, end: dt.date,
-                   extra_columns=()) -> DataFrame:
-    """Open availability slots of roster providers starting in ``start..end``.
+                   extra_columns=(), reaching_in: bool = False) -> DataFrame:
+    """Open availability slots of roster providers starting in ``start..end``,
+    or with ``reaching_in`` those with any minute in it.
 
     The date bound is a plain timestamp range so it reaches the Parquet scan;
     the roster is applied as a semi join, which keeps repeated slot rows.
     ``extra_columns`` of the slots are carried along at the end.
     """
     begin = F.col("slot_begin_time")
-    candidates = slots.filter(in_window(begin, start, end) & open_slot())
+    taken = _touches_window(begin, F.col("slot_length"), start, end) if reaching_in else in_window(begin, start, end)
+    candidates = slots.filter(taken & open_slot())
     return (candidates.join(roster.select("prov_id"), "prov_id", "left_semi")
             .select("prov_id",
                     F.to_date(begin).alias("template_date"),

@@ -10,7 +10,7 @@ from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import adoption, closure, roster
 from clinic_workload.plans.closure_jobs import deduplicated_closure_weeks
 from clinic_workload.plans.deliveries import delivery_number, with_position
-from clinic_workload.sources.sinks import MergeLog, kept_folder
+from clinic_workload.sources.sinks import MergeLog, Progress, kept_folder
 from clinic_workload.sources.tables import InputTables
 
 REPORT_COLUMNS = ["visit_prov_id", "prov_name", "week_start", "total_amb_encounters",
@@ -182,23 +182,32 @@ def run_ambient_utilization_incremental(spark: SparkSession, source_dir: str, de
     all rows of deliveries ``0..n`` and merged by key. A session that
     arrives before its encounter counts once the encounter arrives, because
     the encounter's week is then touched and recomputed against every
-    session seen so far. Rerunning a delivery rewrites the same rows.
+    session seen so far. Rerunning a delivery rewrites the same rows. A run that
+    was stopped resumes after its last finished delivery, unless the extracts
+    have changed since; a finished replay starts anew.
     """
     tables = InputTables(spark, source_dir)
-    base = output_dir or kept_folder(spark, "ambient_utilization", source_dir, str(deliveries))
-    kept = MergeLog(spark, base, ["visit_prov_id", "week_start"], deleted="_deleted")
-    enc_total, ses_total = tables.encounters.count(), tables.ambient_sessions.count()
+    base = f"{output_dir or kept_folder(spark, 'ambient_utilization', source_dir)}/in-{deliveries}"
+    kept = MergeLog(spark, f"{base}/table", ["visit_prov_id", "week_start"], deleted="_deleted")
+    (enc_total, enc_changed), (ses_total, ses_changed) = [
+        frame.agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time").cast("string")).first()
+        for frame in (tables.encounters, tables.ambient_sessions)]
+    extracts = f"{enc_total} {enc_changed} {ses_total} {ses_changed}"
+    progress = Progress(spark, f"{base}/progress")
+    finished, _, of = (progress.read() or "").partition(" of ")
+    first = int(finished) + 1 if of == extracts and int(finished) + 1 < deliveries else 0
     encounters = with_position(tables.encounters)
     sessions = with_position(tables.ambient_sessions)
     enc_no = delivery_number(F.col("_position"), enc_total, deliveries)
     ses_no = delivery_number(F.col("_position"), ses_total, deliveries)
-    for number in range(deliveries):
+    for number in range(first, deliveries):
         seen_enc = encounters.filter(enc_no <= number).drop("_position")
         seen_ses = sessions.filter(ses_no <= number).drop("_position")
         new_enc = encounters.filter(enc_no == number).drop("_position")
         new_ses = sessions.filter(ses_no == number).drop("_position")
         touched = touched_provider_weeks(seen_enc, new_enc, new_ses)
         kept.merge(recompute_provider_weeks(seen_enc, seen_ses, tables.providers, touched), number)
+        progress.record(f"{number} of {extracts}")
     return kept.read()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_workload.functions.dates import month_start, reporting_window
+from clinic_workload.functions.dates import as_date, month_start, reporting_window
 from clinic_workload.operators import closure
 from clinic_workload.plans.deliveries import in_deliveries
 from clinic_workload.plans.workload import REPORT_AS_OF, Workload
@@ -137,8 +137,8 @@ def run_closure_time_weekly_upsert(spark: SparkSession, source_dir: str, deliver
     (sum_facts_id, week_dt). Merging delivery ``n`` again replaces only what
     delivery ``n`` wrote, so a rerun after a stop changes nothing."""
     tables = InputTables(spark, source_dir)
-    kept = MergeLog(spark, output_dir or kept_folder(spark, "closure_time_weekly", source_dir, str(deliveries)),
-                    ["sum_facts_id", "week_dt"])
+    base = output_dir or kept_folder(spark, "closure_time_weekly", source_dir)
+    kept = MergeLog(spark, f"{base}/as_of-{as_date(as_of)}/in-{deliveries}", ["sum_facts_id", "week_dt"])
     for number, batch in in_deliveries(tables.metric_weeks, deliveries):
         kept.merge(closure_rows(tables, batch, as_of), number)
     return kept.read()

@@ -52,8 +52,9 @@ def typed_report_rows(frame: DataFrame) -> DataFrame:
     )
 
 
-def activity_rows(work: Workload) -> DataFrame:
-    """-998, -997 and per-activity rows from one pass over the activity log.
+def activity_rows(linked: DataFrame, work: Workload, activities: bool = True) -> DataFrame:
+    """-998, -997 and (with ``activities``) per-activity rows from one pass over
+    ``linked``: log rows, or sums of them, keyed by provider-hour, class and activity.
 
     A single grouping-sets aggregate yields both the per-activity sums and
     the per-hour totals (one scan of the log, one shuffle with map-side
@@ -63,33 +64,36 @@ def activity_rows(work: Workload) -> DataFrame:
     a per-activity sum with a known activity id becomes a detail row.
     """
     keys = ["activity_prov_id", "activity_date", "activity_hour", "activity_type"]
-    sums = (activity.linked_activity(work.tables.activity_log, work.tables.employees, work.roster,
-                                     work.start, work.end)
-            .groupingSets([[*keys, "activity_id"], keys], *keys, "activity_id")
-            .agg(F.sum("number_of_seconds_active").alias("seconds"), F.grouping_id().alias("_level")))
+    if activities:
+        sums = (linked.groupingSets([[*keys, "activity_id"], keys], *keys, "activity_id")
+                .agg(F.sum("seconds").alias("seconds"), F.grouping_id().alias("_level")))
+    else:
+        sums = linked.groupBy(*keys).agg(F.sum("seconds").alias("seconds"))
     scheduled = activity.scheduled_hours(work.scheduled).withColumn("_scheduled", F.lit(True))
     flagged = sums.join(scheduled, keys[:3], "left")
     minutes = minutes_from_seconds(F.coalesce(F.col("seconds"), F.lit(0)))
-    total = F.col("_level") == 1
+    total = F.col("_level") == 1 if activities else F.lit(True)
 
     def row(condition, measure_id):
         return F.when(condition, F.struct(measure_id.cast("bigint").alias("activity_id"),
                                           minutes.alias("activity_minutes")))
-    kinds = F.array(row(total, F.lit(ACTIVE_ID)),
-                    row(total & F.col("_scheduled").isNull(), F.lit(AFTER_HOURS_ID)),
-                    row(~total & F.col("activity_id").isNotNull(), F.col("activity_id")))
-    return (flagged.select(*keys, F.explode(kinds).alias("_row"))
+    kinds = [row(total, F.lit(ACTIVE_ID)), row(total & F.col("_scheduled").isNull(), F.lit(AFTER_HOURS_ID))]
+    if activities:
+        kinds.append(row(~total & F.col("activity_id").isNotNull(), F.col("activity_id")))
+    return (flagged.select(*keys, F.explode(F.array(*kinds)).alias("_row"))
             .filter(F.col("_row").isNotNull())
             .select(*keys[:3], "_row.activity_id", "_row.activity_minutes", "activity_type"))
 
 
-def measure_rows(work: Workload) -> DataFrame:
-    """The four measured row kinds (everything but padding)."""
+def measure_rows(work: Workload, linked: DataFrame | None = None, activities: bool = True) -> DataFrame:
+    """The measured row kinds (everything but padding), from the activity log or from
+    ``linked`` sums of it; without ``activities`` only the three summary measures."""
     scheduled = work.scheduled.select(
         F.col("prov_id").alias("activity_prov_id"), F.col("scheduled_date").alias("activity_date"),
         F.col("scheduled_hour").alias("activity_hour"), F.lit(SCHEDULED_ID).alias("activity_id"),
         F.col("scheduled_minutes").alias("activity_minutes"), F.lit("AMB").alias("activity_type"))
-    return typed_report_rows(scheduled).unionByName(typed_report_rows(activity_rows(work)))
+    return typed_report_rows(scheduled).unionByName(typed_report_rows(
+        activity_rows(work.linked if linked is None else linked, work, activities)))
 
 
 def pad_rows(roster: DataFrame, window_ends: list[dt.date]) -> DataFrame:
@@ -107,10 +111,16 @@ def pad_rows(roster: DataFrame, window_ends: list[dt.date]) -> DataFrame:
                 F.lit(0).alias("activity_minutes"), F.lit("PAD").alias("activity_type")))
 
 
-def hourly_activity_report(work: Workload) -> DataFrame:
-    """The hourly report of one window (one row per key, in any order)."""
+def hourly_activity_report(work: Workload, linked: DataFrame | None = None,
+                           activities: bool = True) -> DataFrame:
+    """The hourly report of one window (one row per key, in any order); see :func:`measure_rows`."""
     pads = pad_rows(work.roster, [work.end]).drop("window_start")
-    return measure_rows(work).unionByName(pads).select(*REPORT_COLUMNS)
+    return measure_rows(work, linked, activities).unionByName(pads).select(*REPORT_COLUMNS)
+
+
+def summary_report(work: Workload) -> DataFrame:
+    """The hourly report without its per-activity rows, for jobs that use only the summary measures."""
+    return hourly_activity_report(work, activities=False)
 
 
 def hourly_activity_by_month(work: Workload) -> DataFrame:

@@ -17,7 +17,7 @@ from clinic_workload.functions.dates import reporting_window, week_start_sunday
 from clinic_workload.operators import activity, schedule
 from clinic_workload.plans.hourly import REPORT_COLUMNS, hourly_activity_by_month, hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
-from clinic_workload.sources.sinks import kept_folder, read_kept, replace_partitions, replace_table
+from clinic_workload.sources.sinks import kept_folder, read_kept, replace_partition, replace_table
 from clinic_workload.sources.tables import InputTables
 
 
@@ -124,7 +124,7 @@ def run_hourly_activity_report_corrected(spark: SparkSession, source_dir: str,
     """The hourly report on the midnight-corrected split of scheduled minutes.
 
     Slots that reach or cross midnight count their real minutes, on the
-    dates and hours they cover (possibly the day after the window); only
+    dates and hours they cover, also when they begin before the window; only
     hours with positive scheduled minutes get a -999 row, and after-hours
     time is measured against those hours. Compare with the standard report
     to see what the clock-hour split loses.
@@ -146,19 +146,18 @@ def run_hourly_activity_month_replace(spark: SparkSession, source_dir: str,
     path = kept_path(spark, "hourly_activity_by_month", source_dir, output_dir)
     tables = InputTables(spark, source_dir)
     for as_of in runs:
-        work = Workload.for_month(tables, as_of)
-        rows = hourly_activity_report(work).withColumn("window_start", F.lit(reporting_window(as_of)[0]))
-        replace_partitions(rows, path, ["window_start"])
+        report = hourly_activity_report(Workload.for_month(tables, as_of))
+        replace_partition(report, path, window_start=reporting_window(as_of)[0])
     return read_kept(spark, path).select(*REPORT_COLUMNS)
 
 
 def run_hourly_activity_year_backfill(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                                       output_dir: str | None = None) -> DataFrame:
     """Hourly reports of every month of ``year``, one partition per month."""
-    path = kept_path(spark, f"hourly_activity_{year}", source_dir, output_dir)
+    path = f"{kept_path(spark, 'hourly_activity_year', source_dir, output_dir)}/year={int(year)}"
     report = hourly_activity_by_month(Workload.for_year(InputTables(spark, source_dir), year))
-    replace_partitions(report, path, ["window_start"])
-    return read_kept(spark, path).select("window_start", *REPORT_COLUMNS)
+    replace_table(report, path, ["window_start"])
+    return spark.read.schema(report.schema).parquet(path).select("window_start", *REPORT_COLUMNS)
 
 
 def run_scheduled_minutes_by_department(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:

@@ -15,7 +15,7 @@ from clinic_workload.operators import adoption, closure
 from clinic_workload.plans.closure_jobs import facts_for
 from clinic_workload.plans.hourly import hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, Workload
-from clinic_workload.sources.sinks import kept_folder, read_kept, replace_partitions
+from clinic_workload.sources.sinks import kept_folder, read_kept, replace_partition
 from clinic_workload.sources.tables import InputTables
 
 
@@ -36,7 +36,7 @@ def run_monthly_reports(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF
     counts = []
     for name, report in monthly_reports(InputTables(spark, source_dir), day).items():
         path = f"{base}/{name}"
-        replace_partitions(report.withColumn("as_of", F.lit(day)), path, ["as_of"])
+        replace_partition(report, path, as_of=day)
         written = read_kept(spark, path).filter(F.col("as_of") == F.lit(day))
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "report string, rows bigint")

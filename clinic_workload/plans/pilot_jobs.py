@@ -1,7 +1,6 @@
 """How the ambient documentation pilot relates to clinician workload.
 
-All jobs here look at a whole year of the hourly report (computed in one
-pass, see :func:`clinic_workload.plans.hourly.hourly_activity_by_month`) and
+All jobs here look at a whole year of the hourly report's measures and
 split roster providers into pilot users (any week with ambient use) and
 everyone else. Models use Spark ML, so fitting is distributed as well.
 """
@@ -21,8 +20,10 @@ from pyspark.sql import functions as F
 from clinic_workload.functions.dates import sunday_weeks, week_start_sunday
 from clinic_workload.operators import adoption
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID
-from clinic_workload.plans.hourly import hourly_activity_by_month, hourly_activity_report
+from clinic_workload.plans.hourly import measure_rows
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
+from clinic_workload.plans.workload_jobs import TOTAL
+from clinic_workload.sources.sinks import computed_once
 from clinic_workload.sources.tables import InputTables
 
 # First Sunday week of the pilot: weeks starting before it are "before".
@@ -41,26 +42,21 @@ class PilotYear:
         self.roster = Workload.for_month(self.tables, as_of).roster
         self.weeks = sunday_weeks(dt.date(year, 1, 1), dt.date(year, 12, 31))
 
-    def report(self) -> DataFrame:
-        return hourly_activity_by_month(self.work)
-
     def weekly_measure(self, measure_id: int, activity_type: str | None = None) -> DataFrame:
-        """Minutes per provider and Sunday week for one summary measure."""
-        rows = self.report().filter((F.col("activity_id") == measure_id) & (F.col("activity_type") != "PAD"))
+        """Active or after-hours minutes per provider and Sunday week."""
+        rows = self.work.after_hours if measure_id == AFTER_HOURS_ID else self.work.active
         if activity_type is not None:
             rows = rows.filter(F.col("activity_type") == activity_type)
         return (rows.groupBy(F.col("activity_prov_id").alias("prov_id"),
                              week_start_sunday(F.col("activity_date")).alias("week_start"))
-                .agg(F.sum("activity_minutes").cast("double").alias("minutes")))
+                .agg(F.sum("active_minutes").cast("double").alias("minutes")))
 
     def weekly_measures(self) -> DataFrame:
         """Scheduled, active and after-hours minutes per provider and Sunday
-        week, all three from one pass over the year's report."""
-        rows = self.report().filter(F.col("activity_type") != "PAD")
-
+        week, all three from one pass over the inputs."""
         def total(measure_id: int):
-            return F.sum(F.when(F.col("activity_id") == measure_id, F.col("activity_minutes"))).cast("double")
-        return (rows.groupBy(F.col("activity_prov_id").alias("prov_id"),
+            return F.sum(F.when(F.col("activity_id") == measure_id, F.col("activity_minutes"))).cast(TOTAL)
+        return (measure_rows(self.work, activities=False).groupBy(F.col("activity_prov_id").alias("prov_id"),
                              week_start_sunday(F.col("activity_date")).alias("week_start"))
                 .agg(total(SCHEDULED_ID).alias("scheduled"), total(ACTIVE_ID).alias("active"),
                      total(AFTER_HOURS_ID).alias("after_hours")))
@@ -144,7 +140,7 @@ def hour_profiles(work: Workload) -> tuple[DataFrame, list[str]]:
     """Per roster provider: 72 features, mean minutes per window day of each
     of the three summary measures in each clock hour."""
     days = (work.end - work.start).days + 1
-    report = hourly_activity_report(work).filter(F.col("activity_type") != "PAD")
+    report = measure_rows(work, activities=False)
     measures = {SCHEDULED_ID: "sched", ACTIVE_ID: "active", AFTER_HOURS_ID: "after"}
     columns = [(F.sum(F.when((F.col("activity_id") == m) & (F.col("activity_hour") == h),
                              F.col("activity_minutes"))).cast("double") / days).alias(f"{name}_{h:02d}")
@@ -165,6 +161,7 @@ def run_provider_workload_clusters(spark: SparkSession, source_dir: str, as_of=R
     """
     work = Workload.for_month(InputTables(spark, source_dir), as_of)
     profiles, features = hour_profiles(work)
+    profiles = computed_once(profiles)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -204,7 +201,7 @@ def run_ambient_adoption_propensity(spark: SparkSession, source_dir: str) -> Dat
     pre_weeks = [w for w in pilot.weeks if w < PILOT_FIRST_WEEK]
     n_weeks = float(max(len(pre_weeks), 1))
     pre = (pilot.weekly_measures().filter(before).groupBy("prov_id")
-           .agg(*[(F.coalesce(F.sum(measure), F.lit(0.0)) / n_weeks).alias(name)
+           .agg(*[(F.coalesce(F.sum(F.col(measure).cast("double")), F.lit(0.0)) / n_weeks).alias(name)
                   for measure, name in (("scheduled", "pre_scheduled"), ("active", "pre_active"),
                                         ("after_hours", "pre_after_hours"))]))
     data = pilot.pilot_users().join(pre, "prov_id", "left")
@@ -213,6 +210,7 @@ def run_ambient_adoption_propensity(spark: SparkSession, source_dir: str) -> Dat
             .withColumn("label", F.col("pilot_user").cast("double"))
             .withColumn("specialty_key", F.coalesce(F.col("specialty"), F.lit("(none)")))
             .withColumn("type_key", F.coalesce(F.col("prov_type"), F.lit("(none)"))))
+    data = computed_once(data)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["specialty_key", "type_key"], outputCols=["_spec_i", "_type_i"],
                       handleInvalid="keep"),

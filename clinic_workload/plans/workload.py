@@ -12,6 +12,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import as_date, reporting_window
 from clinic_workload.operators import activity, roster, schedule
@@ -60,12 +61,19 @@ class Workload:
     @cached_property
     def scheduled(self) -> DataFrame:
         """Scheduled minutes per provider, date and hour: the clock-hour split
-        of each slot's start date, or with ``split_midnight`` the split that
-        follows each slot's real interval across midnight."""
+        of each slot's start date, or with ``split_midnight`` the real minutes of
+        every slot that has any in the period."""
         if self.split_midnight:
-            return schedule.scheduled_minutes_split_midnight(self.bookable)
+            slots = schedule.bookable_slots(self.tables.slots, self.roster, self.start, self.end, reaching_in=True)
+            return (schedule.scheduled_minutes_split_midnight(slots)
+                    .filter(F.col("scheduled_date").between(F.lit(self.start), F.lit(self.end))))
         return schedule.scheduled_minutes(self.bookable)
 
+    @cached_property
+    def linked(self) -> DataFrame:
+        return activity.linked_activity(self.tables.activity_log, self.tables.employees,
+                                        self.roster, self.start, self.end)
+
     @cached_property
     def seconds(self) -> DataFrame:
         return activity.activity_seconds(self.tables.activity_log, self.tables.employees,
@@ -77,7 +85,7 @@ class Workload:
 
     @cached_property
     def active(self) -> DataFrame:
-        return activity.active_minutes(self.seconds)
+        return activity.active_minutes(self.linked)
 
     @cached_property
     def after_hours(self) -> DataFrame:

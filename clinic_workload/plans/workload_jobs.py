@@ -15,7 +15,7 @@ from clinic_workload.functions.dates import dates_between, week_key, week_start_
 from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import activity, schedule
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID
-from clinic_workload.plans.hourly import hourly_activity_by_month, hourly_activity_report
+from clinic_workload.plans.hourly import summary_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
 from clinic_workload.sources.tables import InputTables
 
@@ -54,7 +54,7 @@ def provider_month_workload(report: DataFrame) -> DataFrame:
 
 def run_provider_month_workload(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Month totals of scheduled, active, after-hours and ambulatory active minutes per roster provider."""
-    return provider_month_workload(hourly_activity_report(month(spark, source_dir, as_of)))
+    return provider_month_workload(summary_report(month(spark, source_dir, as_of)))
 
 
 def run_provider_day_workload(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -62,7 +62,7 @@ def run_provider_day_workload(spark: SparkSession, source_dir: str, as_of=REPORT
     work = month(spark, source_dir, as_of)
     days = schedule.clinic_day_flags(work.scheduled).select(
         F.col("prov_id").alias(PROVIDER), F.col("scheduled_date").alias("activity_date"), "clinic_day")
-    totals = measured(hourly_activity_report(work)).groupBy(PROVIDER, "activity_date").agg(
+    totals = measured(summary_report(work)).groupBy(PROVIDER, "activity_date").agg(
         measure_sum(SCHEDULED_ID).alias("scheduled_minutes"),
         measure_sum(ACTIVE_ID).alias("active_minutes"),
         measure_sum(AFTER_HOURS_ID).alias("after_hours_minutes"))
@@ -77,7 +77,7 @@ def weekly(report: DataFrame) -> DataFrame:
 def run_ehr_minutes_per_scheduled_hour(spark: SparkSession, source_dir: str,
                                        as_of=REPORT_AS_OF) -> DataFrame:
     """Ambulatory EHR minutes per scheduled patient hour, per provider and Sunday week of the month."""
-    sums = weekly(hourly_activity_report(month(spark, source_dir, as_of))).groupBy(PROVIDER, "week_start").agg(
+    sums = weekly(summary_report(month(spark, source_dir, as_of))).groupBy(PROVIDER, "week_start").agg(
         (measure_sum(SCHEDULED_ID).cast("double") / 60).alias("scheduled_hours"),
         measure_sum(ACTIVE_ID, F.col("activity_type") == "AMB").cast("double").alias("amb_active_minutes"))
     return sums.withColumn("minutes_per_hour", ratio(F.col("amb_active_minutes"), F.col("scheduled_hours")))
@@ -85,7 +85,7 @@ def run_ehr_minutes_per_scheduled_hour(spark: SparkSession, source_dir: str,
 
 def run_after_hours_share_weekly(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Share of active EHR minutes outside scheduled hours, per provider and Sunday week of the month."""
-    sums = (weekly(hourly_activity_report(month(spark, source_dir, as_of)))
+    sums = (weekly(summary_report(month(spark, source_dir, as_of)))
             .groupBy(PROVIDER, "week_start")
             .agg(F.max((F.col("activity_id") == ACTIVE_ID).cast("int")).alias("_has_active"),
                  measure_sum(ACTIVE_ID).cast("double").alias("active_minutes"),
@@ -148,7 +148,7 @@ def run_clinic_period_activity(spark: SparkSession, source_dir: str, as_of=REPOR
 
 def workload_with_roster(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     work = month(spark, source_dir, as_of)
-    totals = provider_month_workload(hourly_activity_report(work))
+    totals = provider_month_workload(summary_report(work))
     return totals.join(work.roster.select(F.col("prov_id").alias(PROVIDER), "specialty", "prov_type"),
                        PROVIDER, "inner")
 
@@ -188,7 +188,7 @@ def run_workload_rollup(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF
 
 def run_hourly_activity_wide(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The three summary measures of the hourly report side by side per provider-hour and class."""
-    report = measured(hourly_activity_report(month(spark, source_dir, as_of)))
+    report = measured(summary_report(month(spark, source_dir, as_of)))
     summary = report.filter(F.col("activity_id").isin(SCHEDULED_ID, ACTIVE_ID, AFTER_HOURS_ID))
 
     def pick(measure_id: int) -> Column:
@@ -248,16 +248,11 @@ def run_after_hours_blocks(spark: SparkSession, source_dir: str, as_of=REPORT_AS
                     (F.col("end_hour") - F.col("start_hour") + 1).cast("int").alias("hours"), "minutes"))
 
 
-def year_report(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    return hourly_activity_by_month(Workload.for_year(InputTables(spark, source_dir), year))
-
-
 def run_week_over_week_ehr_change(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Weekly active minutes per provider and the change from the week before."""
-    report = year_report(spark, source_dir, year)
-    weekly_minutes = (report.filter((F.col("activity_id") == ACTIVE_ID) & (F.col("activity_type") != "PAD"))
+    weekly_minutes = (Workload.for_year(InputTables(spark, source_dir), year).active
                       .groupBy(PROVIDER, week_start_sunday(F.col("activity_date")).alias("week_start"))
-                      .agg(F.sum("activity_minutes").cast(TOTAL).alias("minutes")))
+                      .agg(F.sum("active_minutes").cast(TOTAL).alias("minutes")))
     before = Window.partitionBy(PROVIDER).orderBy("week_start")
     prev_week = F.lag("week_start").over(before)
     prev_minutes = F.lag("minutes").over(before)

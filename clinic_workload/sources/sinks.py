@@ -3,9 +3,8 @@
 Three ways a result is kept:
 
 * :func:`replace_table` — the whole table is replaced on every run.
-* :func:`replace_partitions` — only the partitions present in the new rows are
-  replaced (dynamic partition overwrite), so a monthly run rewrites its own
-  month and nothing else.
+* :func:`replace_partition` — one named partition is replaced, also by an empty
+  result, so a monthly run rewrites its own month and nothing else.
 * :class:`MergeLog` — a keyed table updated by deliveries. Every delivery is
   written as its own partition ``_delivery=<n>``; writing delivery *n* again
   replaces exactly that partition, so a rerun after a stop changes nothing.
@@ -22,6 +21,7 @@ import tempfile
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of a kept table changes, so a new layout never
 # reads or merges into files written by an older one.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def kept_folder(spark: SparkSession, name: str, *identity: str) -> str:
@@ -68,12 +68,41 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").format("parquet")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .save(path))
+def replace_partition(df: DataFrame, path: str, **partition) -> None:
+    """Write ``df`` as the partition of ``path`` named by column values, such as
+    ``month="2024-10"``, replacing what that partition held even if ``df`` is empty."""
+    folder = "/".join([path.rstrip("/"), *[f"{column}={value}" for column, value in partition.items()]])
+    replace_table(df.drop(*partition), folder)
+
+
+class Progress:
+    """A small record of how far a job came; ``None`` until something is recorded.
+
+    It is written after the work it stands for. If a stop loses it, the job
+    starts over, which rewrites the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> str | None:
+        try:
+            row = self.spark.read.schema("state string").parquet(self.path).first()
+        except AnalysisException:
+            return None
+        return row.state if row else None
+
+    def record(self, state: str) -> None:
+        replace_table(self.spark.createDataFrame([(state,)], "state string"), self.path)
+
+
+def computed_once(frame: DataFrame) -> DataFrame:
+    """``frame`` stored in the shared checkpoint folder, for work that reads it many times."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
 
 
 def read_kept(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +134,7 @@ class MergeLog:
         self.deleted = deleted
 
     def merge(self, rows: DataFrame, delivery: int) -> None:
-        replace_partitions(rows.withColumn(DELIVERY, F.lit(int(delivery))), self.path, [DELIVERY])
+        replace_partition(rows, self.path, **{DELIVERY: int(delivery)})
 
     def read(self, before: int | None = None, only: DataFrame | None = None,
              on: Sequence[str] | None = None) -> DataFrame:

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinic_workload.sources.schemas import SCHEMAS
@@ -28,6 +34,34 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``file, layout``: the columns and types named in each file's Parquet footer."""
+    for batch in batches:
+        files, layouts = batch.column(0).to_pylist(), []
+        for file in files:
+            system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+            with system.open_input_file(path) as source:
+                layouts.append(pq.read_schema(source).remove_metadata().to_string(show_field_metadata=False))
+        yield pa.record_batch({"file": files, "layout": layouts})
+
+
+def check_files(spark: SparkSession, name: str, path: str) -> None:
+    """Check every part file of an extract against its declared schema.
+
+    Tasks read the footers (no data) and group the files by their columns; the
+    driver then looks at one file of each layout, normally a single one.
+    """
+    landed = spark.read.parquet(path)
+    check_schema(name, landed.schema, SCHEMAS[name])
+    files = landed.inputFiles()
+    if len(files) > 1:
+        parts = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+        layouts = parts.mapInArrow(_layouts, "file string, layout string").groupBy("layout").agg(
+            F.min("file").alias("file")).collect()
+        for row in layouts if len(layouts) > 1 else []:
+            check_schema(f"{name} ({row.file})", spark.read.parquet(unquote(row.file)).schema, SCHEMAS[name])
+
+
 def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
@@ -35,14 +69,13 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one extract as Parquet with its declared schema.
 
-    The file's own schema comes from the Parquet footer (no data is read) and
-    must carry every declared column with the declared type; then the data is
-    read with the declared schema, so extra columns are never scanned.
+    Every part file must carry every declared column with the declared type;
+    then the data is read with the declared schema, so extra columns are never
+    scanned.
     """
-    declared = SCHEMAS[name]
     path = table_path(source_dir, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    check_files(spark, name, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class InputTables:

@@ -1,101 +1,105 @@
 """Active EHR minutes maintained while the activity log streams in.
 
-Audit rows may arrive weeks after their hour; every row still counts. The
-running sums live in Spark's state store (one entry per output key, no
-watermark), and each micro-batch's updated sums overwrite their keys in a
-kept table. Because stored values are absolute sums, not increments,
-replaying a batch rewrites the same values.
+Audit rows may arrive weeks after their hour; every row still counts. Each
+micro-batch is summed once, on its own, and its sums are kept under the batch's
+number, so replaying a batch rewrites the same values. After the last batch the new
+sums are folded into the kept table, which has one row per key.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import in_window, reporting_window, wall_clock
-from clinic_workload.functions.numeric import minutes_from_seconds
-from clinic_workload.functions.text import workspace_class
 from clinic_workload.operators import activity
-from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID
-from clinic_workload.plans.hourly import REPORT_COLUMNS, typed_report_rows, pad_rows
+from clinic_workload.plans.hourly import hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
-from clinic_workload.sources.sinks import MergeLog, read_kept, replace_partitions
+from clinic_workload.sources.sinks import DELIVERY, Progress, read_kept, replace_partition, replace_table
 from clinic_workload.sources.tables import InputTables
 from clinic_workload.streaming.runner import landing_glob, read_stream, run_until_caught_up, stream_home
 
 KEYS = ["activity_prov_id", "activity_date", "activity_hour", "activity_type"]
-DETAIL_KEYS = ["activity_prov_id", "activity_date", "activity_hour", "activity_id", "activity_type"]
+DETAIL_KEYS = [*KEYS, "activity_id"]
+#: Rows of a landed file whose running maximum one task works out.
+RANGE_ROWS = 1_000_000
+
 
+def batch_seconds(batch: DataFrame, work: Workload, keys: list[str]) -> DataFrame:
+    """Active seconds of one batch per ``keys``.
 
-def year_bounds(year: int = REPORT_YEAR) -> tuple[dt.date, dt.date]:
-    return dt.date(year, 1, 1), dt.date(year, 12, 31)
+    Rows are summed per user account first, so an account that fills much of the
+    log is a few rows by the time it is looked up.
+    """
+    per_account = (batch.filter(in_window(F.col("activity_hour_dttm"), work.start, work.end))
+                   .groupBy("user_id", "activity_hour_dttm", "activity_id", "workspace_subkind")
+                   .agg(F.sum("number_of_seconds_active").alias("number_of_seconds_active")))
+    linked = activity.linked_activity(per_account, work.tables.employees, work.roster, None, None)
+    return linked.groupBy(*keys).agg(F.sum("seconds").alias("seconds"))
 
 
-def streamed_seconds(stream: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date,
-                     keys: list[str], scheduled_hours: DataFrame | None = None) -> DataFrame:
-    """Streaming sum of active seconds per ``keys`` for roster accounts.
+def folded(spark: SparkSession, home: str, keys: list[str]) -> DataFrame:
+    """The kept table after adding the sums of all batches since it was last written.
 
-    ``accounts`` (user → roster provider) is static; with ``scheduled_hours``
-    given, rows in hours holding scheduled minutes are dropped first.
+    Each version is a new partition; the record of the newest complete one is
+    written last, so a stop in between only means folding again.
     """
-    ts = F.col("activity_hour_dttm")
-    rows = (stream.filter(in_window(ts, start, end))
-            .join(accounts, "user_id", "inner")
-            .select(F.col("prov_id").alias("activity_prov_id"), F.to_date(ts).alias("activity_date"),
-                    F.hour(ts).alias("activity_hour"), "activity_id",
-                    workspace_class(F.col("workspace_subkind")).alias("activity_type"),
-                    "number_of_seconds_active"))
-    if scheduled_hours is not None:
-        rows = rows.join(scheduled_hours, ["activity_prov_id", "activity_date", "activity_hour"], "left_anti")
-    return rows.groupBy(*keys).agg(F.sum("number_of_seconds_active").alias("seconds"))
-
-
-def as_minutes(kept: DataFrame, keys: list[str]) -> DataFrame:
-    return kept.select(*keys, minutes_from_seconds(F.coalesce(F.col("seconds"), F.lit(0))).alias("active_minutes"))
-
-
-def _maintain(spark: SparkSession, source_dir: str, name: str, keys: list[str], start: dt.date,
-              end: dt.date, with_schedule: bool, output_dir: str | None,
-              files_per_batch: int | None) -> DataFrame:
-    tables = InputTables(spark, source_dir)
-    landing = landing_glob(source_dir, "activity_log")
-    home = stream_home(spark, name, landing, output_dir)
-    work = Workload(tables, start, end)
-    accounts = activity.provider_accounts(tables.employees, work.roster)
-    hours = activity.scheduled_hours(work.scheduled) if with_schedule else None
-    sums = streamed_seconds(read_stream(spark, "activity_log", landing, files_per_batch), accounts,
-                            start, end, keys, hours)
-    kept = MergeLog(spark, f"{home}/table", keys)
-    run_until_caught_up(sums, lambda batch, batch_id: kept.merge(batch, batch_id),
-                        f"{home}/checkpoint", output_mode="update")
-    return as_minutes(kept.read(), keys)
+    batches = read_kept(spark, f"{home}/batches")
+    progress = Progress(spark, f"{home}/folded")
+    through = int(progress.read() or -1)
+    last = batches.agg(F.max(DELIVERY)).first()[0]
+    if last is None:
+        return batches.drop(DELIVERY)
+    if last > through:
+        rows = batches.filter(F.col(DELIVERY) > through).drop(DELIVERY)
+        if through >= 0:
+            rows = rows.unionByName(read_kept(spark, f"{home}/table/through={through}"))
+        replace_partition(rows.groupBy(*keys).agg(F.sum("seconds").alias("seconds")), f"{home}/table", through=last)
+        progress.record(str(last))
+    return read_kept(spark, f"{home}/table/through={last}")
+
+
+def streamed_seconds(spark: SparkSession, source_dir: str, work: Workload, home: str, keys: list[str],
+                     files_per_batch: int | None) -> DataFrame:
+    """Active seconds per ``keys`` over everything that has landed."""
+    log = read_stream(spark, "activity_log", landing_glob(source_dir, "activity_log"), files_per_batch)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        replace_partition(batch_seconds(batch, work, keys), f"{home}/batches", **{DELIVERY: batch_id})
+
+    run_until_caught_up(log, handle, f"{home}/checkpoint")
+    return folded(spark, home, keys)
+
+
+def year_seconds(spark: SparkSession, source_dir: str, name: str, keys: list[str], year: int,
+                 output_dir: str | None, files_per_batch: int | None) -> tuple[Workload, DataFrame]:
+    work = Workload.for_year(InputTables(spark, source_dir), year)
+    home = stream_home(spark, name, landing_glob(source_dir, "activity_log"), output_dir, year=year)
+    return work, streamed_seconds(spark, source_dir, work, home, keys, files_per_batch)
 
 
 def run_stream_active_minutes(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                               output_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Active minutes per provider-hour and class for the year, kept current from the streamed log."""
-    start, end = year_bounds(year)
-    return _maintain(spark, source_dir, "active_minutes", KEYS, start, end, False, output_dir,
-                     files_per_batch)
+    _, seconds = year_seconds(spark, source_dir, "active_minutes", KEYS, year, output_dir, files_per_batch)
+    return activity.active_minutes(seconds)
 
 
 def run_stream_activity_minutes(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                                 output_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Active minutes per provider-hour, activity and class for the year, kept current from the streamed log."""
-    start, end = year_bounds(year)
-    return _maintain(spark, source_dir, "activity_minutes", DETAIL_KEYS, start, end, False, output_dir,
-                     files_per_batch)
+    _, seconds = year_seconds(spark, source_dir, "activity_minutes", DETAIL_KEYS, year, output_dir,
+                              files_per_batch)
+    return activity.activity_minutes(seconds)
 
 
 def run_stream_after_hours_minutes(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR,
                                    output_dir: str | None = None,
                                    files_per_batch: int | None = None) -> DataFrame:
     """After-hours minutes against the static schedule of the whole year."""
-    start, end = year_bounds(year)
-    return _maintain(spark, source_dir, "after_hours_minutes", KEYS, start, end, True, output_dir,
-                     files_per_batch)
+    work, seconds = year_seconds(spark, source_dir, "after_hours_minutes", KEYS, year, output_dir,
+                                 files_per_batch)
+    return activity.after_hours_minutes(activity.active_minutes(seconds), work.scheduled)
 
 
 def run_stream_hourly_activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
@@ -103,47 +107,16 @@ def run_stream_hourly_activity_report(spark: SparkSession, source_dir: str, as_o
                                       files_per_batch: int | None = None) -> DataFrame:
     """The month's hourly report kept current while activity rows stream in.
 
-    Scheduled minutes and pad rows come from static inputs and are written
-    once (delivery -1). Each micro-batch updates per-activity sums; the
-    report rows of the provider-hours it touched (per activity, total and
-    after-hours) are recomputed from the kept sums and overwrite their keys.
+    The streamed log is kept as sums per provider-hour and activity. Each run
+    brings them up to date and writes the report anew from them and the static
+    schedule; the log itself is never read again.
     """
-    tables = InputTables(spark, source_dir)
     start, end = reporting_window(as_of)
-    landing = landing_glob(source_dir, "activity_log")
-    home = stream_home(spark, f"hourly_activity_{start.isoformat()}", landing, output_dir)
-    work = Workload(tables, start, end)
-    report = MergeLog(spark, f"{home}/report", REPORT_COLUMNS[:4] + ["activity_type"])
-    detail = MergeLog(spark, f"{home}/detail", DETAIL_KEYS)
-    scheduled = work.scheduled.select(
-        F.col("prov_id").alias("activity_prov_id"), F.col("scheduled_date").alias("activity_date"),
-        F.col("scheduled_hour").alias("activity_hour"), F.lit(-999).alias("activity_id"),
-        F.col("scheduled_minutes").alias("activity_minutes"), F.lit("AMB").alias("activity_type"))
-    static = typed_report_rows(scheduled).unionByName(pad_rows(work.roster, [end]).drop("window_start"))
-    report.merge(static, -1)
-    hours = activity.scheduled_hours(work.scheduled)
-    accounts = activity.provider_accounts(tables.employees, work.roster)
-    sums = streamed_seconds(read_stream(spark, "activity_log", landing, files_per_batch), accounts,
-                            start, end, DETAIL_KEYS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        detail.merge(batch, batch_id)
-        current = detail.read(only=batch, on=KEYS)
-        per_activity = current.filter(F.col("activity_id").isNotNull()).select(
-            *KEYS[:3], "activity_id", minutes_from_seconds(F.coalesce(F.col("seconds"), F.lit(0)))
-            .alias("activity_minutes"), "activity_type")
-        totals = activity.active_seconds(current)
-        active = totals.select(*KEYS[:3], F.lit(ACTIVE_ID).alias("activity_id"),
-                               minutes_from_seconds(F.col("seconds")).alias("activity_minutes"), "activity_type")
-        after = (active.join(hours, ["activity_prov_id", "activity_date", "activity_hour"], "left_anti")
-                 .withColumn("activity_id", F.lit(AFTER_HOURS_ID)))
-        rows = typed_report_rows(per_activity).unionByName(typed_report_rows(active)).unionByName(typed_report_rows(after))
-        report.merge(rows, batch_id)
-
-    run_until_caught_up(sums, handle, f"{home}/checkpoint", output_mode="update")
-    return report.read().select(*REPORT_COLUMNS)
+    work = Workload(InputTables(spark, source_dir), start, end)
+    home = stream_home(spark, "hourly_activity", landing_glob(source_dir, "activity_log"), output_dir, month=start)
+    seconds = streamed_seconds(spark, source_dir, work, home, DETAIL_KEYS, files_per_batch)
+    replace_table(hourly_activity_report(work, seconds), f"{home}/report")
+    return read_kept(spark, f"{home}/report")
 
 
 def run_stream_late_activity_audit(spark: SparkSession, source_dir: str, late_hours: int = 24,
@@ -153,44 +126,40 @@ def run_stream_late_activity_audit(spark: SparkSession, source_dir: str, late_ho
 
     A row is late when its hour is more than ``late_hours`` before the newest
     hour among all rows that arrived before it (files in arrival order, rows
-    in file order). Within a batch the running maximum is computed per file
-    (each file's window partition is one file) and seeded with the maximum of
-    everything earlier: earlier batches (kept per batch) and earlier files
-    of the batch. Per-date counts of each batch are kept per batch and added
-    up at read time.
+    in file order). Files are cut into ranges of rows: the running maximum is
+    worked out within each range and starts from the maximum of everything
+    earlier, in the batch and in the batches before it. Per-date counts are kept
+    per batch and added up at read time.
     """
     landing = landing_glob(source_dir, "activity_log")
-    home = stream_home(spark, "late_activity_audit", landing, output_dir)
-    counts_path, marks_path = f"{home}/counts", f"{home}/high_water"
+    home = stream_home(spark, "late_activity_audit", landing, output_dir, late_hours=late_hours)
+    ts, place = F.col("activity_hour_dttm"), ["_file", "_range"]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ts = F.col("activity_hour_dttm")
         earlier = None
         if batch_id > 0:
-            earlier = (read_kept(spark, marks_path).filter(F.col("_delivery") < batch_id)
-                       .agg(F.max("high_water")).first()[0])
-        per_file = batch.groupBy("_file").agg(F.max(ts).alias("_file_max"))
-        before_file = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-        seeds = per_file.select("_file", F.max("_file_max").over(before_file).alias("_seed"))
-        in_file = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+            earlier = (read_kept(spark, f"{home}/counts").filter(F.col(DELIVERY) < batch_id)
+                       .agg(F.max("newest")).first()[0])
+        batch = batch.withColumn("_range", F.floor(F.col("_row") / RANGE_ROWS))
+        before_range = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+        seeds = (batch.groupBy(*place).agg(F.max(ts).alias("_newest"))
+                 .select(*place, F.max("_newest").over(before_range).alias("_seed")))
+        in_range = Window.partitionBy(*place).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
         seed = F.col("_seed") if earlier is None else F.greatest(F.col("_seed"), wall_clock(earlier))
-        newest_before = F.greatest(F.max(ts).over(in_file), seed)
-        delay = F.timestamp_diff("HOUR", ts, newest_before)
-        rows = (batch.join(seeds, "_file")
-                .withColumn("_newest", newest_before)
+        rows = (batch.join(seeds, place)
+                .withColumn("_newest", F.greatest(F.max(ts).over(in_range), seed))
                 .withColumn("_late", F.col("_newest").isNotNull()
                             & (F.col("_newest") > ts + F.expr(f"INTERVAL {int(late_hours)} HOURS")))
-                .withColumn("_delay", F.when(F.col("_late"), delay)))
+                .withColumn("_delay", F.when(F.col("_late"), F.timestamp_diff("HOUR", ts, F.col("_newest")))))
         counts = rows.groupBy(F.to_date(ts).alias("activity_date")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.col("_late").cast("int")).cast("bigint").alias("late_rows"),
-            F.max("_delay").alias("max_delay_hours"))
-        replace_partitions(counts.withColumn("_delivery", F.lit(batch_id)), counts_path, ["_delivery"])
-        mark = batch.agg(F.max(ts).alias("high_water")).withColumn("_delivery", F.lit(batch_id))
-        replace_partitions(mark, marks_path, ["_delivery"])
+            F.max("_delay").alias("max_delay_hours"), F.max(ts).alias("newest"))
+        replace_partition(counts, f"{home}/counts", **{DELIVERY: batch_id})
 
     stream = read_stream(spark, "activity_log", landing, files_per_batch, with_position=True)
     run_until_caught_up(stream, handle, f"{home}/checkpoint")
-    return (read_kept(spark, counts_path).groupBy("activity_date")
+    return (read_kept(spark, f"{home}/counts").groupBy("activity_date")
             .agg(F.sum("rows").cast("bigint").alias("rows"),
                  F.sum("late_rows").cast("bigint").alias("late_rows"),
                  F.max("max_delay_hours").cast("bigint").alias("max_delay_hours")))

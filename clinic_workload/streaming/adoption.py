@@ -20,7 +20,7 @@ from clinic_workload.plans.adoption_jobs import (
     touched_provider_weeks,
 )
 from clinic_workload.sources.schemas import SCHEMAS
-from clinic_workload.sources.sinks import DELIVERY, MergeLog, read_kept, replace_partitions
+from clinic_workload.sources.sinks import DELIVERY, MergeLog, read_kept, replace_partition
 from clinic_workload.sources.tables import InputTables
 from clinic_workload.streaming.runner import landing_glob, read_stream, run_until_caught_up, stream_home
 
@@ -50,7 +50,7 @@ def run_stream_ambient_utilization(spark: SparkSession, source_dir: str, output_
     kept = MergeLog(spark, f"{home}/table", ["visit_prov_id", "week_start"], deleted="_deleted")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn(DELIVERY, F.lit(batch_id)), seen_path, [DELIVERY])
+        replace_partition(batch, seen_path, **{DELIVERY: batch_id})
         seen = read_kept(spark, seen_path).filter(F.col(DELIVERY) <= batch_id)
         new = seen.filter(F.col(DELIVERY) == batch_id)
 

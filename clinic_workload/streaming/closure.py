@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinic_workload.functions.dates import as_date
 from clinic_workload.plans.closure_jobs import closure_rows
 from clinic_workload.plans.workload import REPORT_AS_OF
 from clinic_workload.sources.sinks import MergeLog
@@ -20,7 +21,7 @@ def run_stream_closure_time(spark: SparkSession, source_dir: str, as_of=REPORT_A
     """Closure-time rows by summary and week, upserted as weekly metric rows stream in."""
     tables = InputTables(spark, source_dir)
     landing = landing_glob(source_dir, "metric_weeks")
-    home = stream_home(spark, "closure_time", landing, output_dir)
+    home = stream_home(spark, "closure_time", landing, output_dir, as_of=as_date(as_of))
     kept = MergeLog(spark, f"{home}/table", ["sum_facts_id", "week_dt"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_workload.sources.schemas import SCHEMAS
-from clinic_workload.sources.tables import check_schema
 from clinic_workload.sources.sinks import kept_folder
+from clinic_workload.sources.tables import check_files
 
 
 def landing_glob(source_dir: str, table: str) -> str:
@@ -27,15 +27,16 @@ def landing_glob(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}*.parquet"
 
 
-def stream_home(spark: SparkSession, name: str, landing: str, output_dir: str | None = None) -> str:
+def stream_home(spark: SparkSession, name: str, landing: str, output_dir: str | None = None,
+                **settings) -> str:
     """Folder for a stream's checkpoint and kept tables.
 
     Defaults to the shared ``spark.checkpoint.dir``, one folder per job and
-    landing location, so two sources never share progress.
+    landing location, so two sources never share progress. ``settings`` are the
+    parameters that shape the result; each set of values has its own subfolder.
     """
-    if output_dir:
-        return output_dir.rstrip("/")
-    return kept_folder(spark, f"streams/{name}", landing)
+    base = output_dir.rstrip("/") if output_dir else kept_folder(spark, f"streams/{name}", landing)
+    return "/".join([base, *[f"{key}-{value}" for key, value in settings.items()]])
 
 
 def read_stream(spark: SparkSession, table: str, landing: str, files_per_batch: int | None = None,
@@ -46,11 +47,9 @@ def read_stream(spark: SparkSession, table: str, landing: str, files_per_batch:
     column or a column of another type stops the job before it starts.
     """
     try:
-        landed = spark.read.parquet(landing).schema
+        check_files(spark, table, landing)
     except AnalysisException:
-        landed = None
-    if landed is not None:
-        check_schema(table, landed, SCHEMAS[table])
+        pass  # nothing has landed yet
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

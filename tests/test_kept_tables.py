@@ -71,3 +71,31 @@ def test_monthly_run_counts_and_rerun(spark, sf, scratch):
     assert counts == {name: frame.count() for name, frame in reports.items()}
     rerun = {r.report: r.rows for r in monthly_run.run_monthly_reports(spark, sf, output_dir=out).collect()}
     assert rerun == counts
+
+
+def test_later_date_without_weeks_leaves_nothing(spark, tiny, scratch):
+    def run(as_of):
+        return closure_jobs.run_closure_time_weekly_upsert(spark, tiny, as_of=as_of, output_dir=f"{scratch}/c").count()
+    assert run("2030-01-15") == 0
+    assert run("2024-11-15") > 0
+    assert run("2030-01-15") == 0
+
+
+def test_stopped_replay_resumes(spark, tiny, scratch, monkeypatch):
+    out, merged = f"{scratch}/ambient", []
+    merge = adoption_jobs.MergeLog.merge
+
+    def stopping(self, rows, delivery):
+        if delivery == 2 and 2 not in merged:
+            merged.append(2)
+            raise KeyboardInterrupt
+        merged.append(delivery)
+        merge(self, rows, delivery)
+    monkeypatch.setattr(adoption_jobs.MergeLog, "merge", stopping)
+    try:
+        adoption_jobs.run_ambient_utilization_incremental(spark, tiny, output_dir=out)
+    except KeyboardInterrupt:
+        pass
+    kept = adoption_jobs.run_ambient_utilization_incremental(spark, tiny, output_dir=out)
+    assert merged == [0, 1, 2, 2, 3]
+    assert_same(kept, tiny, adoption_sql.AMBIENT_UTILIZATION_REPORT)

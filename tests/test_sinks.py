@@ -1,6 +1,6 @@
 """Kept tables: newest version per key, idempotent deliveries, deletions."""
 
-from clinic_workload.sources.sinks import MergeLog, replace_partitions
+from clinic_workload.sources.sinks import MergeLog, Progress, read_kept, replace_partition
 
 
 def rows(frame):
@@ -37,10 +37,30 @@ def test_deleted_rows_drop_their_key(spark, scratch):
     assert rows(kept.read()) == [("b", 1)]
 
 
-def test_partition_replace_touches_only_its_partitions(spark, scratch):
+def test_partition_replace_touches_only_its_partition(spark, scratch):
     path = f"{scratch}/table"
-    schema = "month string, v int"
-    replace_partitions(spark.createDataFrame([("2024-10", 1), ("2024-11", 1)], schema), path, ["month"])
-    replace_partitions(spark.createDataFrame([("2024-11", 2)], schema), path, ["month"])
-    got = sorted((r.month, r.v) for r in spark.read.parquet(path).collect())
-    assert got == [("2024-10", 1), ("2024-11", 2)]
+    replace_partition(spark.createDataFrame([(1,)], "v int"), path, month="2024-10")
+    replace_partition(spark.createDataFrame([(1,)], "v int"), path, month="2024-11")
+    replace_partition(spark.createDataFrame([(2,)], "v int"), path, month="2024-11")
+    assert rows(spark.read.parquet(path).select("v")) == [(1,), (2,)]
+
+
+def test_empty_results_replace_earlier_rows(spark, scratch):
+    path, none = f"{scratch}/table", spark.createDataFrame([], "k string, v int")
+    replace_partition(none, path, run=1)
+    assert rows(read_kept(spark, path)) == []
+    replace_partition(spark.createDataFrame([("a", 1)], "k string, v int"), path, run=1)
+    replace_partition(none, path, run=1)
+    assert rows(read_kept(spark, path)) == []
+    kept = MergeLog(spark, f"{scratch}/kept", ["k"])
+    kept.merge(spark.createDataFrame([("a", 1)], "k string, v int"), 0)
+    kept.merge(none, 0)
+    assert rows(kept.read()) == []
+
+
+def test_progress(spark, scratch):
+    progress = Progress(spark, f"{scratch}/progress")
+    assert progress.read() is None
+    progress.record("3")
+    progress.record("4")
+    assert progress.read() == "4"

@@ -128,3 +128,23 @@ def test_closure_stream(spark, data_root, folder, scratch):
     land(sf, landing, {"metric_weeks": 3})
     result = closure.run_stream_closure_time(spark, landing, output_dir=f"{scratch}/c", files_per_batch=1)
     assert_same(result, sf, closure_sql.CLOSURE_TIME_BY_KEY)
+
+
+def test_each_parameter_value_has_its_own_result(spark, tiny, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(tiny, landing, {"activity_log": 1})
+    this_year = activity.run_stream_active_minutes(spark, landing, output_dir=out).count()
+    assert this_year > 0
+    assert activity.run_stream_active_minutes(spark, landing, year=2019, output_dir=out).count() == 0
+    assert activity.run_stream_active_minutes(spark, landing, output_dir=out).count() == this_year
+    land(tiny, landing, {"metric_weeks": 1})
+    early = closure.run_stream_closure_time(spark, landing, as_of="2024-03-15", output_dir=f"{out}/c").count()
+    assert early > closure.run_stream_closure_time(spark, landing, output_dir=f"{out}/c").count()
+
+
+def test_late_audit_across_row_ranges(spark, sf, scratch, monkeypatch):
+    monkeypatch.setattr(activity, "RANGE_ROWS", 1000)
+    land(sf, f"{scratch}/landing", {"activity_log": 2})
+    result = activity.run_stream_late_activity_audit(spark, f"{scratch}/landing", output_dir=f"{scratch}/late")
+    got = {r.activity_date: (r.rows, r.late_rows, r.max_delay_hours) for r in result.collect()}
+    assert got == brute_force_late_audit(sf)
