@@ -5,7 +5,7 @@
         --as-of 2024-11-15 --output /data/out/hourly_activity
 
 Runs ``run_<job>`` from the job modules with the given input folder (and
-``as_of`` when the job takes one) and writes the result as Parquet, or shows
+``as_of``, by default today, when the job takes one: it then reports last month) and writes the result as Parquet, or shows
 the first rows when no output is given. Session settings come from
 ``spark-submit`` / ``spark-defaults.conf``; adaptive execution is switched on.
 """
@@ -13,6 +13,7 @@ the first rows when no output is given. Session settings come from
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 
@@ -20,7 +21,8 @@ from pyspark.sql import SparkSession
 
 MODULES = ["clinic_workload.plans.hourly_jobs", "clinic_workload.plans.closure_jobs",
            "clinic_workload.plans.adoption_jobs", "clinic_workload.plans.workload_jobs",
-           "clinic_workload.plans.pilot_jobs", "clinic_workload.plans.quality_jobs",
+           "clinic_workload.plans.pilot_jobs", "clinic_workload.plans.panel_jobs",
+           "clinic_workload.plans.quality_jobs",
            "clinic_workload.plans.monthly_run", "clinic_workload.streaming.activity",
            "clinic_workload.streaming.adoption", "clinic_workload.streaming.closure"]
 
@@ -35,6 +37,14 @@ def jobs() -> dict:
     return found
 
 
+def parameter(job, name: str, value: str):
+    """``value`` as the type of the job's own default for ``name``."""
+    default = inspect.signature(job).parameters[name].default
+    if isinstance(default, tuple):
+        return tuple(value.split(","))
+    return type(default)(value) if isinstance(default, int | float) else value
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="clinic_workload", description=__doc__.split("\n")[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -42,7 +52,10 @@ def main(argv=None) -> None:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--source", required=True, help="folder holding the input extracts")
-    run.add_argument("--as-of", help="reporting date, YYYY-MM-DD (jobs with a reporting window)")
+    run.add_argument("--as-of", help="reporting date, YYYY-MM-DD (jobs with a reporting window); default: today",
+                     default=dt.date.today().isoformat())
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="another parameter of the job, such as metric_id=50019 or visit_types=101,2562")
     run.add_argument("--output", help="write the result here as Parquet (replacing it)")
     args = parser.parse_args(argv)
     available = jobs()
@@ -55,8 +68,10 @@ def main(argv=None) -> None:
     spark = (SparkSession.builder.appName(f"clinic_workload {args.job}")
              .config("spark.sql.adaptive.enabled", "true").getOrCreate())
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(job).parameters:
+    if "as_of" in inspect.signature(job).parameters:
         kwargs["as_of"] = args.as_of
+    for name, _, value in (setting.partition("=") for setting in args.set):
+        kwargs[name] = parameter(job, name, value)
     result = job(spark, args.source, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

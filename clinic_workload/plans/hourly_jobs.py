@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_workload.functions.dates import reporting_window, week_start_sunday
+from clinic_workload.functions.dates import in_window, reporting_window, week_start_sunday
+from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import activity, schedule
 from clinic_workload.plans.hourly import REPORT_COLUMNS, hourly_activity_by_month, hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
@@ -175,3 +176,47 @@ def run_scheduled_minutes_by_department(spark: SparkSession, source_dir: str, as
             .agg(F.sum(minutes).cast("bigint").alias("scheduled_minutes"),
                  F.count(F.lit(1)).alias("slots"),
                  F.countDistinct("prov_id").alias("providers")))
+
+
+def run_after_hours_by_department(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """After-hours EHR minutes of the month by the department where the provider was scheduled that day.
+
+    A provider-day belongs to the department with most slot minutes (ties to the
+    smallest id); days without a slot in a department form the NULL group.
+    """
+    work = month(spark, source_dir, as_of)
+    day = ["prov_id", "date"]
+    slots = (schedule.bookable_slots(work.tables.slots, work.roster, work.start, work.end, ("department_id",))
+             .groupBy("prov_id", F.col("template_date").alias("date"), "department_id")
+             .agg(F.coalesce(F.sum("slot_length"), F.lit(0)).alias("_length")))
+    most = F.when(F.col("department_id").isNotNull(), F.struct("_length", (-F.col("department_id")).alias("_order")))
+    days = slots.groupBy(*day).agg((-F.max(most)["_order"]).alias("department_id"))
+    evenings = work.after_hours.groupBy(F.col("activity_prov_id").alias("prov_id"),
+                                        F.col("activity_date").alias("date")).agg(F.sum("active_minutes").alias("_minutes"))
+    minutes = F.coalesce(F.sum("_minutes"), F.lit(0)).cast("decimal(27,6)")
+    sums = days.join(evenings, day, "full").groupBy("department_id").agg(
+        F.countDistinct("prov_id").alias("providers"), F.count(F.lit(1)).alias("provider_days"),
+        minutes.alias("after_hours_minutes"))
+    return (sums.join(work.tables.departments, "department_id", "left")
+            .select("department_id", "department_name", "providers", "provider_days", "after_hours_minutes",
+                    ratio(F.col("after_hours_minutes"), F.col("provider_days")).alias("minutes_per_day")))
+
+
+def run_slot_fill_rate(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per department and Sunday week of the month, how many open slots were booked or double-booked.
+
+    Appointments count for every open slot of the provider that begins at the same
+    time, whatever their own department, length and flags.
+    """
+    work = month(spark, source_dir, as_of)
+    slot = ["prov_id", "slot_begin_time"]
+    opened = (schedule.bookable_slots(work.tables.slots, work.roster, work.start, work.end, ("department_id",))
+              .select(*slot, "department_id").distinct())
+    booked = (work.tables.slots.filter((F.col("appt_number") > 0)
+                                       & in_window(F.col("slot_begin_time"), work.start, work.end))
+              .groupBy(*slot).agg(F.countDistinct("appt_number").alias("_booked")))
+    return (opened.join(booked, slot, "left")
+            .groupBy("department_id", week_start_sunday(F.to_date("slot_begin_time")).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("open_slots"), F.count_if(F.col("_booked") > 0).alias("booked_slots"),
+                 F.count_if(F.col("_booked") > 1).alias("double_booked_slots"))
+            .withColumn("fill_rate", ratio(F.col("booked_slots"), F.col("open_slots"))))

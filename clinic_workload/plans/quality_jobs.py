@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import in_window, reporting_window
+from clinic_workload.functions.numeric import ratio
 from clinic_workload.functions.text import normalized
-from clinic_workload.operators import schedule
+from clinic_workload.operators import activity, schedule
 from clinic_workload.plans.workload import REPORT_AS_OF, Workload
 from clinic_workload.sources.schemas import SCHEMAS
+from clinic_workload.sources.sinks import kept_folder, replace_table
 from clinic_workload.sources.tables import InputTables
 
 MAX_SECONDS_PER_HOUR = 3600
@@ -195,3 +197,36 @@ def run_midnight_lost_minutes(spark: SparkSession, source_dir: str, as_of=REPORT
                     (F.col("booked_minutes") - F.coalesce(F.col("split_minutes"), F.lit(0)))
                     .cast("bigint").alias("lost_minutes"),
                     "lost_slots"))
+
+
+def run_clean_activity_impact(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
+                              output_dir: str | None = None) -> DataFrame:
+    """How repeated and impossible log rows of the month distort each provider's active time.
+
+    Rows without seconds, or with less than 0 or more than 3600 in an hour, are bad;
+    of equal rows one is clean. Clean rows are written to ``clean`` and the others, with
+    the reason, to ``quarantine``. Equal rows are counted before anything else, so a row
+    repeated very often is one row by the time providers are looked up.
+    """
+    tables = InputTables(spark, source_dir)
+    work = Workload.for_month(tables, as_of)
+    base = output_dir or kept_folder(spark, "clean_activity", source_dir, str(as_of))
+    seconds, columns = F.col("number_of_seconds_active"), tables.activity_log.columns
+    accounts = activity.provider_accounts(tables.employees, work.roster)
+    counted = (tables.activity_log.filter(in_window(F.col("activity_hour_dttm"), work.start, work.end))
+               .groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).join(accounts, "user_id")
+               .withColumn("bad", F.coalesce(~seconds.between(0, MAX_SECONDS_PER_HOUR), F.lit(True))))
+    replace_table(counted.filter("not bad").select(*columns), f"{base}/clean")
+    set_aside = F.col("rows") - F.when(F.col("bad"), 0).otherwise(1)
+    replace_table(counted.filter(set_aside > 0)
+                  .withColumn("reason", F.when(F.col("bad"), "impossible seconds").otherwise("repeated"))
+                  .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), set_aside)))
+                  .select(*columns, "reason"), f"{base}/quarantine")
+    clean = F.when(~F.col("bad"), seconds)
+    sums = counted.groupBy("prov_id").agg(
+        F.sum("rows").alias("total_rows"),
+        F.sum(F.when(F.col("bad"), F.col("rows")).otherwise(0)).alias("bad_rows"),
+        F.sum(F.when(F.col("bad"), 0).otherwise(F.col("rows") - 1)).alias("repeated_rows"),
+        F.coalesce(F.sum(seconds * F.col("rows")), F.lit(0)).cast("bigint").alias("raw_seconds"),
+        F.coalesce(F.sum(clean), F.lit(0)).cast("bigint").alias("clean_seconds"))
+    return sums.withColumn("change_share", ratio(F.col("clean_seconds") - F.col("raw_seconds"), F.col("raw_seconds")))
