@@ -50,8 +50,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def cast_varchar(value: Column, length: int) -> Column:
     """String cut to ``length`` characters, like a cast to ``varchar(n)``."""
     return F.substring(value.cast("string"), 1, length)
-
-
-def exact_sum(value: Column, precision: int = 27, scale: int = 6) -> Column:
-    """Sum of a decimal column widened to ``decimal(precision, scale)``."""
-    return F.sum(value).cast(DecimalType(precision, scale))

@@ -65,13 +65,6 @@ def provider_roster(providers: DataFrame, pivoted: DataFrame, employees: DataFra
                     "specialty", "subspecialty"))
 
 
-def roster_from(tables) -> DataFrame:
-    """Roster straight from the input tables."""
-    return provider_roster(tables.providers,
-                           specialty_pivot(tables.provider_specialties, tables.specialties),
-                           tables.employees)
-
-
 def zero_padding(roster: DataFrame, window_end: dt.date) -> DataFrame:
     """Six zero-pad keys per roster provider.
 
