@@ -1,23 +1,27 @@
 """Main text of web pages from templates deduced per host.
 
-Pages of one host come from few templates. Every element's opening and closing
-tag, told apart by the elements around it, is a token; its occurrence vector says
-how often each page of the host holds it. Tokens with equal vectors form an
-equivalence class, and a class is valid if its tokens open and close in order. The
-valid classes nest by their paths into the host's template, whose slots are the
-places where pages put their own text. The slots that hold the article stay; those
-in menus, footers, adverts, forms and the like go.
-
-Vectors are never stored: a class is recognised by a hash that adds up over pages,
-so that each token of a host costs one row, however many pages the host has.
+Pages of one host come from few templates. Every element's opening and closing tag,
+told apart by the elements around it, and every block of text is a token; its
+occurrence vector says how often each page of the host holds it. Tokens with equal
+vectors form an equivalence class, which is valid if it holds an element from its
+opening to its closing tag. Text in a valid class comes from the template: wherever its
+elements stand, so does the same text. All other text fills the template's slots.
+
+Which slots hold the article, and which menus, adverts or comments, is told by the names
+of the elements around them. Names are hints: where they would leave a page without
+its text, they do not count.
+
+Vectors are never stored: a token's vector is recognised by a hash that adds up over
+pages, so that each token of a host costs one row, however many pages the host has.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from heapq import nlargest
 
 import pandas as pd
 import xxhash
@@ -26,8 +30,8 @@ from pyspark.sql import functions as F
 
 from clinic_workload.llm.tables import stored, url_host
 
-#: Share of a host's pages that hold a token of its template.
-MIN_SUPPORT = 0.3
+#: Pages with different texts that a token must be on before it can belong to a template.
+MIN_PAGES = 8
 
 #: Elements that structure a page; the path of a token consists of these.
 CONTAINERS = frozenset("body header nav main article section aside footer div form ul ol dl table "
@@ -46,6 +50,8 @@ ASIDE_WORDS = frozenset("ad ads advert advertisement adverts sponsor sponsored p
                         "header footer foot comment comments disqus reply replies respond related share social "
                         "newsletter subscribe signup login search widget toolbar copyright legal pagination pager "
                         "recommended".split())
+#: Those of them that mark other people's text, which may be longer than the article.
+REPLY_WORDS = frozenset("comment comments disqus reply replies respond".split())
 ARTICLE_WORDS = frozenset("article content post entry story main".split())
 
 _PIECE = re.compile(
@@ -58,22 +64,29 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class Element:
-    """An open structuring element: its path from the body and what its names say."""
+    """An open structuring element: its path from the body and what its names say.
 
-    __slots__ = ("name", "path", "aside", "article")
+    ``aside`` has the paths of the elements around it, and its own, that are named as text
+    beside the article.
+    """
+
+    __slots__ = ("name", "path", "aside", "article", "reply")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
-        words = []
+        words: set[str] = set()
         if attributes and "=" in attributes:
-            words = sorted({w for m in _NAMES.findall(attributes) for w in _WORD.findall(m.lower())})
+            words = {w for m in _NAMES.findall(attributes) for w in _WORD.findall(m.lower())}
         self.name = name
-        self.path = (parent.path if parent else "") + "/" + ".".join([name, *words])
-        inside = parent is not None and parent.name != "body"
-        own = (name in ASIDE and not (name == "header" and parent is not None and parent.article)
-               ) or not ASIDE_WORDS.isdisjoint(words)
-        self.aside = own or (inside and parent.aside)
-        self.article = name in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words) or \
-            (inside and parent.article)
+        self.path = (parent.path if parent else "") + "/" + ".".join([name, *sorted(words)])
+        marks = words & ASIDE_WORDS | {name} & ASIDE
+        if "header" in marks and parent is not None and (
+                words & ARTICLE_WORDS - {"main"} or "/article" in parent.path
+                or parent.article and "header" not in words):
+            marks.discard("header")
+        self.aside = (parent.aside if parent else ()) + ((self.path,) if marks else ())
+        self.reply = bool(marks & REPLY_WORDS) or (parent is not None and parent.reply)
+        self.article = not marks and (name in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words)) or \
+            (parent is not None and parent.article)
 
 
 def read_page(page: str) -> Iterator[tuple[str, str, Element, bool]]:
@@ -117,132 +130,139 @@ def read_page(page: str) -> Iterator[tuple[str, str, Element, bool]]:
         yield "text", page[at:], stack[-1], links > 0
 
 
+def page_blocks(page: str) -> Iterator[tuple[str, Element, str, int]]:
+    """Structuring tags and whole blocks of text in order, as (kind, element, text, characters in links)."""
+    parts: list[str] = []
+    within, in_links = None, 0
+    for kind, text, element, linked in read_page(page):
+        if kind == "text":
+            parts.append(text)
+            within = element
+            in_links += linked * len(text.strip())
+            continue
+        if parts:
+            if block := " ".join("".join(parts).split()):
+                yield "text", within, block, in_links
+            parts.clear()
+            in_links = 0
+        if kind != "break":
+            yield kind, element, "", 0
+    if block := " ".join("".join(parts).split()):
+        yield "text", within, block, in_links
+
+
+def text_key(block: str) -> int:
+    return xxhash.xxh64_intdigest(block) >> 1
+
+
 def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and token of some pages: vector hash, pages, occurrences, text and link length.
+    """Per host and token of some pages: hash of the vector, and marks of the pages.
 
-    Sums are made within the partition first, so that a host with many pages
-    sends no more rows than any other.
+    Each page sets one of 64 marks by its three longest blocks, so that copies of a
+    page count once. Sums are made within the partition first, so that a host with many
+    pages sends few rows for its template.
     """
-    sums: dict[tuple[str, str], list] = {}
+    sums: dict[tuple[str, str], list[int]] = {}
 
     def flush() -> pd.DataFrame:
         rows = [(*k, *v) for k, v in sums.items()]
         sums.clear()
-        return pd.DataFrame(rows, columns=["host", "token", "vector", "pages", "times", "chars", "linked", "kind"])
+        return pd.DataFrame(rows, columns=["host", "token", "vector", "marks"])
 
     for batch in batches:
         for number, url, page in zip(batch["page_id"], batch["url"], batch["html"]):
             if not isinstance(page, str):
                 continue
             host = url_host(url)
-            seen: dict[str, list] = defaultdict(lambda: [0, 0, 0, 0])
-            seen["/body"][0] = seen["/body>"][0] = 1
-            for kind, text, element, linked in read_page(page):
+            seen = Counter(("/body", "/body>"))
+            texts = set()
+            for kind, element, text, _ in page_blocks(page):
                 if kind == "text":
-                    own, n = seen[element.path], len(text.strip())
-                    own[1] += n
-                    own[2] += n * linked
-                    own[3] = 1 + 2 * element.aside + 4 * element.article
-                elif kind != "break":
-                    seen[element.path + ">" * (kind == "close")][0] += 1
-            for token, (times, chars, links, kind) in seen.items():
-                vector = xxhash.xxh64_intdigest(f"{number}:{times}") >> 1
+                    texts.add(text)
+                    seen[f"#{text_key(text)}"] += 1
+                else:
+                    seen[element.path + ">" * (kind == "close")] += 1
+            longest = nlargest(3, texts, key=lambda t: (len(t), t))
+            mark = 1 << (text_key("\n".join(longest)) & 63)
+            mark -= (mark >> 63) << 64
+            vectors: dict[int, int] = {}
+            for token, times in seen.items():
+                if (vector := vectors.get(times)) is None:
+                    vector = vectors[times] = xxhash.xxh64_intdigest(f"{number}:{times}") >> 1
                 if (own := sums.get((host, token))) is None:
-                    sums[host, token] = [vector, 1, times, chars, links, kind]
+                    sums[host, token] = [vector, mark]
                 else:
                     own[0] ^= vector
-                    own[1] += 1
-                    own[2] += times
-                    own[3] += chars
-                    own[4] += links
-                    own[5] |= kind
+                    own[1] |= mark
         if len(sums) > 200_000:
             yield flush()
     yield flush()
 
 
-def article_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host, the template elements whose slots hold the article."""
-    for batch in batches:
-        rows = []
-        for host, tokens in zip(batch["host"], batch["tokens"]):
-            vectors = {t["token"]: (t["vector"], t["pages"], t["times"]) for t in tokens}
-            valid = {t["token"]: t for t in tokens
-                     if not t["token"].endswith(">") and vectors.get(t["token"] + ">") == vectors[t["token"]]}
-            fit = [t for t in valid.values() if not t["kind"] & 2 and t["linked"] * 2 <= t["chars"]]
-            named = [t for t in fit if t["kind"] & 4 and t["chars"]]
-            most = max((t["chars"] for t in fit), default=0)
-            slots = [t["token"] for t in named or fit if t["chars"] * 10 > most]
-            rows.append((host, slots))
-        yield pd.DataFrame(rows, columns=["host", "slots"])
-
-
 def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per host: ``host`` and ``slots``, the paths of its article's elements."""
+    """One row per host with text in its template: ``host`` and ``fixed``, the keys of that text."""
     tokens = (pages.select("page_id", "url", "html")
-              .mapInPandas(page_tokens, "host string, token string, vector long, pages long, times long, "
-                                        "chars long, linked long, kind int")
-              .groupBy("host", "token")
-              .agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"), F.sum("times").alias("times"),
-                   F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.bit_or("kind").alias("kind")))
-    tokens = stored(tokens, "page-tokens")
-    sizes = tokens.filter(F.col("token") == "/body").select("host", F.col("pages").alias("host_pages"))
-    return (tokens.join(sizes, "host").filter(F.col("pages") >= MIN_SUPPORT * F.col("host_pages"))
-            .groupBy("host")
-            .agg(F.collect_list(F.struct("token", "vector", "pages", "times", "chars", "linked", "kind"))
-                 .alias("tokens"))
-            .mapInPandas(article_slots, "host string, slots array<string>"))
-
-
-def slot_text(page: str | None, slots: list[str]) -> str:
-    """Text in the given elements of a page, or in its own article if it has none of them."""
+              .mapInPandas(page_tokens, "host string, token string, vector long, marks long")
+              .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.bit_or("marks").alias("marks"))
+              .filter(F.bit_count("marks") >= MIN_PAGES))
+    token = F.col("token")
+    is_text, closes = token.startswith("#"), token.endswith(">")
+    classes = tokens.groupBy("host", "vector").agg(
+        F.collect_set(F.when(~is_text & ~closes, token)).alias("opened"),
+        F.collect_set(F.when(closes, F.rtrim(token, F.lit(">")))).alias("closed"),
+        F.collect_set(F.when(is_text, F.substring(token, 2, 20).cast("long"))).alias("texts"))
+    return (classes.filter(F.arrays_overlap("opened", "closed") & (F.size("texts") > 0))
+            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed")))
+
+
+def slot_text(page: str | None, fixed: set[int]) -> str:
+    """Text of a page's article, without the template's text."""
     if not page:
         return ""
-    wanted = tuple(slots)
-    found: dict[str, list[str]] = {"slot": [], "article": [], "rest": []}
-    parts: dict[str, list[str]] = {k: [] for k in found}
-    known: dict[str, tuple[str, ...]] = {}
-
-    def end_block() -> None:
-        for k, texts in parts.items():
-            if texts:
-                if block := " ".join(entities.unescape("".join(texts)).split()):
-                    found[k].append(block)
-                texts.clear()
-
-    for kind, text, element, _ in read_page(page):
-        if kind != "text":
-            end_block()
-            continue
-        if (kinds := known.get(element.path)) is None:
-            inside = any(element.path == s or (s != "/body" and element.path.startswith(s + "/")) for s in wanted)
-            kinds = known[element.path] = () if element.aside else \
-                ("rest",) + ("article",) * element.article + ("slot",) * inside
-        for k in kinds:
-            parts[k].append(text)
-    end_block()
-    return "\n\n".join(found["slot"] or found["article"] or found["rest"])
+    found = [(element, text, linked) for kind, element, text, linked in page_blocks(page)
+             if kind == "text" and not (fixed and text_key(text) in fixed)]
+    own: Counter = Counter()
+    articles: Counter = Counter()
+    replies = set()
+    for element, text, linked in found:
+        own[element.aside] += max(0, len(text) - linked)
+        articles[element.aside] += len(text) * element.article
+        if element.reply:
+            replies.add(element.aside)
+    outside = own[()]
+    most = max(own, key=lambda k: (own[k], -len(k)), default=())
+    wrapped = most and (not outside or (articles[most] and not articles[()])
+                        or (own[most] > 10 * outside and most not in replies))
+    around = set(most) if wrapped else set()
+    kept = [x for x in found if around.issuperset(x[0].aside)]
+    article = [x for x in kept if x[0].article]
+    if 10 * sum(len(x[1]) for x in article) < sum(len(x[1]) - x[2] for x in kept):
+        links: Counter = Counter()
+        for element, text, linked in kept:
+            links[element.path] += 2 * linked - len(text)
+        article = [x for x in kept if links[x[0].path] <= 0]
+    texts = (" ".join(entities.unescape(text).split()) for _, text, _ in article or kept)
+    return "\n\n".join(t for t in texts if t)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     A page whose html is null or empty has an empty text. A page without a URL
-    belongs to the host without a name. A host with a single page has that page as
-    its template. Other columns of ``pages`` are ignored.
+    belongs to the host without a name. Hosts with few different pages show no template, so
+    that names alone tell their articles. Other columns of ``pages`` are ignored.
     """
-    spark = pages.sparkSession
     templates = stored(host_templates(pages), "page-templates")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
-    with_slots = (pages.select("page_id", "url", "html", host.alias("host"))
-                  .join(templates, "host", "left").select("page_id", "url", "html", "slots"))
+    with_fixed = (pages.select("page_id", "url", "html", host.alias("host"))
+                  .join(templates, "host", "left").select("page_id", "url", "html", "fixed"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [slot_text(p if isinstance(p, str) else None, list(s) if s is not None else [])
-                     for p, s in zip(batch["html"], batch["slots"])]
+            texts = [slot_text(p if isinstance(p, str) else None, set(f) if f is not None else set())
+                     for p, f in zip(batch["html"], batch["fixed"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return with_slots.mapInPandas(extract, f"page_id {kind}, url string, text string, n_chars long")
+    return with_fixed.mapInPandas(extract, f"page_id {kind}, url string, text string, n_chars long")

@@ -214,3 +214,28 @@ def test_main_text_of_pages(spark):
     found = {r.page_id: r.text for r in main_text.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Title {i}\n\nFirst & bold text {i}\n\nSecond" for i in range(5)} | {9: "", 10: ""}
+
+
+def test_main_text_without_the_text_of_the_template(spark):
+    """Made-up pages: a notice that every page repeats goes, a text that only copies share stays."""
+    page = ("<body><article><h1>Title {0}</h1><div class='xk'>Read our terms</div><p>Body of page {0}</p>"
+            "<p>All rights are with us</p></article></body>")
+    rows = [(i, "http://h.example/x", page.format(i)) for i in range(60)]
+    rows += [(100 + i, "http://copies.example/x", page.format("one")) for i in range(60)]
+    found = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    copied = "Title one\n\nRead our terms\n\nBody of page one\n\nAll rights are with us"
+    assert found == {i: f"Title {i}\n\nBody of page {i}" for i in range(60)} | {100 + i: copied for i in range(60)}
+
+
+@pytest.mark.parametrize("page", [
+    "<form><nav><a href='/'>Menu</a></nav>{}<footer>End</footer></form>",
+    "<div class='content-sidebar-wrap'><main>{}</main><div class='sidebar'>Other</div></div>",
+    "<div>Today</div><form><div class='content-sidebar-wrap'>{}</div></form>",
+    "<article>{}</article><div class='comments'>" + "Nice! " * 500 + "</div>",
+])
+def test_names_do_not_hide_the_article(page):
+    """Made-up pages."""
+    text = " ".join(["long text"] * 30)
+    found = main_text.slot_text(page.format(f"<h1>Title</h1><p>{text}</p>"), set())
+    assert found.removeprefix("Today\n\n") == f"Title\n\n{text}"
