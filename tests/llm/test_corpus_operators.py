@@ -239,3 +239,14 @@ def test_names_do_not_hide_the_article(page):
     text = " ".join(["long text"] * 30)
     found = main_text.slot_text(page.format(f"<h1>Title</h1><p>{text}</p>"), set())
     assert found.removeprefix("Today\n\n") == f"Title\n\n{text}"
+
+
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    """Made-up pages: headline, lead and a rare box stay, however short they are beside the text."""
+    text = " ".join(["long text"] * 200)
+    page = ("<body><div class='ad'>Buy</div><article><header class='entry-header'><h1>Title {0}</h1></header>Lead {0}{1}"
+            "<div class='entry-content'>" + text + " {0}</div></article></body>")
+    rows = [(i, "http://h.example/x", page.format(i, "<table><tr><td>Box</table>" * (i == 3))) for i in range(20)]
+    found = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nLead {i}\n\n{'Box' + chr(10) * 2 if i == 3 else ''}{text} {i}" for i in range(20)}
