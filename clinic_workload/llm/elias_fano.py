@@ -88,10 +88,10 @@ class EliasFano:
         return np.where(found, a, -1)
 
 
-class BigramTrie:
-    """Two levels: words by number, and for each the words seen behind it.
+class TrieLevel:
+    """One level of a trie: for each place in the level above, the words seen behind it.
 
-    Successors are numbered relative to their context, at its number times the count of
+    Successors are numbered relative to their context, at its place times the count of
     words, so that the whole level ascends and one sequence holds it. ``scores`` are
     kept in 16 bits.
     """
@@ -106,8 +106,12 @@ class BigramTrie:
         self.codes = mapped(np.round((scores[order] - self.least) / self.step).astype(np.uint16))
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs are in the trie, and their scores (0 for the others)."""
-        at = self.successors.find(contexts.astype(np.uint64) * self.width + words.astype(np.uint64))
+        """Places of n-grams in this level, or -1, and their scores (0 for absent ones)."""
+        at = np.full(len(words), -1)
+        for start in range(0, len(words), 1 << 18):  # a search takes many times the memory of its queries
+            known = start + np.flatnonzero(contexts[start:start + (1 << 18)] >= 0)
+            at[known] = self.successors.find(contexts[known].astype(np.uint64) * self.width
+                                             + words[known].astype(np.uint64))
         found, scores = at >= 0, np.zeros(len(at))
         scores[found] = self.least + self.step * self.codes[at[found]]
-        return found, scores
+        return at, scores

@@ -1,4 +1,4 @@
-"""Log probabilities of texts by a bigram model of the whole corpus.
+"""Log probabilities of texts by a trigram model of the whole corpus.
 
 Counts cover every training document, so the model grows with the corpus and no
 task could hold it. Documents are therefore scored chunk by chunk: each chunk asks for
@@ -21,13 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinic_workload.llm.elias_fano import BigramTrie
+from clinic_workload.llm.elias_fano import TrieLevel
 from clinic_workload.llm.tables import stored
 from clinic_workload.llm.words import blocks, mix, words_of
 
 #: Text scored together.
 CHUNK_BYTES = 12 << 20
-#: Weight of the word distribution in every context, in observations.
+#: Weight of the distribution behind one word less in every context, in observations.
 PRIOR = 50.0
 #: Hash of the token that ends a text, and stands before its first word.
 END = np.uint64(0xE4D0F7E87)
@@ -39,6 +39,11 @@ def _packed(values: np.ndarray) -> bytes:
     return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
+def _gaps(keys: np.ndarray) -> np.ndarray:
+    """Differences of ascending hashes, by their upper 52 bits: these tell billions of n-grams apart."""
+    return np.diff(keys >> np.uint64(12), prepend=np.uint64(0))
+
+
 def _unpacked(data: bytes, count: int) -> np.ndarray:
     raw = pa.decompress(data, decompressed_size=8 * count, codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, count).T).view("<u8").ravel()
@@ -73,8 +78,22 @@ def chunks(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", "training").mapInArrow(cut, "chunk long, documents binary")
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in order, a place of each, and the number of the one at every place."""
+    order = np.argsort(hashes).astype(np.int32)
+    hashes = hashes[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    number = np.empty(len(hashes), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return hashes[new], order[new], number
+
+
 class Tokens:
-    """All tokens of a chunk, and its distinct words and pairs of words in order of their hashes."""
+    """All tokens of a chunk, and its distinct words, pairs and triples in order of their hashes.
+
+    ``inner`` has the places of tokens that are not the first of their text; only these end a triple.
+    """
 
     def __init__(self, data: bytes):
         hashes, sizes, ids, training = [], [], [], []
@@ -91,15 +110,25 @@ class Tokens:
         self.ids, self.sizes, training = ids, np.concatenate(sizes), np.concatenate(training)
         hashes = np.concatenate(hashes)
         self.training = np.repeat(training.astype(bool), self.sizes)
-        self.words, self.word = np.unique(hashes, return_inverse=True)
-        before = np.concatenate(([END], hashes[:-1]))
-        self.context = np.concatenate(([self.word[-1]], self.word[:-1]))
-        self.pairs, self.example, self.pair = np.unique(mix(before * np.uint64(3) + hashes), return_index=True,
-                                                        return_inverse=True)
+        self.words, word = np.unique(hashes, return_inverse=True)
+        self.word = word.astype(np.int32)
+        del word
+        self.context = np.concatenate((self.word[-1:], self.word[:-1]))
+        ends = mix(np.concatenate(([END], hashes[:-1])) * np.uint64(3) + hashes)
+        self.pairs, self.example, self.pair = _distinct(ends)
+        first = np.zeros(len(hashes), dtype=bool)
+        first[np.cumsum(self.sizes) - self.sizes] = True
+        self.inner = np.flatnonzero(~first).astype(np.int32)
+        ends = mix(ends[self.inner - 1] * np.uint64(3) + hashes[self.inner])
+        del hashes, first
+        self.triples, example, self.triple = _distinct(ends)
+        self.triple_example = self.inner[example]
 
     def levels(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        yield 1, self.words, self.word
-        yield 2, self.pairs, self.pair
+        """Each level's number, its n-grams, and those that end at training tokens."""
+        yield 1, self.words, self.word[self.training]
+        yield 2, self.pairs, self.pair[self.training]
+        yield 3, self.triples, self.triple[self.training[self.inner]]
 
 
 def corpus_counts(parts: DataFrame, buckets: int) -> DataFrame:
@@ -115,17 +144,20 @@ def corpus_counts(parts: DataFrame, buckets: int) -> DataFrame:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 tokens = Tokens(data.as_buffer())
                 for level, keys, at in tokens.levels():
-                    counts = np.bincount(at[tokens.training], minlength=len(keys))
+                    if not len(keys):
+                        continue
+                    counts = np.bincount(at, minlength=len(keys))
                     bucket = (keys >> bits).astype(np.int64) if buckets > 1 else np.zeros(len(keys), np.int64)
                     bounds = np.searchsorted(bucket, np.arange(buckets + 1))
-                    rows = [(chunk, level, b, int(y - x), _packed(keys[x:y]), _packed(counts[x:y]))
+                    rows = [(chunk, level, b, int(y - x), _packed(_gaps(keys[x:y])), _packed(counts[x:y]))
                             for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if y > x]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
                                                      ["chunk", "level", "bucket", "size", "keys", "counts"])
+                del tokens, keys, at, counts, bucket, rows
 
     def answer(table: pa.Table) -> pa.Table:
         sizes = table.column("size").to_pylist()
-        keys = np.concatenate([_unpacked(k.as_buffer(), n) for k, n in zip(table.column("keys"), sizes)])
+        keys = np.concatenate([np.cumsum(_unpacked(k.as_buffer(), n)) for k, n in zip(table.column("keys"), sizes)])
         counts = np.concatenate([_unpacked(c.as_buffer(), n) for c, n in zip(table.column("counts"), sizes)])
         at = np.unique(keys, return_inverse=True)[1]
         totals = np.bincount(at, counts).astype(np.int64)
@@ -144,19 +176,35 @@ def corpus_counts(parts: DataFrame, buckets: int) -> DataFrame:
         answer, "chunk long, level long, bucket long, size long, counts binary")
 
 
-def _scores(tokens: Tokens, words: np.ndarray, pairs: np.ndarray, total: int, distinct: int) -> list[np.ndarray]:
+def _backed_off(counts: np.ndarray, contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Log chances of n-grams from their counts, their contexts' counts and the chances behind one word less."""
+    return np.log10((counts + PRIOR * 10 ** shorter) / (contexts + PRIOR))
+
+
+def _scores(tokens: Tokens, words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, total: int,
+            distinct: int) -> list[np.ndarray]:
     """Tokens, known tokens, base score and model score of each document of a chunk."""
     chance = np.log10((words + 0.5) / (total + 0.5 * (distinct + 1)))
-    context = tokens.context[tokens.example]
-    word = tokens.word[tokens.example]
+    context, word = tokens.context[tokens.example], tokens.word[tokens.example]
     seen = pairs > 0
-    smoothed = np.log10((pairs[seen] + PRIOR * 10 ** chance[word[seen]]) / (words[context[seen]] + PRIOR))
-    trie = BigramTrie(context[seen], word[seen], smoothed, len(words))
-    found, own = trie.find(context, word)
-    own = np.where(found, own, np.log10(PRIOR / (words[context] + PRIOR)) + chance[word])
+    level = TrieLevel(context[seen], word[seen],
+                      _backed_off(pairs[seen], words[context[seen]], chance[word[seen]]), len(words))
+    place, behind_one = level.find(context, word)
+    behind_one = np.where(place >= 0, behind_one, np.log10(PRIOR / (words[context] + PRIOR)) + chance[word])
+
+    context, shorter = tokens.pair[tokens.triple_example - 1], behind_one[tokens.pair[tokens.triple_example]]
+    word = tokens.word[tokens.triple_example]
+    seen = triples > 0
+    level = TrieLevel(place[context[seen]], word[seen],
+                      _backed_off(triples[seen], pairs[context[seen]], shorter[seen]), len(words))
+    found, behind_two = level.find(place[context], word)
+    behind_two = np.where(found >= 0, behind_two, np.log10(PRIOR / (pairs[context] + PRIOR)) + shorter)
+
+    own = behind_one[tokens.pair]
+    own[tokens.inner] = behind_two[tokens.triple]
     starts = np.cumsum(tokens.sizes) - tokens.sizes
     return [tokens.sizes, np.add.reduceat((words[tokens.word] > 0).astype(np.int64), starts),
-            np.add.reduceat(chance[tokens.word], starts), np.add.reduceat(own[tokens.pair], starts)]
+            np.add.reduceat(chance[tokens.word], starts), np.add.reduceat(own, starts)]
 
 
 def model_scores(documents: DataFrame) -> DataFrame:
@@ -164,7 +212,7 @@ def model_scores(documents: DataFrame) -> DataFrame:
 
     Tokens are words between white space, A-Z lower-cased, and one end per text. The
     model learns from rows where ``training`` is true. ``base_score`` adds up the log10 chances of
-    the words alone, ``score`` their chances behind the word before. Null and empty texts
+    the words alone, ``score`` their chances behind the two words before. Null and empty texts
     have only their end. Without training rows all words are equally unlikely.
     """
     documents = documents.withColumn("training", F.coalesce("training", F.lit(False)))
@@ -177,11 +225,11 @@ def model_scores(documents: DataFrame) -> DataFrame:
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens(chunk.column("documents")[0].as_buffer())
         answers = answers.sort_by([("level", "ascending"), ("bucket", "ascending")])
-        totals: dict[int, list[np.ndarray]] = {1: [], 2: []}
+        totals: dict[int, list[np.ndarray]] = {1: [], 2: [], 3: [np.empty(0, np.int64)]}
         for level, n, data in zip(answers.column("level").to_pylist(), answers.column("size").to_pylist(),
                                   answers.column("counts")):
             totals[level].append(_unpacked(data.as_buffer(), n).astype(np.int64))
-        own = _scores(tokens, np.concatenate(totals[1]), np.concatenate(totals[2]), total, distinct)
+        own = _scores(tokens, *(np.concatenate(totals[n]) for n in (1, 2, 3)), total, distinct)
         training = tokens.training[np.cumsum(tokens.sizes) - 1]
         return pa.table({"doc_id": pa.array(tokens.ids, pa.int64()), "training": training, "n_tokens": own[0],
                          "n_known": own[1], "train_tokens": np.full(len(own[0]), total), "base_score": own[2],

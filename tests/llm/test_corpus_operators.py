@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -142,6 +143,28 @@ def test_model_scores_match_counts(documents, nothing):
     assert ngram_model.model_scores(nothing.withColumn("training", F.lit(True))).count() == 0
 
 
+def test_model_scores_use_two_words_of_context(documents):
+    """Every score equals the one from plain counts, up to the rounding of stored scores."""
+    texts = {r.doc_id: WORD.findall(lowered(r.text)) + [None] for r in documents.collect()}
+    counts = Counter()
+    for i, tokens in texts.items():
+        for at, token in enumerate(tokens if i % 4 else []):
+            before = [None, *tokens[:at]]
+            counts.update([(token,), (before[-1], token)] + [(*before[-2:], token)] * (at > 0))
+    total, distinct = sum(n for k, n in counts.items() if len(k) == 1), sum(len(k) == 1 for k in counts)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.5) / (total + 0.5 * (distinct + 1))
+        prior = ngram_model.PRIOR
+        return (counts[gram] + prior * chance(gram[1:])) / (counts[gram[:-1]] + prior)
+
+    for r in ngram_model.model_scores(documents.withColumn("training", F.col("doc_id") % 4 != 0)).collect():
+        own = [None, *texts[r.doc_id]]
+        expected = sum(np.log10(chance(tuple(own[max(0, i - 2):i + 1]))) for i in range(1, len(own)))
+        assert r.score == pytest.approx(expected, abs=1e-4 * len(own))
+
+
 def test_elias_fano_finds_every_value():
     rng = np.random.default_rng(0)
     for size, top in ((0, 5), (1, 1), (1, 10 ** 12), (1000, 1200), (3000, 1 << 40), (200, 1 << 62)):
