@@ -15,8 +15,9 @@ from clinic_workload.llm.tables import corpus_table, stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents in no known language (null texts and texts without letters); names missing languages."""
-    found = language.identify_language(docs, F.lit(True)).filter(F.col("lang_pred") != language.UNKNOWN)
+    """Drops null texts and texts without letters; names missing languages, ``und`` if none could be learned."""
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(lettered, F.lit(True))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

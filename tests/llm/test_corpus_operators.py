@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clinic_workload.llm import (contamination, language, main_text, near_duplicates, neighbours, ngram_model,
                                  packing, personal_data, quality, url_filter)
 from clinic_workload.llm.elias_fano import EliasFano
@@ -89,6 +90,12 @@ def test_language_of_texts(spark, nothing):
     assert language.identify_language(nothing, F.lit(True)).count() == 0
 
 
+def test_documents_without_any_language_stay(spark):
+    rows = [(1, "plain words", None, ""), (2, "12 !?", None, ""), (3, None, None, ""), (4, "été", None, "")]
+    kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, "und"), (4, "und")}
+
+
 def test_quality_separates_noise(spark, nothing):
     """Made-up labels: texts of symbols are bad."""
     rng = random.Random(2)
