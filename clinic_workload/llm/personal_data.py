@@ -29,6 +29,8 @@ _OTHER = len(KINDS)
 #: A mention takes the label of a kind that is at least this likely.
 MIN_PROBABILITY = 0.6
 ROUNDS = 12
+#: Digits that two ways to write a phone number share at least.
+MIN_SHARED = 7
 #: No kind is less likely than this for a mention's shape alone.
 MIN_SHARE = 0.05
 
@@ -96,6 +98,34 @@ def _key(mention: str) -> str:
     return mention.lower().rstrip(".") if "@" in mention else _DIGITS.sub("", mention)[-10:]
 
 
+def _national(digits: str) -> str:
+    return digits.lstrip("0")
+
+
+class Phones:
+    """Keys of phone numbers, found by any other way to write them.
+
+    Two numbers are the same if, without leading zeros, the digits of one end in the
+    other's: country and trunk prefixes may differ, and national numbers have any length.
+    """
+
+    def __init__(self, numbers: list[str]):
+        self.whole: dict[str, str] = {}
+        self.ends: dict[str, str] = {}
+        for number in numbers:
+            digits, key = _national(_DIGITS.sub("", number)), _key(number)
+            self.whole.setdefault(digits, key)
+            for i in range(len(digits) - MIN_SHARED + 1):
+                self.ends.setdefault(digits[i:], key)
+
+    def key(self, mention: str) -> str | None:
+        digits = _national(_DIGITS.sub("", mention))
+        if "@" in mention or not MIN_SHARED <= len(digits) <= 20:
+            return None
+        return self.ends.get(digits) or next(
+            (self.whole[digits[i:]] for i in range(len(digits) - MIN_SHARED + 1) if digits[i:] in self.whole), None)
+
+
 def _shape(mention: str) -> str:
     if "@" in mention:
         return "address"
@@ -107,13 +137,18 @@ def mentions(text: str, base: list[Span]) -> list[tuple[int, int, int | None, st
     """All mentions in order as (start, end, label if known, key, shape)."""
     found = [(a, b, kind, _key(text[a:b]), _shape(text[a:b])) for a, b, kind in base]
     taken = sorted((a, b) for a, b, _ in base)
+    known = {m[3] for m in found}
+    phones = Phones([text[a:b] for a, b, kind in base if kind == 3])
     i, reach = 0, 0
     for m in _MENTION.finditer(text):
         while i < len(taken) and taken[i][0] < m.end():
             reach = max(reach, taken[i][1])
             i += 1
         if reach <= m.start():
-            found.append((m.start(), m.end(), None, _key(m[0]), _shape(m[0])))
+            key = _key(m[0])
+            if key not in known and phones.whole:
+                key = phones.key(m[0]) or key
+            found.append((m.start(), m.end(), None, key, _shape(m[0])))
     return sorted(found, key=lambda x: x[:2])
 
 

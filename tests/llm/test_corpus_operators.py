@@ -222,6 +222,17 @@ def test_personal_data_patterns_and_repeats():
     assert personal_data.pattern_spans("1" * 50_000 + "a" * 50_000 + "@") == []
 
 
+@pytest.mark.parametrize("full, short", [
+    ("+33 1 23 45 67 89", "01 23 45 67 89"), ("+34 612 345 678", "612 345 678"), ("+45 32 12 34 56", "32 12 34 56"),
+    ("+33 1 23 45 67 89", "0033 1 23 45 67 89"), ("+33 1 23 45 67 89", "011 33 1 23 45 67 89"),
+    ("+7 912 345-67-89", "8 912 345-67-89")])
+def test_phone_numbers_repeat_in_national_form(full, short):
+    """Made-up numbers."""
+    text = f"Call {full}, at home {short}, order 7654321."
+    every = personal_data.find_spans(text, personal_data.Field({}))[1]
+    assert personal_data.redacted(text, every) == "Call [PHONE], at home [PHONE], order 7654321."
+
+
 def test_url_verdicts(spark):
     """Made-up hosts."""
     urls = ["http://a.example.org/es/1", "http://example.org/en/12", "http://b.org", "https://X.Casino-win.net/a?b",
