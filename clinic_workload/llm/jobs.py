@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_workload.llm import (contamination, language, main_text, near_duplicates, neighbours, ngram_model,
-                                 packing, personal_data, quality, url_filter)
+                                 packing, personal_data, quality, resampling, token_counts, url_filter)
 from clinic_workload.llm.tables import corpus_table, crc_remainder
 
 #: URL rules: verdict, host (with its subdomains), start of the path.
@@ -103,3 +103,16 @@ def run_language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame
     return ngram_model.model_scores(documents).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
         "score")
+
+
+def run_target_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark."""
+    return resampling.resampled(corpus_table(spark, source_dir, "documents"),
+                                corpus_table(spark, source_dir, "benchmark")).drop("n_words")
+
+
+def run_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096 tokens."""
+    counts = token_counts.token_counts(corpus_table(spark, source_dir, "documents"),
+                                       tokenizer_file(name="piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
