@@ -1,9 +1,9 @@
 """Token counts of whole texts, without their token ids.
 
-Texts are cut into pre-tokens: a run of spaces with the word behind it, or a line break.
-No piece of the vocabulary reaches from one pre-token into the next, so a text has as many
-tokens as its pre-tokens together. Each distinct pre-token is encoded once for the whole
-corpus, and its count is joined to the frequencies per document.
+Texts are cut into pre-tokens: a run of letters or of other characters, each with the spaces
+before it, or a line break. No piece of the vocabulary reaches from one pre-token into the
+next, so a text has as many tokens as its pre-tokens together. Each distinct pre-token is
+encoded once for the whole corpus, and its count is joined to the frequencies per document.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from sentencepiece import SentencePieceProcessor
 
 from clinic_workload.llm.tables import stored
 
-PRE_TOKEN = re.compile("\n| *[^ \n]+| +")
+#: The superscript two counts as a mark, as vocabularies join it with marks.
+PRE_TOKEN = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+|\n| +")
 #: Pre-tokens a task counts together before it passes them on.
 MEMORY_PRE_TOKENS = 500_000
 #: The most frequent pre-tokens go to every task, at most so many and none longer than this;
@@ -50,7 +51,8 @@ def check_pieces(model: bytes) -> None:
     pieces = encoder(model)
     for i in range(pieces.get_piece_size()):
         piece = pieces.id_to_piece(i)
-        if "▁" in piece.lstrip("▁") or ("\n" in piece and len(piece) > 1):
+        special = pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i)
+        if not special and not PRE_TOKEN.fullmatch(piece.replace("▁", " ")):
             raise ValueError(f"piece {i} of the vocabulary reaches across pre-tokens: {piece!r}")
 
 
