@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import month_start, us_week_number, week_key, week_start_sunday
 from clinic_workload.functions.numeric import ratio
-from clinic_workload.operators import adoption, closure, roster
+from clinic_workload.operators import adoption, closure, intervals, roster
 from clinic_workload.plans.closure_jobs import deduplicated_closure_weeks
 from clinic_workload.plans.deliveries import delivery_number, with_position
-from clinic_workload.sources.sinks import MergeLog, Progress, kept_folder
+from clinic_workload.sources.sinks import MergeLog, Progress, computed_once, kept_folder
 from clinic_workload.sources.tables import InputTables
 
 REPORT_COLUMNS = ["visit_prov_id", "prov_name", "week_start", "total_amb_encounters",
@@ -233,3 +234,88 @@ def run_ambient_session_status_mix(spark: SparkSession, source_dir: str) -> Data
                  count_if(status == "ERROR").alias("failed"),
                  count_if(F.col("session_status").isNull()).alias("unknown_status"))
             .withColumn("completed_share", ratio(F.col("completed"), F.col("sessions"))))
+
+
+def run_session_slot_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open schedule slot during which each ambient session began, and how far into it."""
+    tables = InputTables(spark, source_dir)
+    visits = tables.encounters.select("pat_enc_csn_id", F.col("visit_prov_id").alias("prov_id"))
+    sessions = (tables.ambient_sessions.dropDuplicates(["session_id"])
+                .select("session_id", "pat_enc_csn_id", "session_start_dttm").join(visits, "pat_enc_csn_id", "left"))
+    return intervals.sessions_in_slots(sessions, tables.slots)
+
+
+def run_adoption_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each specialty's providers not yet using ambient documentation, by week since the pilot start.
+
+    The Kaplan-Meier estimate: a provider who never used it counts until the week of its
+    last visit. Totals are per specialty and week, so the windows hold one row per week.
+    """
+    tables = InputTables(spark, source_dir)
+    first_week = week_start_sunday(F.lit(adoption.PILOT_START))
+    week = F.floor(F.datediff("week_start", first_week) / 7).cast("int")
+    begun = F.min(F.when(F.col("ambient_used") == 1, week))
+    providers = (flagged_eligible(tables).filter(F.col("visit_prov_id").isNotNull())
+                 .groupBy(F.col("visit_prov_id").alias("prov_id"))
+                 .agg(F.coalesce(begun, F.max(week)).alias("week"), begun.isNotNull().alias("_adopted")))
+    specialties = roster.specialty_pivot(tables.provider_specialties, tables.specialties)
+    weeks = (providers.join(specialties.select("prov_id", "specialty"), "prov_id", "left")
+             .groupBy("specialty", "week").agg(F.count_if("_adopted").alias("adopted"),
+                                               F.count_if(~F.col("_adopted")).alias("left_unused")))
+    by_week = Window.partitionBy("specialty").orderBy("week")
+    later = Window.partitionBy("specialty").orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, 0)
+    return (weeks.withColumn("at_risk", F.sum(F.col("adopted") + F.col("left_unused")).over(later))
+            .withColumn("share_without", F.product(1 - F.col("adopted") / F.col("at_risk")).over(
+                by_week.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("specialty", "week", "at_risk", "adopted", "left_unused", "share_without"))
+
+
+def department_scores(links: DataFrame, near: DataFrame, going_on: float) -> DataFrame:
+    """Chance per department that a walk which has just reached it finds a user.
+
+    ``near`` has the chance that the next provider is a user, ``links`` the chance that it
+    is not and leads to ``other``. Both are totals over all providers: at most one row per
+    pair of departments, which are a lookup table, so the last step runs in the driver.
+    """
+    direct = near.orderBy("department_id").toPandas()
+    known = dict(zip(direct.department_id, range(len(direct))))
+    steps = links.toPandas()
+    start, end = (np.array([known[d] for d in steps[c]], dtype=int) for c in ("department_id", "other"))
+    own = direct.near.to_numpy(dtype=float)
+    scores, change = own, 1.0
+    while change > 1e-13:
+        after = own + going_on * np.bincount(start, steps.chance * scores[end], len(own))
+        scores, change = after, np.abs(after - scores).max(initial=0)
+    return links.sparkSession.createDataFrame(
+        list(zip(direct.department_id.tolist(), own.tolist(), scores.tolist())),
+        "department_id bigint, near double, score double")
+
+
+def run_adoption_spread(spark: SparkSession, source_dir: str, stop: float = 0.15) -> DataFrame:
+    """How near each provider without ambient use is to its users through shared departments.
+
+    A walk goes from a provider to one of its departments and on to a provider there, both
+    in proportion to encounters, and ends before each step with the chance ``stop``.
+    ``score`` is the chance that it reaches a user, ``direct_score`` that one step does.
+    """
+    visits = flagged_eligible(InputTables(spark, source_dir)).filter(F.col("visit_prov_id").isNotNull())
+    in_department = F.col("department_id").isNotNull()
+    places = computed_once(
+        visits.groupBy(F.col("visit_prov_id").alias("prov_id"), "department_id")
+        .agg(F.count(F.lit(1)).alias("visits"), F.max("ambient_used").alias("used")))
+    providers = places.groupBy("prov_id").agg((F.max("used") == 1).alias("user"),
+                                              F.sum(F.when(in_department, F.col("visits"))).alias("_all"))
+    placed = places.filter(in_department).drop("used").join(providers, "prov_id")
+    departments = placed.groupBy("department_id").agg(
+        F.sum("visits").alias("_total"), (F.sum(F.when(F.col("user"), F.col("visits")).otherwise(0)) / F.sum("visits"))
+        .alias("near"))
+    others = placed.filter(~F.col("user")).select(
+        "prov_id", "department_id", "visits", (F.col("visits") / F.col("_all")).alias("share"))
+    onward = others.select("prov_id", F.col("department_id").alias("other"), "share")
+    links = (others.drop("share").join(onward, "prov_id").groupBy("department_id", "other")
+             .agg(F.sum(F.col("visits") * F.col("share")).alias("_sum")).join(departments, "department_id")
+             .select("department_id", "other", (F.col("_sum") / F.col("_total")).alias("chance")))
+    scores = department_scores(links, departments.select("department_id", "near"), 1 - stop)
+    return others.join(scores, "department_id").groupBy("prov_id").agg(
+        F.sum(F.col("share") * F.col("near")).alias("direct_score"),
+        (F.sum(F.col("share") * F.col("score")) * (1 - stop)).alias("score"))

@@ -116,3 +116,41 @@ SELECT e.visit_prov_id, e.week_start, CAST(count(*) AS BIGINT) AS sessions,
          AS completed_share
 FROM sessions s JOIN eligible e ON e.pat_enc_csn_id = s.pat_enc_csn_id
 GROUP BY 1, 2"""
+
+SESSION_SLOT_MATCH = """WITH
+sessions AS (
+  SELECT DISTINCT a.session_id, a.pat_enc_csn_id, e.visit_prov_id AS prov_id, a.session_start_dttm
+  FROM ambient_sessions a LEFT JOIN encounters e USING (pat_enc_csn_id)),
+opened AS (
+  SELECT DISTINCT prov_id, slot_begin_time, slot_length, department_id FROM slots
+  WHERE appt_number = 0 AND upper(rtrim(day_held_yn)) = 'N' AND upper(rtrim(time_held_yn)) = 'N'
+    AND upper(rtrim(day_unavail_yn)) = 'N' AND upper(rtrim(time_unavail_yn)) = 'N'),
+matches AS (
+  SELECT s.*, o.slot_begin_time, o.slot_length, o.department_id,
+         count(o.prov_id) OVER (PARTITION BY s.session_id) AS matching_slots,
+         row_number() OVER (PARTITION BY s.session_id
+                            ORDER BY o.slot_begin_time DESC, o.slot_length, o.department_id NULLS LAST) AS place
+  FROM sessions s LEFT JOIN opened o ON o.prov_id = s.prov_id AND o.slot_begin_time <= s.session_start_dttm
+    AND s.session_start_dttm < o.slot_begin_time + to_minutes(CAST(o.slot_length AS BIGINT)))
+SELECT session_id, pat_enc_csn_id, prov_id, session_start_dttm, matching_slots, slot_begin_time, slot_length,
+       department_id, date_diff('microsecond', slot_begin_time, session_start_dttm) // 60000000 AS minutes_into_slot
+FROM matches WHERE place = 1"""
+
+# Each week's share is the product over all weeks up to it, written out per pair of weeks.
+ADOPTION_SURVIVAL = f"""WITH {ROSTER_CTES}, {ELIGIBLE},
+providers_seen AS (
+  SELECT e.visit_prov_id AS prov_id,
+         min(CASE WHEN a.pat_enc_csn_id IS NOT NULL THEN (week_start - DATE '2024-03-03') // 7 END) AS begun,
+         max((week_start - DATE '2024-03-03') // 7) AS last_seen
+  FROM eligible e LEFT JOIN ambient_sessions a USING (pat_enc_csn_id)
+  WHERE e.visit_prov_id IS NOT NULL GROUP BY 1),
+ends AS (SELECT v.specialty, coalesce(begun, last_seen) AS week, begun IS NOT NULL AS adopted
+         FROM providers_seen LEFT JOIN pivoted v USING (prov_id)),
+weeks AS (
+  SELECT w.specialty, w.week, count(*) AS at_risk, count(*) FILTER (e.week = w.week AND e.adopted) AS adopted,
+         count(*) FILTER (e.week = w.week AND NOT e.adopted) AS left_unused
+  FROM (SELECT DISTINCT specialty, week FROM ends) w
+  JOIN ends e ON e.specialty IS NOT DISTINCT FROM w.specialty AND e.week >= w.week GROUP BY ALL)
+SELECT w.specialty, CAST(w.week AS INTEGER) AS week, w.at_risk, w.adopted, w.left_unused,
+       product(1 - u.adopted / u.at_risk) AS share_without
+FROM weeks w JOIN weeks u ON u.specialty IS NOT DISTINCT FROM w.specialty AND u.week <= w.week GROUP BY ALL"""

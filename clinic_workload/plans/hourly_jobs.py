@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import in_window, reporting_window, week_start_sunday
 from clinic_workload.functions.numeric import ratio
-from clinic_workload.operators import activity, schedule
+from clinic_workload.operators import activity, intervals, schedule
 from clinic_workload.plans.hourly import REPORT_COLUMNS, hourly_activity_by_month, hourly_activity_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
 from clinic_workload.sources.sinks import kept_folder, read_kept, replace_partition, replace_table
@@ -82,6 +82,11 @@ def run_scheduled_minutes_split_midnight(spark: SparkSession, source_dir: str,
     return schedule.scheduled_minutes_split_midnight(month(spark, source_dir, as_of).bookable)
 
 
+def run_merged_scheduled_minutes(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Real clinic time per provider and clock hour: minutes covered by at least one slot, and the slots' own."""
+    return intervals.merged_minutes(month(spark, source_dir, as_of).bookable)
+
+
 def run_clinic_day_flags(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Per provider-day with scheduled-minute rows, whether any hour has minutes."""
     return schedule.clinic_day_flags(month(spark, source_dir, as_of).scheduled)

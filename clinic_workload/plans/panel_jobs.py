@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from clinic_workload.functions.dates import month_start, week_start_sunday
 from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import adoption, closure
+from clinic_workload.operators.resamples import DECIMALS, resampled_intervals
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID
 from clinic_workload.plans.adoption_jobs import flagged_eligible, run_ambient_first_use
 from clinic_workload.plans.closure_jobs import deduplicated_closure_weeks
 from clinic_workload.plans.hourly import measure_rows
 from clinic_workload.plans.pilot_jobs import PILOT_FIRST_WEEK, PilotYear
 from clinic_workload.plans.workload_jobs import GRAND_TOTAL, TOTAL
-from clinic_workload.sources.sinks import kept_folder, read_kept, replace_table
+from clinic_workload.sources.sinks import computed_once, kept_folder, read_kept, replace_table
 from clinic_workload.sources.tables import InputTables
 
 WEEK = ["prov_id", "week_start"]
+OUTCOMES = ["active_minutes", "after_hours_minutes", "encounters", "mean_close_days"]
 
 
 def provider_weeks(pilot: PilotYear) -> DataFrame:
@@ -77,40 +79,63 @@ def run_ambient_event_study(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.avg("mean_close_days").alias("mean_close_days")))
 
 
+def nearest_offers(levels: DataFrame) -> DataFrame:
+    """``levels`` with the nearest offer at or below, and at or above, each one's minutes in its group.
+
+    ``levels`` has one row per ``group`` and ``before_minutes``, with or without an
+    ``offer``. The rows are dealt into ranges of their order; what a range lacks at its
+    ends comes from the ranges beside it, so no task holds a whole group.
+    """
+    ranged = computed_once(levels.repartitionByRange("group", "before_minutes")
+                           .withColumn("range", F.spark_partition_id()))
+    offered = F.when(F.col("offer").isNotNull(), F.col("before_minutes"))
+    ends = ranged.groupBy("group", "range").agg(F.min_by("offer", offered).alias("lowest"),
+                                                F.max_by("offer", offered).alias("highest"))
+
+    def last(column: str, keys: list[str], order: Column, to: int) -> Column:
+        return F.last(column, ignorenulls=True).over(
+            Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, to))
+    ends = ends.select("group", "range", last("highest", ["group"], F.asc("range"), -1).alias("_lower"),
+                       last("lowest", ["group"], F.desc("range"), -1).alias("_higher"))
+    own, minutes = ["group", "range"], "before_minutes"
+    return (ranged.withColumn("below", last("offer", own, F.asc(minutes), 0))
+            .withColumn("above", last("offer", own, F.desc(minutes), 0)).join(ends, own)
+            .select("group", minutes, F.coalesce("below", "_lower").alias("below"),
+                    F.coalesce("above", "_higher").alias("above")))
+
+
 def matched_pairs(panel: DataFrame, users: DataFrame) -> DataFrame:
     """Each pilot user with the non-user nearest in after-hours minutes before the pilot.
 
     Non-users of the same specialty come first; only a specialty without any falls
-    back to all of them. All providers of a group are sorted by their minutes, so the
-    nearest on either side is a neighbour in that order and no pairs are listed.
+    back to all of them. In the order of their minutes the nearest on either side is a
+    neighbour, so no pairs are listed. Among equal minutes the smallest id wins.
     """
     before = F.col("week_start") < F.lit(PILOT_FIRST_WEEK)
     minutes = F.col("after_hours_minutes")
-    own = (panel.groupBy("prov_id").agg(
+    specialty = F.coalesce(F.concat(F.lit("specialty "), "specialty"), F.lit("no specialty"))
+    own = computed_once(panel.groupBy("prov_id").agg(
         F.coalesce(F.sum(F.when(before, minutes)), F.lit(0)).cast(GRAND_TOTAL).alias("before_minutes"),
         (F.avg(F.when(~before, minutes.cast("double"))) - F.avg(F.when(before, minutes.cast("double"))))
-        .alias("change")).join(users.select("prov_id", "specialty", "pilot_user"), "prov_id"))
-    own = own.withColumn("_same", F.max(~F.col("pilot_user")).over(Window.partitionBy("specialty")))
-    # Group 0 pools all specialties: every non-user is offered there too.
-    groups = F.when(F.col("pilot_user"), F.array(F.col("_same").cast("int"))).otherwise(F.array(F.lit(0), F.lit(1)))
-    placed = own.withColumn("_own", F.explode(groups)).withColumn(
-        "_group", F.when(F.col("_own") == 1, F.struct(F.lit(1).alias("own"), F.col("specialty").alias("name")))
-        .otherwise(F.struct(F.lit(0).alias("own"), F.lit(None).cast("string").alias("name"))))
-    offer = F.when(~F.col("pilot_user"), F.struct("before_minutes", "prov_id", "change"))
-    # Among equal minutes the smallest id wins, so only that provider is offered.
-    equal = Window.partitionBy("_group", "before_minutes")
-    placed = placed.withColumn("_offer", F.min(offer).over(equal))
-    order = Window.partitionBy("_group").orderBy("before_minutes")
-    below = F.last("_offer", ignorenulls=True).over(order.rangeBetween(Window.unboundedPreceding, 0))
-    above = F.first("_offer", ignorenulls=True).over(order.rangeBetween(0, Window.unboundedFollowing))
-    pairs = placed.withColumn("_below", below).withColumn("_above", above).filter("pilot_user")
+        .alias("change")).join(users.select("prov_id", "specialty", "pilot_user"), "prov_id")
+        .withColumn("_specialty", specialty))
+    same = own.groupBy("_specialty").agg(F.max(~F.col("pilot_user")).alias("_same"))
+    everyone = F.lit("all")
+    pilot_users = own.filter("pilot_user").join(same, "_specialty").withColumn(
+        "group", F.when(F.col("_same"), F.col("_specialty")).otherwise(everyone))
+    offers = own.filter(~F.col("pilot_user")).select(
+        F.explode(F.array("_specialty", everyone)).alias("group"), "before_minutes",
+        F.struct("before_minutes", "prov_id", "change").alias("offer"))
+    levels = (offers.unionByName(pilot_users.select("group", "before_minutes"), allowMissingColumns=True)
+              .groupBy("group", "before_minutes").agg(F.min("offer").alias("offer")))
+    pairs = pilot_users.join(nearest_offers(levels), ["group", "before_minutes"])
 
     def distance(side: str) -> Column:
         return F.when(F.col(side).isNotNull(), F.struct(
             F.abs(F.col(f"{side}.before_minutes") - F.col("before_minutes")).alias("away"),
             F.col(f"{side}.prov_id").alias("prov_id"), F.col(f"{side}.before_minutes").alias("minutes"),
             F.col(f"{side}.change").alias("change")))
-    pairs = pairs.withColumn("_match", F.least(distance("_below"), distance("_above")))
+    pairs = pairs.withColumn("_match", F.least(distance("below"), distance("above")))
     return pairs.select("prov_id", "specialty",
                         F.when(F.col("_match").isNotNull(), F.col("_same")).alias("same_specialty"),
                         F.col("_match.prov_id").alias("match_prov_id"), "before_minutes",
@@ -125,34 +150,59 @@ def run_pilot_matched_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return matched_pairs(provider_weeks(pilot), pilot.pilot_users())
 
 
-def run_pilot_effect_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per outcome, how much ambient users changed beyond their matches, with a standard error."""
-    pilot = PilotYear(spark, source_dir)
-    panel = run_provider_week_panel(spark, source_dir)
-    outcomes = ["active_minutes", "after_hours_minutes", "encounters", "mean_close_days"]
+def paired_changes(panel: DataFrame, users: DataFrame) -> DataFrame:
+    """``outcome, user, match, user_change, match_change`` of every matched pair that has both changes."""
     before = F.col("week_start") < F.lit(PILOT_FIRST_WEEK)
     changes = panel.groupBy("prov_id").agg(*[
         (F.avg(F.when(~before, F.col(c).cast("double"))) - F.avg(F.when(before, F.col(c).cast("double")))).alias(c)
-        for c in outcomes])
+        for c in OUTCOMES])
 
     def of(side: str) -> DataFrame:
-        return changes.select(F.col("prov_id").alias(side), F.struct(*outcomes).alias(f"_{side}"))
-    pairs = (matched_pairs(panel, pilot.pilot_users()).filter(F.col("match_prov_id").isNotNull())
+        return changes.select(F.col("prov_id").alias(side), F.struct(*OUTCOMES).alias(f"_{side}"))
+    pairs = (matched_pairs(panel, users).filter(F.col("match_prov_id").isNotNull())
              .select(F.col("prov_id").alias("user"), F.col("match_prov_id").alias("match"))
              .join(of("user"), "user").join(of("match"), "match"))
-    sides = F.array(*[F.struct(F.lit(c).alias("outcome"), F.col(f"_user.{c}").alias("u"), F.col(f"_match.{c}").alias("m"))
-                      for c in outcomes])
-    both = F.col("u").isNotNull() & F.col("m").isNotNull()
-    found = (pairs.select(F.explode(sides).alias("_o")).select("_o.*").filter(both).groupBy("outcome")
-             .agg(F.count(F.lit(1)).alias("pairs"), F.avg("u").alias("pilot_change"), F.avg("m").alias("match_change"),
-                  F.stddev_samp(F.col("u") - F.col("m")).alias("_deviation")))
-    names = spark.createDataFrame([(c,) for c in outcomes], "outcome string")
+    sides = F.array(*[F.struct(F.lit(c).alias("outcome"), F.col(f"_user.{c}").alias("user_change"),
+                               F.col(f"_match.{c}").alias("match_change")) for c in OUTCOMES])
+    return (pairs.select("user", "match", F.explode(sides).alias("_o")).select("user", "match", "_o.*")
+            .filter(F.col("user_change").isNotNull() & F.col("match_change").isNotNull()))
+
+
+def effects(changes: DataFrame) -> DataFrame:
+    """Per outcome the mean changes of ``paired_changes``, their difference and its standard error."""
+    apart = F.col("user_change") - F.col("match_change")
+    found = changes.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("user_change").alias("pilot_change"),
+        F.avg("match_change").alias("match_change"), F.stddev_samp(apart).alias("_deviation"))
+    names = changes.sparkSession.createDataFrame([(c,) for c in OUTCOMES], "outcome string")
     return names.join(found, "outcome", "left").select(
         "outcome", F.coalesce("pairs", F.lit(0).cast("bigint")).alias("pairs"), "pilot_change", "match_change",
         (F.col("pilot_change") - F.col("match_change")).alias("effect"),
         F.when(F.col("pairs") > 1, F.col("_deviation") / F.sqrt("pairs")).alias("std_error"))
 
 
+def run_pilot_effect_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per outcome, how much ambient users changed beyond their matches, with a standard error."""
+    return effects(paired_changes(run_provider_week_panel(spark, source_dir),
+                                  PilotYear(spark, source_dir).pilot_users()))
+
+
+def run_pilot_effect_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each effect of the pilot with a 95% interval from resamples of providers, not of pairs.
+
+    One non-user may be the match of several ambient users, so their pairs rise and fall together.
+    """
+    changes = computed_once(paired_changes(run_provider_week_panel(spark, source_dir),
+                                           PilotYear(spark, source_dir).pilot_users()))
+    intervals = resampled_intervals(changes.select(
+        F.col("outcome").alias("name"), F.col("user").alias("one"), F.col("match").alias("other"),
+        (F.col("user_change") - F.col("match_change")).alias("difference"))).withColumnRenamed("name", "outcome")
+    several = F.col("pairs") > 1
+    return effects(changes).join(intervals, "outcome", "left").select(
+        "outcome", "pairs", F.round("effect", DECIMALS).alias("effect"),
+        *[F.when(several, F.col(side)).alias(side) for side in ("low", "high")])
+
+
 def run_pilot_activity_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per EHR activity, how weekly minutes changed for ambient users compared with other providers."""
     pilot = PilotYear(spark, source_dir)

@@ -14,12 +14,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import sunday_weeks, week_start_sunday
 from clinic_workload.operators import adoption
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID
+from clinic_workload.operators.segments import period_starts
 from clinic_workload.plans.hourly import measure_rows
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
 from clinic_workload.plans.workload_jobs import TOTAL
@@ -136,6 +137,24 @@ def run_after_hours_trend_slope(spark: SparkSession, source_dir: str) -> DataFra
         F.avg("minutes").alias("mean_minutes"))
 
 
+def run_after_hours_change_points(spark: SparkSession, source_dir: str, shortest: int = 4) -> DataFrame:
+    """Periods of at least ``shortest`` weeks in which a provider's after-hours minutes stayed at one level."""
+    pilot = PilotYear(spark, source_dir)
+    weeks = F.sort_array(F.collect_list(F.struct("x", "week_start", "minutes")))
+    series = (pilot.dense_weeks(pilot.weekly_measure(AFTER_HOURS_ID)).groupBy("prov_id").agg(weeks.alias("_weeks"))
+              .withColumn("_starts", period_starts(F.col("_weeks.minutes"), shortest)))
+    place = F.col("_place")
+    ends = F.coalesce(F.get("_starts", place + 1), F.size("_weeks"))
+    periods = (series.select("*", F.posexplode("_starts").alias("_place", "_start"))
+               .withColumn("weeks", ends - F.col("_start"))
+               .withColumn("mean_minutes", F.aggregate(
+                   F.slice("_weeks", F.col("_start") + 1, F.col("weeks")), F.lit(0.0),
+                   lambda total, week: total + week["minutes"]) / F.col("weeks")))
+    before = F.lag("mean_minutes").over(Window.partitionBy("prov_id").orderBy("_place"))
+    return periods.select("prov_id", F.get("_weeks", F.col("_start"))["week_start"].alias("start_week"), "weeks",
+                          "mean_minutes", (F.col("mean_minutes") - before).alias("change"))
+
+
 def hour_profiles(work: Workload) -> tuple[DataFrame, list[str]]:
     """Per roster provider: 72 features, mean minutes per window day of each
     of the three summary measures in each clock hour."""

@@ -1,5 +1,6 @@
 """The provider-week panel and the comparisons built on it, recomputed with pandas."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -72,6 +73,27 @@ def test_matched_pairs_and_effect(spark, sf, panel, users):
         assert r.effect == pytest.approx(apart.mean()) and r.std_error == pytest.approx(apart.sem())
 
 
+def test_effect_intervals(spark, sf, panel, users):
+    """Against a plain bootstrap with other random weights."""
+    expected, rng = matches(panel, users), np.random.default_rng(3)
+    report = {r.outcome: r for r in panel_jobs.run_pilot_effect_report(spark, sf).collect()}
+    rows = panel_jobs.run_pilot_effect_intervals(spark, sf).collect()
+    assert {r.outcome for r in rows} == set(OUTCOMES)
+    for r in rows:
+        change = changes(panel, r.outcome)
+        apart = {u: change.get(u) - change.get(m) for u, (m, _) in expected.items()}
+        pairs = [(u, expected[u][0], d) for u, d in apart.items() if pd.notna(d)]
+        assert (r.pairs, r.effect) == (report[r.outcome].pairs, pytest.approx(report[r.outcome].effect))
+        members = sorted({p for pair in pairs for p in pair[:2]})
+        place = {p: i for i, p in enumerate(members)}
+        drawn = rng.poisson(1, (20_000, len(members)))
+        weights = drawn[:, [place[u] for u, _, _ in pairs]] * drawn[:, [place[m] for _, m, _ in pairs]]
+        kept = weights.sum(axis=1) > 0
+        means = (weights @ [d for *_, d in pairs])[kept] / weights.sum(axis=1)[kept]
+        low, high = np.quantile(means, [0.01, 0.04]), np.quantile(means, [0.96, 0.99])
+        assert low[0] - 1e-9 <= r.low <= low[1] + 1e-9 and high[0] - 1e-9 <= r.high <= high[1] + 1e-9
+
+
 def test_retention_starts_whole(spark, sf):
     rows = panel_jobs.run_ambient_retention_cohorts(spark, sf).toPandas()
     assert (rows[rows.months_since == 0].retention == 1).all()

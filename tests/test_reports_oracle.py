@@ -2,8 +2,8 @@
 
 import pytest
 
-from clinic_workload.plans import adoption_jobs, closure_jobs, quality_jobs, workload_jobs
-from clinic_workload.plans import adoption_sql, closure_sql, workload_sql
+from clinic_workload.plans import adoption_jobs, closure_jobs, hourly_jobs, quality_jobs, workload_jobs
+from clinic_workload.plans import adoption_sql, closure_sql, hourly_sql, workload_sql
 
 from oracle import assert_same
 
@@ -50,6 +50,9 @@ CASES = [
     ("slot_exclusion_breakdown", quality_jobs.run_slot_exclusion_breakdown,
      workload_sql.SLOT_EXCLUSION_BREAKDOWN),
     ("midnight_lost_minutes", quality_jobs.run_midnight_lost_minutes, workload_sql.MIDNIGHT_LOST_MINUTES),
+    ("merged_scheduled_minutes", hourly_jobs.run_merged_scheduled_minutes, hourly_sql.MERGED_SCHEDULED_MINUTES),
+    ("session_slot_match", adoption_jobs.run_session_slot_match, adoption_sql.SESSION_SLOT_MATCH),
+    ("adoption_survival", adoption_jobs.run_adoption_survival, adoption_sql.ADOPTION_SURVIVAL),
 ]
 
 
