@@ -98,8 +98,8 @@ def language_profiles(documents: DataFrame, size: int = PROFILE_SIZE) -> Profile
             .select(F.lower("text").alias("text"), "lang")
             .mapInArrow(count, "lang string, code long, n long")
             .groupBy("lang", "code").agg(F.sum("n").alias("n"))
-            .withColumn("rank", F.row_number().over(by_rank) - 1).filter(F.col("rank") < size)
-            .select("lang", "code", "rank").collect())
+            .withColumn("place", F.row_number().over(by_rank)).filter(F.col("place") <= size)
+            .select("lang", "code", F.col("place") - 1).collect())
     return Profiles([tuple(r) for r in rows], size)
 
 

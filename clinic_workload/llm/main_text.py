@@ -33,6 +33,11 @@ from clinic_workload.llm.tables import stored, url_host
 #: Pages with different texts that a token must be on before it can belong to a template.
 MIN_PAGES = 8
 
+#: Elements within each other that are told apart; deeper ones count as text of the last of them.
+MAX_DEPTH = 512
+#: Vectors are added modulo this, so that each token's sum fits into a long.
+VECTOR_RANGE = 1 << 62
+
 #: Elements that structure a page; the path of a token consists of these.
 CONTAINERS = frozenset("body header nav main article section aside footer div form ul ol dl table "
                        "figure details dialog menu".split())
@@ -41,8 +46,10 @@ BLOCKS = CONTAINERS | frozenset("html head title p h1 h2 h3 h4 h5 h6 li dt dd tr
                                 "caption pre blockquote address hr figcaption summary fieldset legend option "
                                 "center hgroup search".split())
 #: Elements whose text is never shown as part of an article.
-SILENT = frozenset("script style noscript template head title svg math iframe object select button textarea "
+SILENT = frozenset("script style noscript template head title svg iframe object select button textarea "
                    "canvas audio video datalist label input".split())
+#: Elements of a page's head. Any other one begins the body, as the head's end tag is optional.
+HEAD = frozenset("head title meta link base script style noscript template".split())
 #: Elements, and words of class and id attributes, that mark text beside the article.
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset("ad ads advert advertisement adverts sponsor sponsored promo banner cookie cookies consent "
@@ -56,9 +63,10 @@ ARTICLE_WORDS = frozenset("article content post entry story main".split())
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(?!svg\b[^>]*/>)(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
+_NO_TAG = re.compile("<(?!!--)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -96,7 +104,10 @@ def read_page(page: str) -> Iterator[tuple[str, str, Element, bool]]:
     and ``text`` is markup-free text with its character references still in place.
     """
     root = Element("body", "", None)
-    stack, silent, links, at = [root], None, 0, 0
+    stack, silent, links, at, deeper = [root], None, 0, 0, 0
+    # Behind the last ">" there is no tag, and looking for one would scan the rest again and again.
+    last = page.rfind(">") + 1
+    page = page[:last] + _NO_TAG.sub("&lt;", page[last:])
     for m in _PIECE.finditer(page):
         if m.start() > at and not silent:
             yield "text", page[at:m.start()], stack[-1], links > 0
@@ -105,19 +116,22 @@ def read_page(page: str) -> Iterator[tuple[str, str, Element, bool]]:
         if not name:
             continue
         if silent:
-            if m[2] and name == silent or name == "body":
+            begins_body = name == "body" or silent == "head" and name not in HEAD
+            if m[2] and name == silent or begins_body:
                 silent = None
-            if name != "body":
+            if not begins_body:
                 continue
         if name in SILENT:
-            silent = None if m[2] or name == "input" else name
+            silent = None if m[2] or name == "input" or m[4].endswith("/") else name
         elif name == "a":
             links = 0 if m[2] else 1
         elif name == "br":
             yield "text", " ", stack[-1], links > 0
         elif name in CONTAINERS and name != "body":
             yield "break", "", stack[-1], False
-            if not m[2]:
+            if deeper or not m[2] and len(stack) == MAX_DEPTH:
+                deeper += -1 if m[2] else 1
+            elif not m[2]:
                 stack.append(Element(name, m[4], stack[-1]))
                 yield "open", "", stack[-1], False
             elif any(e.name == name for e in stack[1:]):
@@ -188,11 +202,11 @@ def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             vectors: dict[int, int] = {}
             for token, times in seen.items():
                 if (vector := vectors.get(times)) is None:
-                    vector = vectors[times] = xxhash.xxh64_intdigest(f"{number}:{times}") >> 1
+                    vector = vectors[times] = xxhash.xxh64_intdigest(f"{number}:{times}") % VECTOR_RANGE
                 if (own := sums.get((host, token))) is None:
                     sums[host, token] = [vector, mark]
                 else:
-                    own[0] ^= vector
+                    own[0] = (own[0] + vector) % VECTOR_RANGE
                     own[1] |= mark
         if len(sums) > 200_000:
             yield flush()
@@ -201,9 +215,10 @@ def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """One row per host with text in its template: ``host`` and ``fixed``, the keys of that text."""
+    vector = F.sum(F.col("vector").cast("decimal(38,0)")) % F.lit(VECTOR_RANGE).cast("decimal(38,0)")
     tokens = (pages.select("page_id", "url", "html")
               .mapInPandas(page_tokens, "host string, token string, vector long, marks long")
-              .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.bit_or("marks").alias("marks"))
+              .groupBy("host", "token").agg(vector.alias("vector"), F.bit_or("marks").alias("marks"))
               .filter(F.bit_count("marks") >= MIN_PAGES))
     token = F.col("token")
     is_text, closes = token.startswith("#"), token.endswith(">")

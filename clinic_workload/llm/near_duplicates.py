@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -277,27 +278,47 @@ def _exact_links(members: DataFrame) -> DataFrame:
     return members.groupBy("group").applyInArrow(link, "a long, b long")
 
 
+def _beside_lead(nodes: DataFrame) -> DataFrame:
+    """Members of large nodes, each with the node's smallest id as ``lead`` if they may be near copies.
+
+    Of those that nearly equal the lead, only the lead itself goes on (``on``): whatever is
+    similar to them is found through it.
+    """
+    leads = nodes.groupBy("node").agg(F.min("id").alias("first"), F.min_by("signature", "id").alias("other"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            alike = (_matrix(batch.column(2)) == _matrix(batch.column(4))).sum(axis=1)
+            ids, first = batch.column(0).to_numpy(), batch.column(3).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(first, mask=(alike < LOOSE * SIGNATURE) | (ids == first)),
+                 pa.array((alike < SIGNATURE - 2) | (ids == first))], ["id", "node", "signature", "lead", "on"])
+
+    return (nodes.join(leads, "node").select("id", "node", "signature", "first", "other")
+            .mapInArrow(compare, "id long, node long, signature binary, lead long, on boolean"))
+
+
 def _possible_clusters(distinct: DataFrame) -> DataFrame:
-    """``id, component`` of sets that may have near copies, from rows of ``id, signature``."""
-    trees = distinct.sparkSession.range(TREES).select((F.col("id") * 7919 + 1).alias("tree")).collect()
-    roots = distinct.withColumn("node", F.explode(F.array(*[F.lit(t.tree) for t in trees])))
-    level, finished = stored(_branch(roots), "tree-nodes"), []
-    for depth in range(MAX_LEVELS):
+    """``id, component`` of sets that may have near copies, from rows of ``id, signature``.
+
+    Nodes are branched until they fit into a task, however many levels that takes.
+    """
+    trees = [tree * 7919 + 1 for tree in range(TREES)]
+    roots = distinct.withColumn("node", F.explode(F.array(*[F.lit(t).cast("long") for t in trees])))
+    level, small, links = stored(_branch(roots), "tree-nodes"), [], []
+    while True:
         sizes = level.groupBy("node").count().filter("count > 1")
         nodes = stored(level.join(sizes, "node"), "tree-nodes")
-        finished.append(nodes.filter(F.col("count") <= TASK_NODE).select("id", "node"))
+        small.append(nodes.filter(F.col("count") <= TASK_NODE).select("id", "node"))
         large = nodes.filter(F.col("count") > TASK_NODE)
         if large.isEmpty():
             break
-        if depth == MAX_LEVELS - 1:
-            part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("count") / TASK_NODE))
-            finished.append(large.select("id", F.xxhash64("node", part).alias("node")))
-        else:
-            level = stored(_branch(large.join(distinct, "id")), "tree-nodes")
-    nodes = finished[0]
-    for more in finished[1:]:
-        nodes = nodes.union(more)
-    return components(_loose_links(nodes.join(distinct, "id")))
+        compared = stored(_beside_lead(large.select("id", "node").join(distinct, "id")), "large-nodes")
+        links.append(compared.filter("lead is not null").select(F.col("id").alias("a"), F.col("lead").alias("b")))
+        level = stored(_branch(compared.filter("on")), "tree-nodes")
+    return components(reduce(DataFrame.union, [_loose_links(reduce(DataFrame.union, small).join(distinct, "id")), *links]))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -305,7 +326,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     Documents are linked if their sets of five-word shingles have a Jaccard
     similarity of 0.75 or more; a component's id is its smallest ``doc_id``, and that
-    document is kept. A text of fewer words is one shingle. Null and empty texts have
+    document is kept. Repeated rows stay, and each takes part. A text of fewer words is one shingle. Null and empty texts have
     none, are linked with nothing and stay. Rows without ``doc_id`` are left out.
     """
     documents = documents.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
@@ -325,7 +346,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     wanted = Filter(clusters, "id", 0, min(clusters.count(), FILTER_KEYS), 0.02)
     texts = documents.withColumnRenamed("doc_id", "id").filter(member_of(wanted, "id"))
     links = _exact_links(texts.hint("merge").join(placed, "id"))
-    groups = stored(components(links) if wide else links.toDF("id", "component"), "near-copies")
+    groups = stored(components(links) if wide else links.toDF("id", "component").distinct(), "near-copies")
     sets = (distinct.join(groups, "id", "left")
             .select("low", "high", F.coalesce("component", "id").alias("component_id")))
     found = signed.select("doc_id", "n_shingles", "low", "high").join(sets, ["low", "high"], "left")

@@ -14,6 +14,7 @@ import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -62,14 +63,14 @@ class WordIds:
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each has.
 
-        Words of letters with marks behind them, nearly all, are known to have one or
+        Words of letters, also once normalised, with marks behind them are known to have one or
         two parts, so they are encoded together and told apart by the ends of parts.
         """
         plain, parts, count = [], [], np.zeros(len(words), np.int64)
         other = []
         for i, word in enumerate(words):
             letters = word.rstrip(string.punctuation)
-            if letters.isalpha():
+            if letters.isalpha() and (letters.isascii() or normalize("NFC", letters).lower().isalpha()):
                 plain.append(i)
                 parts.append(letters if letters == word else f"{letters} {word[len(letters):]}")
             else:

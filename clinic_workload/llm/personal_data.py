@@ -39,7 +39,7 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MENTION = re.compile(r"[+(]?[0-9](?:[ ().-]{0,3}[0-9]){6,}|[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]++")
+_MENTION = re.compile(r"[+(]?[0-9](?:[ ().-]{0,3}[0-9]){6,}|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]++")
 _DIGITS = re.compile(r"[^0-9]+")
 
 _RARE = np.zeros(256, dtype=bool)

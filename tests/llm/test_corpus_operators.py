@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ import corpus_pipeline
 from clinic_workload.llm import (contamination, language, main_text, near_duplicates, neighbours, ngram_model,
                                  packing, personal_data, quality, url_filter)
 from clinic_workload.llm.elias_fano import EliasFano
+from clinic_workload.llm.jobs import tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, lang string, n_words string"
@@ -291,3 +293,72 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
     found = {r.page_id: r.text for r in main_text.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Title {i}\n\nLead {i}\n\n{'Box' + chr(10) * 2 if i == 3 else ''}{text} {i}" for i in range(20)}
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<article><p>One<svg class='i'/> two</p><p>Three</p></article>", "One two\n\nThree"),
+    ("<html><head><meta charset='x'><title>t</title><article><p>No end of the head</p></article>", "No end of the head"),
+    ("<p>Since <math><mi>x</mi> = <mn>2</mn></math> holds</p>", "Since x = 2 holds"),
+    ("<p>Kept</p><!-- not closed > <p>gone", "Kept"),
+    ("<p>a < b and c</p><p>1 <2", "a < b and c\n\n1 <2"),
+])
+def test_main_text_of_unusual_markup(page, text):
+    assert main_text.slot_text(page, set()) == text
+
+
+def test_broken_pages_and_texts_take_seconds():
+    """Made-up input of 5 MB each: tags that never end, elements that are never closed, letters without a space."""
+    start = time.monotonic()
+    assert main_text.slot_text("<p>Text</p>" + "<a " * 1_700_000, set()).startswith("Text")
+    assert main_text.slot_text("<div>" * 1_000_000 + "Text", set()) == "Text"
+    letters = "a" * 5_000_000
+    assert personal_data.pattern_spans(f"{letters} 1 x@example.org") == [(5_000_003, 5_000_016, 0)]
+    assert len(list(personal_data._MENTION.finditer(f"{letters} 1 x@example.org"))) == 1
+    assert time.monotonic() - start < 60
+
+
+def test_pages_delivered_twice_have_the_same_text(spark):
+    """Made-up pages with a heading of their own beside the template's notice."""
+    page = "<body><article><h2>Part</h2><h1>Title {0}</h1><div>Read our terms</div><p>Body {0}</p></article></body>"
+    rows = [(i, "http://h.example/x", page.format(i) if i % 2 else page.format(i).replace("<h2>Part</h2>", ""))
+            for i in range(60)]
+    once, twice = [sorted(tuple(r) for r in main_text.main_text(
+        spark.createDataFrame(x, "page_id long, url string, html string")).collect()) for x in (rows, rows * 2)]
+    assert twice == sorted(once * 2) and "Part" in once[1][2]
+
+
+def test_token_ids_of_every_letter():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = packing.WordIds(file.read())
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha()]
+    words = letters + [f"a{c}b" for c in letters] + ["İstanbul", "İstanbul,", "don't", "ﬁne"]
+    flat, count = encoder._encoded(words)
+    plain = [e.ids for e in encoder.tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert count.tolist() == [len(ids) for ids in plain] and flat.tolist() == [i for ids in plain for i in ids]
+
+
+def test_repeated_rows_and_large_nodes_of_near_copies(spark, monkeypatch):
+    """Made-up texts: one large group of near copies, pairs of its own beside it, and rows delivered twice."""
+    monkeypatch.setattr(near_duplicates, "TASK_NODE", 150)
+    rng = random.Random(8)
+    base, texts = made_up_text(rng, 150).split(), []
+    for _ in range(600):
+        words = list(base)
+        words[rng.randrange(150)] = f"w{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    texts += [made_up_text(rng, 60) for _ in range(100)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(650, texts[650])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == sorted((i, i if i >= 600 else 0) for i, _ in rows)
+
+
+def test_one_document_of_each_group_of_copies_stays(spark):
+    """Made-up rows: copies, a row delivered twice, and one id with two texts of which one is a copy."""
+    rng = random.Random(4)
+    one, two, three = (made_up_text(rng, 50) for _ in range(3))
+    rows = [(1, one, "x"), (2, one, "x"), (3, two, "x"), (3, two, "x"), (4, one, "x"), (4, three, "x"), (None, three, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(0, three), (1, one), (3, two), (4, one), (4, three)])
