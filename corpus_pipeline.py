@@ -22,9 +22,19 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    copies = near_duplicates.near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near copies, and one of equal rows.
+
+    An id with several texts goes only if all of them are copies. Rows without an id stay.
+    """
+    found = near_duplicates.near_duplicate_groups(docs).groupBy("doc_id").agg(
+        F.max("kept").alias("_kept"), F.count("*").alias("_rows")).filter("not _kept or _rows > 1")
+    found = stored(found.select("doc_id", "_kept"), "near-copies-to-drop")
+    again = found.filter("_kept")
+    others = docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    if again.isEmpty():
+        return others
+    repeated = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return others.unionByName(repeated.select(*docs.columns))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
