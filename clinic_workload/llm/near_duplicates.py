@@ -41,6 +41,9 @@ MAX_LEVELS = 8
 #: Signatures that agree in this share of places may belong to near copies: four standard
 #: deviations below the threshold.
 LOOSE = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SIGNATURE)
+#: Places in which a signature equals that of a large node's lead before it is compared through the lead
+#: alone. Its own near copies then still agree with the lead loosely.
+THROUGH_LEAD = SIGNATURE * 7 // 8
 #: Shingles compared in one task; larger clusters are compared block by block.
 TASK_SHINGLES = 3_000_000
 #: Documents that the filter before the comparison is sized for; beyond it passes more than it needs to.
@@ -294,7 +297,7 @@ def _beside_lead(nodes: DataFrame) -> DataFrame:
             ids, first = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(first, mask=(alike < LOOSE * SIGNATURE) | (ids == first)),
-                 pa.array((alike < SIGNATURE - 2) | (ids == first))], ["id", "node", "signature", "lead", "on"])
+                 pa.array((alike < THROUGH_LEAD) | (ids == first))], ["id", "node", "signature", "lead", "on"])
 
     return (nodes.join(leads, "node").select("id", "node", "signature", "first", "other")
             .mapInArrow(compare, "id long, node long, signature binary, lead long, on boolean"))
