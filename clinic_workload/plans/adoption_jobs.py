@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinic_workload.functions.dates import month_start, us_week_number, week_key, week_start_sunday
@@ -11,7 +11,7 @@ from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import adoption, closure, intervals, roster
 from clinic_workload.plans.closure_jobs import deduplicated_closure_weeks
 from clinic_workload.plans.deliveries import delivery_number, with_position
-from clinic_workload.sources.sinks import MergeLog, Progress, computed_once, kept_folder
+from clinic_workload.sources.sinks import MergeLog, Progress, computed_once, kept_folder, read_kept, replace_table
 from clinic_workload.sources.tables import InputTables
 
 REPORT_COLUMNS = ["visit_prov_id", "prov_name", "week_start", "total_amb_encounters",
@@ -133,6 +133,41 @@ def run_approx_weekly_distinct_encounters(spark: SparkSession, source_dir: str,
         F.approx_count_distinct("visit_prov_id", rsd).alias("providers"))
 
 
+def week_sketches(flagged: DataFrame, log_size: int = 14) -> DataFrame:
+    """A mergeable sketch per week of the encounters, those with a session, and the visit providers."""
+    csn = F.col("pat_enc_csn_id")
+    return flagged.groupBy("week_start").agg(
+        F.hll_sketch_agg(csn, log_size).alias("encounters"),
+        F.hll_sketch_agg(F.when(F.col("ambient_used") == 1, csn), log_size).alias("amb_encounters"),
+        F.hll_sketch_agg("visit_prov_id", log_size).alias("providers"))
+
+
+def distinct_in_weeks(sketches: DataFrame, spans: tuple) -> DataFrame:
+    """Approximate distinct counts of the ``weeks`` weeks that end with each week of ``sketches``."""
+    counts = ["encounters", "amb_encounters", "providers"]
+
+    def ends_of(span: int) -> Column:
+        """The spans of this length that a week takes part in, by their last week."""
+        return F.transform(F.sequence(F.lit(0), F.lit(span - 1)), lambda later: F.struct(
+            F.date_add("week_start", later * 7).alias("last_week"), F.lit(span).alias("weeks")))
+    ends = F.explode(F.flatten(F.array(*[ends_of(int(span)) for span in spans])))
+    return (sketches.select(ends.alias("_end"), *counts)
+            .join(sketches.select(F.col("week_start").alias("_week")), F.col("_end.last_week") == F.col("_week"))
+            .groupBy("_end.last_week", "_end.weeks")
+            .agg(*[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in counts]))
+
+
+def run_weekly_distinct_sketches(spark: SparkSession, source_dir: str, spans: tuple = (1, 4, 13),
+                                 output_dir: str | None = None) -> DataFrame:
+    """Distinct encounters and providers of rolling spans of weeks, without reading encounters again.
+
+    Each week's sketches are kept as a table; any span is the union of its weeks' sketches.
+    """
+    path = output_dir or kept_folder(spark, "weekly_distinct_sketches", source_dir)
+    replace_table(week_sketches(flagged_eligible(InputTables(spark, source_dir))), path)
+    return distinct_in_weeks(read_kept(spark, path), spans)
+
+
 def run_closure_vs_ambient_use(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly closure mean of each user beside the ambient share of the
     provider linked to that user's account."""

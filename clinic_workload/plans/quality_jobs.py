@@ -18,7 +18,7 @@ from clinic_workload.functions.text import normalized
 from clinic_workload.operators import activity, schedule
 from clinic_workload.plans.workload import REPORT_AS_OF, Workload
 from clinic_workload.sources.schemas import SCHEMAS
-from clinic_workload.sources.sinks import kept_folder, replace_table
+from clinic_workload.sources.sinks import computed_once, kept_folder, replace_table
 from clinic_workload.sources.tables import InputTables
 
 MAX_SECONDS_PER_HOUR = 3600
@@ -213,9 +213,10 @@ def run_clean_activity_impact(spark: SparkSession, source_dir: str, as_of=REPORT
     base = output_dir or kept_folder(spark, "clean_activity", source_dir, str(as_of))
     seconds, columns = F.col("number_of_seconds_active"), tables.activity_log.columns
     accounts = activity.provider_accounts(tables.employees, work.roster)
-    counted = (tables.activity_log.filter(in_window(F.col("activity_hour_dttm"), work.start, work.end))
-               .groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).join(accounts, "user_id")
-               .withColumn("bad", F.coalesce(~seconds.between(0, MAX_SECONDS_PER_HOUR), F.lit(True))))
+    counted = computed_once(
+        tables.activity_log.filter(in_window(F.col("activity_hour_dttm"), work.start, work.end))
+        .groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).join(accounts, "user_id")
+        .withColumn("bad", F.coalesce(~seconds.between(0, MAX_SECONDS_PER_HOUR), F.lit(True))))
     replace_table(counted.filter("not bad").select(*columns), f"{base}/clean")
     set_aside = F.col("rows") - F.when(F.col("bad"), 0).otherwise(1)
     replace_table(counted.filter(set_aside > 0)

@@ -7,15 +7,17 @@ measure per column and never adds measures together.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from clinic_workload.functions.dates import dates_between, week_key, week_start_sunday
+from clinic_workload.functions.dates import dates_between, month_start, week_key, week_start_sunday
 from clinic_workload.functions.numeric import ratio
 from clinic_workload.operators import activity, schedule
 from clinic_workload.operators.roster import ACTIVE_ID, AFTER_HOURS_ID, SCHEDULED_ID
-from clinic_workload.plans.hourly import summary_report
+from clinic_workload.plans.hourly import measure_rows, summary_report
 from clinic_workload.plans.workload import REPORT_AS_OF, REPORT_YEAR, Workload
 from clinic_workload.sources.tables import InputTables
 
@@ -318,3 +320,44 @@ def run_after_hours_by_activity(spark: SparkSession, source_dir: str, as_of=REPO
         F.coalesce(F.sum(F.when(F.col("_scheduled").isNull(), minutes)), F.lit(0)).cast(TOTAL)
         .alias("after_hours_minutes"))
     return sums.withColumn("after_hours_share", ratio(F.col("after_hours_minutes"), F.col("minutes")))
+
+
+def ordinary_dates(spark: SparkSession, year: int = REPORT_YEAR) -> DataFrame:
+    """A date table of one year with Sunday weeks and calendar months."""
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
+                                 .alias("date"))
+    return days.select("date", week_start_sunday(F.col("date")).alias("week_start"),
+                       month_start(F.col("date")).alias("month_start"))
+
+
+def run_site_calendar_workload(spark: SparkSession, source_dir: str, dates: DataFrame | None = None) -> DataFrame:
+    """Workload of each roster provider by the weeks and months of a site's own date table.
+
+    ``dates`` has one row per ``date`` with its ``week_start`` and ``month_start``; dates it
+    lacks count nowhere. Without it, weeks start on Sunday and months are those of the
+    calendar. A week belongs to the month of its first date. ``clinic_month`` is 'N' where
+    the slots of the month total fewer than 16 hours.
+    """
+    dates = ordinary_dates(spark) if dates is None else dates.select("date", "week_start", "month_start")
+    tables = InputTables(spark, source_dir)
+    first, last = dates.agg(F.min("date"), F.max("date")).first()
+    roster = Workload.for_month(tables).roster.select("prov_id")
+    weeks = dates.groupBy("week_start").agg(F.min_by("month_start", "date").alias("month_start"))
+    work = Workload(tables, first or REPORT_AS_OF, last or REPORT_AS_OF)
+    months = (work.bookable.groupBy("prov_id", F.col("template_date").alias("date"))
+              .agg(F.sum("slot_length").alias("_minutes")).join(dates, "date").groupBy("prov_id", "month_start")
+              .agg((F.sum("_minutes") < schedule.MIN_MONTHLY_HOURS * 60).alias("_low")))
+    ids = {"scheduled_minutes": SCHEDULED_ID, "active_minutes": ACTIVE_ID, "after_hours_minutes": AFTER_HOURS_ID}
+    daily = (measure_rows(work, activities=False)
+             .groupBy(F.col(PROVIDER).alias("prov_id"), F.col("activity_date").alias("date"))
+             .agg(*[measure_sum(i).alias(c) for c, i in ids.items()]))
+    weekly = (daily.join(dates, "date").groupBy("prov_id", "week_start")
+              .agg(*[F.sum(c).cast(TOTAL).alias(c) for c in ids]))
+    listed = F.array(*[F.struct(F.lit(w.week_start).alias("week_start"), F.lit(w.month_start).alias("month_start"))
+                       for w in weeks.collect()]).cast("array<struct<week_start:date,month_start:date>>")
+    grid = roster.select("prov_id", F.explode(listed).alias("_w"))
+    return (grid.select("prov_id", "_w.*").join(months, ["prov_id", "month_start"], "left")
+            .join(weekly, ["prov_id", "week_start"], "left")
+            .select("prov_id", "week_start", "month_start",
+                    schedule.yes_no(~F.coalesce("_low", F.lit(False))).alias("clinic_month"),
+                    *[F.coalesce(F.col(c), F.lit(0).cast(TOTAL)).alias(c) for c in ids]))
