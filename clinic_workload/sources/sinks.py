@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of a kept table changes, so a new layout never
 # reads or merges into files written by an older one.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def kept_folder(spark: SparkSession, name: str, *identity: str) -> str:

@@ -121,6 +121,25 @@ def test_ambient_stream_sessions_before_encounters(spark, data_root, folder, scr
     same_rows(result, run_ambient_utilization_report(spark, sf))
 
 
+def test_small_ambient_delivery_reads_few_buckets(spark, tiny, scratch):
+    """A delivery of three made-up sessions, sent twice, for encounters that had none."""
+    landing, out = f"{scratch}/landing", f"{scratch}/amb"
+    land(tiny, landing, {"ambient_sessions": 1, "encounters": 1})
+    before = adoption.run_stream_ambient_utilization(spark, landing, output_dir=out).toPandas()
+    sessions = pq.read_table(f"{landing}/ambient_sessions-000.parquet")
+    visits = spark.read.parquet(f"{out}/seen").toPandas()
+    free = visits[~visits.is_session & ~visits.pat_enc_csn_id.isin(visits[visits.is_session].pat_enc_csn_id)
+                  & visits.visit_prov_id.notna()].head(3)
+    late = sessions.slice(0, 3).set_column(0, sessions.schema.field(0), [free.pat_enc_csn_id.tolist()])
+    for name in ("late", "again"):
+        pq.write_table(late, f"{landing}/ambient_sessions-{name}.parquet")
+        result = adoption.run_stream_ambient_utilization(spark, landing, output_dir=out)
+        assert result.toPandas().total_amb_encounters.sum() == before.total_amb_encounters.sum() + 3
+    last = spark.read.parquet(f"{out}/seen").agg({"_delivery": "max"}).first()[0]
+    read = adoption.touched_rows(spark, f"{out}/seen", last)
+    assert last == 2 and 1 <= read.select("bucket").distinct().count() <= 3 and read.count() < len(visits) / 5
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_closure_stream(spark, data_root, folder, scratch):
     sf = f"{data_root}/{folder}"
