@@ -23,6 +23,7 @@ MODULES = ["clinic_workload.plans.hourly_jobs", "clinic_workload.plans.closure_j
            "clinic_workload.plans.adoption_jobs", "clinic_workload.plans.workload_jobs",
            "clinic_workload.plans.pilot_jobs", "clinic_workload.plans.panel_jobs",
            "clinic_workload.plans.quality_jobs", "clinic_workload.plans.pattern_jobs",
+           "clinic_workload.plans.study_jobs",
            "clinic_workload.plans.monthly_run", "clinic_workload.streaming.activity",
            "clinic_workload.streaming.adoption", "clinic_workload.streaming.closure"]
 
