@@ -6,7 +6,8 @@ longest prefixes, then climbs in all trees at once, to ever shorter prefixes, un
 has met enough candidates. Those are scored exactly.
 
 Vectors are dealt into blocks of bounded size, each with its own forest; every query
-visits every block, and the nearest of all blocks are merged.
+visits every block, and the nearest of all blocks are merged. Queries come in groups of
+bounded size as well, so no task grows with the table.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 TREES = 48
 BLOCK_VECTORS = 20_000
+#: Queries that a task holds at once.
+GROUP_QUERIES = 100_000
 #: Share of a block that a query meets at least, unless its prefixes end earlier.
 CANDIDATE_SHARE = 0.35
 _BITS = 32
@@ -88,13 +91,13 @@ def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     rough = vectors.astype(np.float32)
     for at in range(0, len(queries), _QUERIES):
         some = queries[at:at + _QUERIES]
-        scores = some.astype(np.float32) @ rough.T
+        asked = some.astype(np.float32)
         margin = 1e-5 * np.abs(some).sum(axis=1) * np.abs(rough).max()
         for q, met in enumerate(forest.candidates(some, least)):
             met &= ids != query_ids[at + q]
             found = np.flatnonzero(met)
             if len(found) > k:
-                rank = scores[q, found]
+                rank = rough[found] @ asked[q]
                 found = found[rank >= np.partition(rank, -k)[-k] - margin[q]]
             exact = (vectors[found] * some[q]).sum(axis=1)
             best = np.lexsort((ids[found], -exact))[:k]
@@ -106,17 +109,22 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, trees:
     """``query_id, rank, vec_id, score``: the k nearest found of each row where ``queries`` holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Rows with a null, zero or non-finite
-    vector take no part, nor do those whose length differs from the most common one.
-    Among equally near vectors the smaller ids come first.
+    vector take no part. Vectors are compared with those of their own length. Among equally
+    near vectors the smaller ids come first. Repeated rows each take part, but never as a
+    neighbour of a row with their own id. Other columns are ignored.
     """
     rows = vectors.filter(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    if not sizes:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("embedding") == sizes[0].n)
-    blocks = max(1, math.ceil(sizes[0]["count"] / block_vectors))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    asked = rows.filter(queries).select("vec_id", "embedding", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    rows = rows.withColumn("length", F.size("embedding"))
+    sizes = rows.groupBy("length").agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"),
+                                       F.ceil(F.count_if(queries) / GROUP_QUERIES).cast("int").alias("groups"))
+    rows = rows.join(sizes.filter("groups > 0"), "length")
+    place, all_of = F.xxhash64("vec_id"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    key, columns = ["length", "block", "group"], ["vec_id", "embedding", "length"]
+    # Columns of their own, as both sides of the search come from the same rows.
+    asked = rows.filter(queries).select(*[F.col(c).alias(c) for c in columns], all_of("blocks").alias("block"),
+                                        F.pmod(place, "groups").cast("int").alias("group"))
+    rows = rows.select(*columns, F.pmod(place, "blocks").cast("int").alias("block"),
+                       all_of("groups").alias("group"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +138,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, trees:
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(near, pa.int64()),
                          "score": pa.array(score, pa.float64())})
 
-    found = asked.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(
+    found = asked.groupBy(*key).cogroup(rows.groupBy(*key)).applyInArrow(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

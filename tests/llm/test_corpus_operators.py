@@ -362,3 +362,20 @@ def test_one_document_of_each_group_of_copies_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
         [(0, three), (1, one), (3, two), (4, one), (4, three)])
+
+
+def test_neighbours_of_odd_tables(spark, monkeypatch):
+    """Made-up vectors of two lengths, repeated rows, clashing columns, and queries in several groups."""
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 7)
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.normal(size=8 if i % 3 else 5).tolist(), 0, "x") for i in range(90)]
+    schema = "vec_id long, embedding array<double>, block int, length string"
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows + rows[:2], schema), F.col("vec_id") % 2 == 0,
+                                          k=3, block_vectors=25).collect()
+    vectors = [np.array(r[1]) for r in rows]
+    for q in range(2, 90, 2):
+        alike = [i for i in [*range(90), 0, 1] if i != q and len(vectors[i]) == len(vectors[q])]
+        best = sorted((-float((vectors[i] * vectors[q]).sum()), i) for i in alike)[:3]
+        own = sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])
+        assert [(r.vec_id, r.score) for r in own] == [(i, pytest.approx(-s)) for s, i in best]
+    assert neighbours.nearest_neighbours(spark.createDataFrame([], schema), F.col("vec_id") % 2 == 0).count() == 0
