@@ -74,8 +74,9 @@ def run_packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked."""
-    return url_filter.url_verdicts(corpus_table(spark, source_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed or blocked; hosts with telling names form the block list."""
+    pages = corpus_table(spark, source_dir, "pages")
+    return url_filter.url_verdicts(pages, URL_RULES, url_filter.hosts_named(pages))
 
 
 def _listed(spans: Column) -> Column:

@@ -1,9 +1,10 @@
-"""URL verdicts from prefix rules and an exact cascade of Bloom filters.
+"""URL verdicts from prefix rules, a block list and an exact cascade of Bloom filters.
 
 The first filter holds the listed keys. The second holds the unlisted keys of the
 corpus that the first lets through, the third the listed keys that pass the second,
 and so on until a filter lets nothing wrong through. For every key of the corpus the
 first filter that stops it tells whether it is listed, without a join and without error.
+Only the few keys that the first filter wrongly lets through are ever compared with the list.
 """
 
 from __future__ import annotations
@@ -42,10 +43,9 @@ class Filter:
         first, second = (F.pmod(h, F.lit(self.bits)) for h in _hashes(key, level))
         at = F.explode(F.array(*_positions(first, second, self.bits, self.hashes)))
         words = (keys.select(at.alias("at")).groupBy(F.expr("at div 64").alias("word"))
-                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("value")).collect())
+                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("value")).toArrow())
         self.words = np.zeros(self.bits // 64, dtype=np.int64)
-        if words:
-            self.words[[w.word for w in words]] = [w.value for w in words]
+        self.words[words["word"].to_numpy()] = words["value"].to_numpy()
 
     def holds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         found = np.ones(len(first), dtype=bool)
@@ -54,17 +54,20 @@ class Filter:
         return found
 
 
-def cascade(keys: DataFrame, key: str = "key", listed: str = "listed") -> list[Filter]:
-    """Filters for distinct ``keys``, each with a boolean ``listed``."""
-    counts = {r[listed]: r["count"] for r in keys.groupBy(listed).count().collect()}
-    inside, outside = keys.filter(F.col(listed)), keys.filter(~F.col(listed))
-    n, others = counts.get(True, 0), counts.get(False, 0)
+def cascade(listed: DataFrame, universe: DataFrame, key: str = "key") -> list[Filter]:
+    """Filters that tell exactly which keys of ``universe`` are ``listed``.
+
+    Both tables hold distinct keys; the list may hold keys that the universe lacks.
+    """
+    n, others = listed.count(), universe.count()
+    inside, outside = listed, universe
     filters: list[Filter] = []
     while n:
         level = len(filters)
         rate = min(0.5, max(1e-6, n / max(others, 1) * math.sqrt(0.5))) if not level else 0.5
         filters.append(Filter(inside, key, level, n, rate))
-        passed = stored(outside.filter(member_of(filters[-1], key, level)), "filter-level")
+        passed = outside.filter(member_of(filters[-1], key, level))
+        passed = stored(passed if level else passed.join(listed, key, "left_anti"), "filter-level")
         inside, outside, n = passed, inside, passed.count()
     return filters
 
@@ -97,19 +100,24 @@ def listed_in(filters: Sequence[Filter], key: str) -> Column:
     return decide(*[h for level in range(len(filters)) for h in _hashes(key, level)])
 
 
-def with_listed(rows: DataFrame, key: str, keys: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``rows`` with a boolean ``listed``: exact for every key of ``keys`` (``key``, ``listed``).
+def with_listed(rows: DataFrame, key: str, listed: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``rows`` with a boolean ``listed``: whether the table ``listed`` has their key in its column ``key``.
 
     Keys are dealt into as many cascades as keep each within ``max_bits``; every
-    further one is a further pass over the rows. Null keys are not listed.
+    further one is a further pass over the rows. Null keys are not listed, and repeated
+    ones count once. A column ``listed`` of ``rows`` is replaced.
     """
-    keys = stored(keys, "filter-keys")
-    parts = 1 + keys.filter("listed").count() * 30 // max_bits
+    listed = stored(listed.select("key").dropna().distinct(), "listed-keys")
+    universe = stored(rows.select(F.col(key).alias("key")).dropna().distinct(), "corpus-keys")
+    parts = 1 + listed.count() * 30 // max_bits
     rows = rows.withColumn("listed", F.lit(False))
+
+    def own(name: str, part: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(parts)) == part
+
     for part in range(parts):
-        own = F.pmod(F.xxhash64(key), F.lit(parts)) == part
-        filters = cascade(keys.filter(F.pmod(F.xxhash64("key"), F.lit(parts)) == part))
-        rows = rows.withColumn("listed", F.when(own & F.col(key).isNotNull(), listed_in(filters, key))
+        filters = cascade(listed.filter(own("key", part)), universe.filter(own("key", part)))
+        rows = rows.withColumn("listed", F.when(own(key, part) & F.col(key).isNotNull(), listed_in(filters, key))
                                .otherwise(F.col("listed")))
         if part + 1 < parts:
             rows = stored(rows, "filtered-rows")
@@ -126,25 +134,27 @@ def url_parts(url: str = "url") -> tuple[Column, Column]:
     return F.translate(host, letters, letters.lower()), F.regexp_extract(rest, r"\A[^/?#]*([^?#]*)", 1)
 
 
-def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str, str]],
-                 blocked_words: Sequence[str] = BLOCKED_HOST_WORDS) -> DataFrame:
+def hosts_named(pages: DataFrame, words: Sequence[str] = BLOCKED_HOST_WORDS) -> DataFrame:
+    """A block list (``key``) of the pages' hosts that have one of ``words`` between the dots and hyphens."""
+    hosts = pages.select(url_parts()[0].alias("key")).distinct()
+    return hosts.filter(F.arrays_overlap(F.split("key", r"[.\-:@]"), F.array(*[F.lit(w) for w in words])))
+
+
+def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str, str]], blocked: DataFrame) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
     ``rules`` are (verdict, host, path start); a rule holds for its host and all
-    subdomains, and the longest that fits decides. Where none fits, hosts on the
-    block list are blocked: those with one of ``blocked_words`` between the dots and
-    hyphens of their name. A URL that is null or has no host is allowed.
+    subdomains, and the longest that fits decides. Where none fits, the hosts in column
+    ``key`` of ``blocked`` are blocked, in lower case and without their subdomains. A URL that is
+    null or has no host is allowed. Repeated pages each get their row; other columns are ignored.
     """
     host, path = url_parts()
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
-    names = F.split("key", r"[.\-:@]")
-    keys = (pages.select(F.col("host").alias("key")).distinct()
-            .withColumn("listed", F.arrays_overlap(names, F.array(*[F.lit(w) for w in blocked_words]))))
     fits = [(F.when(((F.col("host") == h) | F.col("host").endswith("." + h)) & F.col("path").startswith(p),
                     F.struct(F.lit(h + p).alias("rule"), F.lit(v).alias("verdict"))))
             for v, h, p in sorted(rules, key=lambda r: -len(r[1] + r[2]))]
     pages = pages.withColumn("_rule", F.coalesce(*fits)) if fits else \
         pages.withColumn("_rule", F.lit(None).cast("struct<rule: string, verdict: string>"))
-    return with_listed(pages, "host", keys).select(
+    return with_listed(pages, "host", blocked.filter("key <> ''")).select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"),
         F.coalesce("_rule.verdict", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))

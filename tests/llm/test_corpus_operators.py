@@ -241,13 +241,40 @@ def test_url_verdicts(spark):
             "http://news.net/x", None, "no host", "http://shop.com/de/?q"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/")]
-    rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.url_verdicts(pages, rules).collect()}
+    found = url_filter.url_verdicts(pages, rules, url_filter.hosts_named(pages))
+    rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found.collect()}
     assert rows == {0: ("a.example.org", "/es/1", "example.org/es/", "block"),
                     1: ("example.org", "/en/12", "org/", "allow"), 2: ("b.org", "", None, "allow"),
                     3: ("x.casino-win.net", "/a", None, "block"), 4: ("news.net", "/x", None, "allow"),
                     5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("shop.com", "/de/", "com/de/", "block")}
 
 
+@pytest.mark.parametrize("max_bits", [url_filter.MAX_BITS, 30_000])
+def test_cascade_equals_a_join_with_the_list(spark, max_bits):
+    """Made-up hosts, some listed; the list has others too, repeated rows and nulls."""
+    hosts = spark.range(20_000).selectExpr("if(id % 50 = 0, null, concat('h', id % 6000, '.example')) as host",
+                                           "id as listed", "'x' as key")
+    block = spark.range(3_000).selectExpr("if(id = 7, null, concat('h', (id * 7) % 9000, '.example')) as key",
+                                          "id as host")
+    found = url_filter.with_listed(hosts, "host", block.union(block), max_bits)
+    joined = hosts.join(block.select("key").distinct().withColumnRenamed("key", "host"), "host", "left_semi")
+    assert found.count() == 20_000
+    assert found.filter("listed").groupBy("host").count().exceptAll(joined.groupBy("host").count()).isEmpty()
+    assert found.filter("listed").count() == joined.count() > 0
+
+
+def test_url_verdicts_of_odd_tables(spark):
+    """Made-up hosts: no rows, no list, repeated rows and columns with clashing names."""
+    schema = "page_id long, url string, host string, listed string, key int"
+    rows = [(1, "http://a.example/x", "b", "c", 1), (1, "http://a.example/x", "b", "c", 1), (None, None, None, None, None)]
+    block = spark.createDataFrame([("a.example",), ("",)], "key string")
+    pages = spark.createDataFrame(rows, schema)
+    assert url_filter.url_verdicts(pages.limit(0), [], block).count() == 0
+    for listed, verdict in ((block, "block"), (block.limit(0), "allow")):
+        found = sorted((r.page_id or 0, r.host, r.verdict) for r in url_filter.url_verdicts(pages, [], listed).collect())
+        assert found == [(0, "", "allow"), (1, "a.example", verdict), (1, "a.example", verdict)]
+
+
 def test_main_text_of_pages(spark):
     """Made-up pages: the article stays, what surrounds it goes."""
     page = ("<html><head><title>t</title><script>var a='<p>';</script></head><body><nav><a href='/'>Menu</a></nav>"
