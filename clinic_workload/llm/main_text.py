@@ -7,9 +7,13 @@ vectors form an equivalence class, which is valid if it holds an element from it
 opening to its closing tag. Text in a valid class comes from the template: wherever its
 elements stand, so does the same text. All other text fills the template's slots.
 
-Which slots hold the article, and which menus, adverts or comments, is told by the names
-of the elements around them. Names are hints: where they would leave a page without
-its text, they do not count.
+The elements of a host's valid classes nest into its template. Going inwards from the body,
+its main slot is the element behind which the text no longer gathers in one place: the menus,
+adverts and footers around it are left outside, headline and lead are inside.
+
+Names of elements are hints. Where they mark an article, or text beside it, that
+holds; a page without such names has the text of its main slot. Where names would leave a page
+without its text, they do not count.
 
 Vectors are never stored: a token's vector is recognised by a hash that adds up over
 pages, so that each token of a host costs one row, however many pages the host has.
@@ -40,9 +44,9 @@ VECTOR_RANGE = 1 << 62
 
 #: Elements that structure a page; the path of a token consists of these.
 CONTAINERS = frozenset("body header nav main article section aside footer div form ul ol dl table "
-                       "figure details dialog menu".split())
+                       "figure details dialog menu h1".split())
 #: Elements that end a block of text.
-BLOCKS = CONTAINERS | frozenset("html head title p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot "
+BLOCKS = CONTAINERS | frozenset("html head title p h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot "
                                 "caption pre blockquote address hr figcaption summary fieldset legend option "
                                 "center hgroup search".split())
 #: Elements whose text is never shown as part of an article.
@@ -69,6 +73,8 @@ _PIECE = re.compile(
 _NO_TAG = re.compile("<(?!!--)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: Numbers behind a name tell elements apart; longer ones are taken for those of single pages.
+_LABEL = re.compile(r"[a-z]+(?:[0-9]{1,2}(?![0-9]))?")
 
 
 class Element:
@@ -82,10 +88,12 @@ class Element:
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
         words: set[str] = set()
-        if attributes and "=" in attributes:
-            words = {w for m in _NAMES.findall(attributes) for w in _WORD.findall(m.lower())}
+        labels: set[str] = set()
+        if attributes and "=" in attributes and name != "h1":
+            names = " ".join(_NAMES.findall(attributes)).lower()
+            words, labels = set(_WORD.findall(names)), set(_LABEL.findall(names))
         self.name = name
-        self.path = (parent.path if parent else "") + "/" + ".".join([name, *sorted(words)])
+        self.path = (parent.path if parent else "") + "/" + ".".join([name, *sorted(labels)])
         marks = words & ASIDE_WORDS | {name} & ASIDE
         if "header" in marks and parent is not None and (
                 words & ARTICLE_WORDS - {"main"} or "/article" in parent.path
@@ -170,18 +178,20 @@ def text_key(block: str) -> int:
 
 
 def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and token of some pages: hash of the vector, and marks of the pages.
+    """Per host and token of some pages: hash of the vector, marks of the pages, and characters.
 
+    An opening tag counts the characters outside links that its element holds directly. A text
+    counts its own, and ``within`` is the path of its element.
     Each page sets one of 64 marks by its three longest blocks, so that copies of a
     page count once. Sums are made within the partition first, so that a host with many
     pages sends few rows for its template.
     """
-    sums: dict[tuple[str, str], list[int]] = {}
+    sums: dict[tuple[str, str], list] = {}
 
     def flush() -> pd.DataFrame:
         rows = [(*k, *v) for k, v in sums.items()]
         sums.clear()
-        return pd.DataFrame(rows, columns=["host", "token", "vector", "marks"])
+        return pd.DataFrame(rows, columns=["host", "token", "vector", "marks", "chars", "within"])
 
     for batch in batches:
         for number, url, page in zip(batch["page_id"], batch["url"], batch["html"]):
@@ -189,11 +199,17 @@ def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             host = url_host(url)
             seen = Counter(("/body", "/body>"))
+            chars: Counter = Counter()
+            within: dict[str, int] = {}
             texts = set()
-            for kind, element, text, _ in page_blocks(page):
+            for kind, element, text, linked in page_blocks(page):
                 if kind == "text":
                     texts.add(text)
-                    seen[f"#{text_key(text)}"] += 1
+                    token = f"#{text_key(text)}"
+                    seen[token] += 1
+                    chars[token] += max(0, len(text) - linked)
+                    chars[element.path] += max(0, len(text) - linked)
+                    within[token] = text_key(element.path)
                 else:
                     seen[element.path + ">" * (kind == "close")] += 1
             longest = nlargest(3, texts, key=lambda t: (len(t), t))
@@ -204,34 +220,78 @@ def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if (vector := vectors.get(times)) is None:
                     vector = vectors[times] = xxhash.xxh64_intdigest(f"{number}:{times}") % VECTOR_RANGE
                 if (own := sums.get((host, token))) is None:
-                    sums[host, token] = [vector, mark]
+                    sums[host, token] = [vector, mark, chars[token], within.get(token, 0)]
                 else:
                     own[0] = (own[0] + vector) % VECTOR_RANGE
                     own[1] |= mark
+                    own[2] += chars[token]
+                    own[3] = max(own[3], within.get(token, 0))
         if len(sums) > 200_000:
             yield flush()
     yield flush()
 
 
+def main_slot(elements: dict[str, int]) -> str:
+    """Path of the main slot of a template: its elements by path, with the characters that vary in each.
+
+    The way inwards goes on while an element has no such text of its own, over half of the
+    text within it is in one of the next elements, and no headline is in the others.
+    """
+    inner: dict[str, list[str]] = {}
+    total = Counter(elements)
+    for path in sorted(elements, key=len, reverse=True):
+        around = path.rpartition("/")[0]
+        while around and around not in elements:
+            around = around.rpartition("/")[0]
+        if around:
+            inner.setdefault(around, []).append(path)
+            total[around] += total[path]
+    headlines = [path for path in elements if path.endswith("/h1") and elements[path]]
+    slot = "/body"
+    while not elements.get(slot) and slot in inner:
+        most = max(inner[slot], key=lambda path: (total[path], path))
+        if 2 * total[most] <= total[slot] or most.endswith("/h1") or any(
+                h.startswith(slot + "/") and not h.startswith(most + "/") for h in headlines):
+            break
+        slot = most
+    return slot
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per host with text in its template: ``host`` and ``fixed``, the keys of that text."""
+    """One row per host with a template: ``host``, ``fixed``, the keys of its text, and ``slot``, its main slot."""
     vector = F.sum(F.col("vector").cast("decimal(38,0)")) % F.lit(VECTOR_RANGE).cast("decimal(38,0)")
     tokens = (pages.select("page_id", "url", "html")
-              .mapInPandas(page_tokens, "host string, token string, vector long, marks long")
-              .groupBy("host", "token").agg(vector.alias("vector"), F.bit_or("marks").alias("marks"))
+              .mapInPandas(page_tokens, "host string, token string, vector long, marks long, chars long, within long")
+              .groupBy("host", "token").agg(vector.alias("vector"), F.bit_or("marks").alias("marks"),
+                                            F.sum("chars").alias("chars"), F.max("within").alias("within"))
               .filter(F.bit_count("marks") >= MIN_PAGES))
     token = F.col("token")
     is_text, closes = token.startswith("#"), token.endswith(">")
+    key = F.substring(token, 2, 20).cast("long").alias("key")
     classes = tokens.groupBy("host", "vector").agg(
-        F.collect_set(F.when(~is_text & ~closes, token)).alias("opened"),
+        F.collect_list(F.when(~is_text & ~closes, F.struct(token.alias("path"), "chars"))).alias("opened"),
         F.collect_set(F.when(closes, F.rtrim(token, F.lit(">")))).alias("closed"),
-        F.collect_set(F.when(is_text, F.substring(token, 2, 20).cast("long"))).alias("texts"))
-    return (classes.filter(F.arrays_overlap("opened", "closed") & (F.size("texts") > 0))
-            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed")))
+        F.collect_list(F.when(is_text, F.struct(key, "chars", "within"))).alias("texts"))
+    whole = F.filter("opened", lambda e: F.array_contains("closed", e["path"]))
+    valid = classes.withColumn("opened", whole).filter(F.size("opened") > 0).groupBy("host").agg(
+        F.flatten(F.collect_list("opened")).alias("elements"), F.flatten(F.collect_list("texts")).alias("texts"))
+
+    def nest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            slots = []
+            for elements, texts in zip(batch["elements"], batch["texts"]):
+                fixed: Counter = Counter()
+                for text in texts:
+                    fixed[text["within"]] += text["chars"]
+                slots.append(main_slot({e["path"]: max(0, e["chars"] - fixed[text_key(e["path"])]) for e in elements}))
+            yield pd.DataFrame({"host": batch["host"], "fixed": [[t["key"] for t in texts] for texts in batch["texts"]],
+                                "slot": slots})
+
+    return valid.mapInPandas(nest, "host string, fixed array<long>, slot string")
 
 
-def slot_text(page: str | None, fixed: set[int]) -> str:
-    """Text of a page's article, without the template's text."""
+def slot_text(page: str | None, fixed: set[int], slot: str = "/body") -> str:
+    """Text of a page's article, without the template's text: what names mark as it, or else the main slot's."""
     if not page:
         return ""
     found = [(element, text, linked) for kind, element, text, linked in page_blocks(page)
@@ -251,11 +311,13 @@ def slot_text(page: str | None, fixed: set[int]) -> str:
     around = set(most) if wrapped else set()
     kept = [x for x in found if around.issuperset(x[0].aside)]
     article = [x for x in kept if x[0].article]
+    if not article:
+        kept = [x for x in kept if f"{x[0].path}/".startswith(f"{slot}/")] or kept
     if 10 * sum(len(x[1]) for x in article) < sum(len(x[1]) - x[2] for x in kept):
         links: Counter = Counter()
         for element, text, linked in kept:
-            links[element.path] += 2 * linked - len(text)
-        article = [x for x in kept if links[x[0].path] <= 0]
+            links[element.path.removesuffix("/h1")] += 2 * linked - len(text)
+        article = [x for x in kept if links[x[0].path.removesuffix("/h1")] <= 0]
     texts = (" ".join(entities.unescape(text).split()) for _, text, _ in article or kept)
     return "\n\n".join(t for t in texts if t)
 
@@ -270,12 +332,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     templates = stored(host_templates(pages), "page-templates")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
     with_fixed = (pages.select("page_id", "url", "html", host.alias("host"))
-                  .join(templates, "host", "left").select("page_id", "url", "html", "fixed"))
+                  .join(templates, "host", "left").select("page_id", "url", "html", "fixed", "slot"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [slot_text(p if isinstance(p, str) else None, set(f) if f is not None else set())
-                     for p, f in zip(batch["html"], batch["fixed"])]
+            texts = [slot_text(p if isinstance(p, str) else None, set(f) if f is not None else set(), s or "/body")
+                     for p, f, s in zip(batch["html"], batch["fixed"], batch["slot"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 

@@ -298,6 +298,26 @@ def test_main_text_without_the_text_of_the_template(spark):
     assert found == {i: f"Title {i}\n\nBody of page {i}" for i in range(60)} | {100 + i: copied for i in range(60)}
 
 
+def test_article_of_a_site_with_meaningless_names(spark):
+    """Made-up pages: only the nested template tells the article from the menu, adverts and footer around it."""
+    page = ("<body><div class='zq'><div class='k1'><a href='/{0}'>Menu {0}</a></div><div class='k2'>Buy {0} now</div>"
+            "<div class='k3'><div class='k4'><h1>Title {0}</h1></div><div class='k5'><p>{1}</p><p>End {0}</p></div></div>"
+            "<div class='k6'>Seen {0} times</div></div></body>")
+    texts = [" ".join([f"word{i}"] * (40 if i % 5 else 1)) for i in range(60)]
+    rows = [(i, "http://h.example/x", page.format(i, t)) for i, t in enumerate(texts)]
+    found = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\n{t}\n\nEnd {i}" for i, t in enumerate(texts)}
+
+
+def test_main_slot():
+    body, post = "/body", "/body/div.a/div.b"
+    assert main_text.main_slot({}) == main_text.main_slot({body: 9, post: 900}) == body
+    assert main_text.main_slot({body: 0, "/body/div.c": 9, post: 5, post + "/div.d": 900}) == post
+    assert main_text.main_slot({body: 0, "/body/div.c": 50, post: 50}) == body
+    assert main_text.main_slot({body: 0, "/body/h1": 5, post: 50}) == body
+
+
 @pytest.mark.parametrize("page", [
     "<form><nav><a href='/'>Menu</a></nav>{}<footer>End</footer></form>",
     "<div class='content-sidebar-wrap'><main>{}</main><div class='sidebar'>Other</div></div>",
