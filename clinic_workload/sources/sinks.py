@@ -8,7 +8,8 @@ Three ways a result is kept:
 * :class:`MergeLog` — a keyed table updated by deliveries. Every delivery is
   written as its own partition ``_delivery=<n>``; writing delivery *n* again
   replaces exactly that partition, so a rerun after a stop changes nothing.
-  Reading takes the newest version of every key.
+  Reading takes the newest version of every key. Now and then the newest versions
+  are stored together, so that reading never goes through all deliveries again.
 
 All paths come from the caller; nothing here removes a path it did not write
 in the same call.
@@ -124,17 +125,52 @@ class MergeLog:
     Within one delivery, rows equal in the key must be equal (any one is
     kept). Rows with ``deleted`` set to true in the newest delivery of their
     key remove it.
+
+    Once more than ``compact_every`` deliveries have come since the last time, all but the latest are
+    compacted: one row per key, beside the table in one of two folders that take turns. The
+    deliveries themselves stay, and count again as soon as an earlier one is replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 deleted: str | None = None):
+                 deleted: str | None = None, compact_every: int = 32):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.deleted = deleted
+        self.compact_every = compact_every
+        self._state = Progress(spark, f"{path}-compacted/state")
+
+    def _compacted(self) -> tuple[int, int]:
+        """The last delivery that is compacted (-1 without any), and the folder's number."""
+        through, side = (self._state.read() or "-1 0").split()
+        return int(through), int(side)
 
     def merge(self, rows: DataFrame, delivery: int) -> None:
+        through, side = self._compacted()
+        if delivery <= through:
+            through = -1
+            self._state.record(f"{through} {side}")
         replace_partition(rows, self.path, **{DELIVERY: int(delivery)})
+        if delivery - through > self.compact_every:
+            newest = self._newest(self._stored(before=delivery))
+            replace_table(newest, f"{self.path}-compacted/{1 - side}")
+            self._state.record(f"{delivery - 1} {1 - side}")
+
+    def _stored(self, before: int | None = None) -> DataFrame:
+        """Rows of all deliveries numbered below ``before``, from the compacted ones only the newest."""
+        rows = read_kept(self.spark, self.path)
+        if before is not None:
+            rows = rows.filter(F.col(DELIVERY) < before)
+        through, side = self._compacted()
+        if through < 0 or before is not None and through >= before:
+            return rows
+        return rows.filter(F.col(DELIVERY) > through).unionByName(
+            read_kept(self.spark, f"{self.path}-compacted/{side}"))
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        newest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col(DELIVERY).desc())
+        latest = stored.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1).drop("_rank")
+        return latest.filter(~F.coalesce(F.col(self.deleted), F.lit(False))) if self.deleted else latest
 
     def read(self, before: int | None = None, only: DataFrame | None = None,
              on: Sequence[str] | None = None) -> DataFrame:
@@ -142,14 +178,7 @@ class MergeLog:
         or later; ``only`` keeps the keys present in that frame, matched on
         ``on`` (the table's keys or a subset of them). The restriction is
         applied before picking the newest rows, so only those keys are sorted."""
-        stored = read_kept(self.spark, self.path)
-        if before is not None:
-            stored = stored.filter(F.col(DELIVERY) < before)
+        stored = self._stored(before)
         if only is not None:
             stored = with_keys_of(stored, only, list(on or self.keys))
-        newest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col(DELIVERY).desc())
-        latest = (stored.withColumn("_rank", F.row_number().over(newest))
-                  .filter(F.col("_rank") == 1).drop("_rank", DELIVERY))
-        if self.deleted:
-            latest = latest.filter(~F.coalesce(F.col(self.deleted), F.lit(False))).drop(self.deleted)
-        return latest
+        return self._newest(stored).drop(DELIVERY, *([self.deleted] if self.deleted else []))

@@ -37,6 +37,30 @@ def test_deleted_rows_drop_their_key(spark, scratch):
     assert rows(kept.read()) == [("b", 1)]
 
 
+def test_compacted_deliveries_read_like_all(spark, scratch):
+    """Deliveries with new, changed, deleted and returning keys, the last one sent twice, then an early one replaced."""
+    kept = MergeLog(spark, f"{scratch}/kept", ["k"], deleted="gone", compact_every=2)
+    deliveries = [[(k, n, (k + n) % 4 == 0) for k in range(n % 3, 8, 2)] for n in range(8)]
+
+    def expected(upto):
+        newest = {k: (k, v, gone) for rows_ in deliveries[:upto] for k, v, gone in rows_}
+        return sorted((k, v) for k, v, gone in newest.values() if not gone)
+
+    def deliver(n):
+        kept.merge(spark.createDataFrame(deliveries[n], "k int, v int, gone boolean").coalesce(1), n)
+
+    for n in [*range(8), 7]:
+        deliver(n)
+        assert rows(kept.read()) == expected(n + 1)
+    through = kept._compacted()[0]
+    assert through >= 5 and kept._stored().filter(f"_delivery <= {through}").groupBy("k").count().filter(
+        "count > 1").isEmpty()
+    assert rows(kept.read(before=3)) == expected(3)
+    deliveries[1] = [(99, 1, False)]
+    deliver(1)
+    assert rows(kept.read()) == expected(8) and (99, 1) in expected(8)
+
+
 def test_partition_replace_touches_only_its_partition(spark, scratch):
     path = f"{scratch}/table"
     replace_partition(spark.createDataFrame([(1,)], "v int"), path, month="2024-10")
