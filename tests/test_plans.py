@@ -1,10 +1,15 @@
 """Physical-plan checks: no Python UDFs, no Cartesian products, pushed filters."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from clinic_workload.plans import adoption_jobs, closure_jobs, hourly_jobs, quality_jobs, workload_jobs
-from clinic_workload.plans.hourly import hourly_activity_by_month, hourly_activity_report
+from clinic_workload.plans.hourly import hourly_activity_by_month, hourly_activity_report, measure_rows
 from clinic_workload.plans.workload import Workload
+from clinic_workload.sources import tables
+from clinic_workload.sources.schemas import SCHEMAS
 from clinic_workload.sources.tables import InputTables
 
 
@@ -45,3 +50,24 @@ def test_log_read_once_with_pruned_columns(spark, sf):
     log_scans = [line for line in plan.splitlines() if "activity_log.parquet" in line]
     assert len(log_scans) == 1
     assert "ReadSchema: struct<user_id:string,activity_hour_dttm:timestamp_ntz,activity_id:bigint," in log_scans[0]
+
+
+class Tables(dict):
+    __getattr__ = dict.__getitem__
+
+
+def year_of_activity(spark):
+    """One log row for every hour of the year."""
+    hours = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=h) for h in range(366 * 24)]
+    return spark.createDataFrame([("U1", hour, 1, "AMB", 60) for hour in hours], SCHEMAS["activity_log"])
+
+
+def test_hours_are_summed_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PART_ROWS", 500)
+    work = Workload.for_year(Tables(
+        activity_log=year_of_activity(spark), slots=spark.createDataFrame([], SCHEMAS["slots"]),
+        employees=spark.createDataFrame([("U1", "P1", None, None)], SCHEMAS["employees"])))
+    work.roster = spark.createDataFrame([("P1",)], "prov_id string")
+    sizes = [r["count"] for r in measure_rows(work).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3 * 366 * 24
+    assert max(sizes) < 3 * 2 * tables.PART_ROWS
