@@ -19,7 +19,7 @@ from clinic_workload.operators import activity, schedule
 from clinic_workload.plans.workload import REPORT_AS_OF, Workload
 from clinic_workload.sources.schemas import SCHEMAS
 from clinic_workload.sources.sinks import computed_once, kept_folder, replace_table
-from clinic_workload.sources.tables import InputTables
+from clinic_workload.sources.tables import InputTables, parts_for
 
 MAX_SECONDS_PER_HOUR = 3600
 
@@ -105,7 +105,9 @@ def run_orphan_activity_users(spark: SparkSession, source_dir: str) -> DataFrame
 def run_duplicate_activity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity-log rows that occur more than once, with their number of copies."""
     log = InputTables(spark, source_dir).activity_log
-    return (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Most rows differ, so they are dealt out before they are counted: a task holds one part's rows, not those of its files.
+    return (log.repartition(parts_for(log), *log.columns)
+            .groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 

@@ -71,3 +71,13 @@ def test_hours_are_summed_in_parts_of_bounded_size(spark, monkeypatch):
     sizes = [r["count"] for r in measure_rows(work).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3 * 366 * 24
     assert max(sizes) < 3 * 2 * tables.PART_ROWS
+
+
+def test_repeated_rows_are_counted_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "PART_ROWS", 500)
+    log = year_of_activity(spark)
+    log.unionAll(log).write.parquet(f"{scratch}/activity_log.parquet")
+    found = quality_jobs.run_duplicate_activity_rows(spark, scratch)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 366 * 24
+    assert max(sizes) < 2 * tables.PART_ROWS
