@@ -73,6 +73,17 @@ def test_hours_are_summed_in_parts_of_bounded_size(spark, monkeypatch):
     assert max(sizes) < 3 * 2 * tables.PART_ROWS
 
 
+def test_scheduled_hours_are_summed_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PART_ROWS", 500)
+    hours = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=h) for h in range(366 * 24)]
+    work = Workload.for_year(Tables(slots=spark.createDataFrame(
+        [("P1", 1, hour, 30, 0, "N", "N", "N", "N") for hour in hours], SCHEMAS["slots"])))
+    work.roster = spark.createDataFrame([("P1",)], "prov_id string")
+    sizes = [r["count"] for r in work.scheduled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 366 * 24
+    assert max(sizes) < 2 * tables.PART_ROWS
+
+
 def test_repeated_rows_are_counted_in_parts_of_bounded_size(spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "PART_ROWS", 500)
     log = year_of_activity(spark)
